@@ -21,6 +21,10 @@ SHARED_STEPS = (
     ("monthly", "monthly_units"),
     ("filled", "filled_months"),
     ("forecast_ma", "monthly_ma"),
+    ("forecast_rows", "ma_forecast_rows"),
+    ("risk", "risk_rows"),
+    ("low_rot", "low_rotation_rows"),
+    ("plan", "replenishment_rows"),
 )
 
 
