@@ -223,8 +223,9 @@ class HoltWinters:
         folded = staged.select(*keys, "last_month", "n", "y", "eligible",
                                F.when(F.col("eligible"), F.aggregate("yd", zero, step)).alias("state"))
 
-        def ahead(hz: Column) -> Column:
+        def ahead(step: Column) -> Column:
             l, b, s = F.col("state.l"), F.col("state.b"), F.col("state.s")
+            hz = step.cast("double")
             if trend == "add":
                 v = l + hz * b
             elif trend == "mul":
@@ -232,11 +233,11 @@ class HoltWinters:
             else:
                 v = l
             if seasonal:
-                s_h = F.element_at(s, ((hz - 1) % m) + 1)
+                s_h = F.element_at(s, ((step - 1) % m) + 1)
                 v = v + s_h if seasonal == "add" else v * s_h
             return v
 
-        raw = F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda hz: ahead(hz.cast("double")))
+        raw = F.transform(F.sequence(F.lit(1), F.lit(horizon)), ahead)
         staged = folded.select(*keys, "last_month", "n", "y", "eligible", F.when(F.col("eligible"), raw).alias("raw"))
         fitted = F.col("eligible") & F.forall("raw", _finite)
         fitted = F.coalesce(fitted, F.lit(False))
@@ -311,8 +312,12 @@ def predict(state: DataFrame, keys: Sequence[str] = ("sku",), date_mode: str = "
     """
     if date_mode not in ("month_end", "offset"):
         raise ValueError("date_mode must be 'month_end' or 'offset'")
-    exploded = state.select(*keys, *extra, "last_month", "model", F.posexplode("values").alias("pos", "value"))
-    step = (F.col("pos") + 1).cast("int")
+    # inline(arrays_zip(...)) keeps the fitted array an input of the generator;
+    # posexplode over it made Spark evaluate the whole fit once per output row.
+    steps = F.sequence(F.lit(1), F.size("values"))
+    exploded = state.select(*keys, *extra, "last_month", "model",
+                            F.inline(F.arrays_zip(steps.alias("pos"), F.col("values").alias("value"))))
+    step = F.col("pos").cast("int")
     shifted = F.add_months("last_month", step)
     date = F.last_day(shifted) if date_mode == "month_end" else shifted
     return exploded.select(
@@ -383,11 +388,3 @@ def model_info(state: DataFrame, grid: list[dict]) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("products"), F.count_if("fitted").alias("products_fitted"))
             .select("model_id", types[F.col("model_id")].alias("model_type"), "products",
                     F.col("products_fitted").cast("bigint").alias("products_fitted"), F.lit(True).alias("fitted")))
-
-
-def seasonal_naive(y: np.ndarray, horizon: int, season: int = 12) -> list[float]:
-    """Example user model: the same month one season earlier, else the last month."""
-    n = len(y)
-    if n >= season:
-        return [float(y[n - season + (h % season)]) for h in range(horizon)]
-    return [float(y[-1])] * horizon
