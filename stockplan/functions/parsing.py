@@ -23,47 +23,85 @@ DATE_FORMATS = (
     "d.M.yyyy",
     "MMMM d, yyyy",
     "d MMMM yyyy",
+    "yyyy-M-d H:m:s",
 )
-# The tenth-listed format carries a time of day: yyyy-M-d H:m:s.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# English month names, for the formats that spell the month out.
+MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
+               "october", "november", "december")
+# Per format: the shape of text it reads, the separator between its parts, and which
+# part holds the year, the month and the day.
+_NUMERIC = {
+    "yyyy-M-d": (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "-", (1, 2, 3)),
+    "d/M/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "/", (3, 2, 1)),
+    "M/d/yyyy": (r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "/", (3, 1, 2)),
+    "d-M-yyyy": (r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$", "-", (3, 2, 1)),
+    "yyyy/M/d": (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "/", (1, 2, 3)),
+    "d.M.yyyy": (r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$", ".", (3, 2, 1)),
+}
+_WORDS = {
+    "MMMM d, yyyy": (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", (3, 1, 2)),
+    "d MMMM yyyy": (r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$", (3, 2, 1)),
+}
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_WHITESPACE = " \t\n\r\x0b\x0c"
 
 
 def strip_text(col: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(_WHITESPACE))
 
 
-def parse_decimal(col: Column | str) -> Column:
+def parse_decimal(col: Column | str, trimmed: bool = False) -> Column:
     """The trimmed text as decimal(38,10), NULL when it is not a plain number."""
-    text = strip_text(col)
+    text = (F.col(col) if isinstance(col, str) else col) if trimmed else strip_text(col)
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
 
 
-def coerce_long(col: Column | str, default: int | None = 0) -> Column:
+def coerce_long(col: Column | str, default: int | None = 0, trimmed: bool = False) -> Column:
     """Whole units: the number truncated toward zero; unreadable text gives `default`."""
-    value = parse_decimal(col).try_cast("bigint")
+    value = parse_decimal(col, trimmed).try_cast("bigint")
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
 
-def coerce_money(col: Column | str, default: int | None = 0) -> Column:
+def coerce_money(col: Column | str, default: int | None = 0, trimmed: bool = False) -> Column:
     """Money to the cent as decimal(18,2); unreadable text gives `default`."""
-    value = parse_decimal(col).try_cast("decimal(18,2)")
+    value = parse_decimal(col, trimmed).try_cast("decimal(18,2)")
     return value if default is None else F.coalesce(value, F.lit(default).cast("decimal(18,2)"))
 
 
-def parse_timestamp(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS, with_datetime: bool = True) -> Column:
-    """Zone-free timestamp from the first format that fits, else NULL.
+def _part(text: Column, sep: str, i: int) -> Column:
+    return F.split_part(text, F.lit(sep), F.lit(i))
 
-    Date-only formats go through `try_to_date`, which never depends on the
-    session time zone; the date-time format is assembled from its parts with
-    `try_make_timestamp_ntz`, so wall-clock times inside a daylight-saving gap
-    stay as typed.
+
+def _date_from(text: Column, fmt: str) -> Column:
+    """The timestamp of `text` read by `fmt`, or NULL.
+
+    The format's parser only runs on text of its shape: a failed parse is
+    costly and most values fit exactly one shape.
+    """
+    if fmt in _NUMERIC:
+        return F.when(text.rlike(_NUMERIC[fmt][0]), F.try_to_date(text, fmt).cast("timestamp_ntz"))
+    if fmt in _WORDS:
+        return F.when(text.rlike(_WORDS[fmt][0]), F.try_to_date(text, fmt).cast("timestamp_ntz"))
+    if fmt == "yyyy-M-d H:m:s":
+        day, clock = _part(text, " ", 1), _part(text, " ", 2)
+        stamp = F.try_make_timestamp_ntz(_part(day, "-", 1).try_cast("int"), _part(day, "-", 2).try_cast("int"),
+                                         _part(day, "-", 3).try_cast("int"), _part(clock, ":", 1).try_cast("int"),
+                                         _part(clock, ":", 2).try_cast("int"),
+                                         _part(clock, ":", 3).try_cast("decimal(16,6)"))
+        return F.when(text.rlike(DATETIME_PATTERN), stamp)
+    raise ValueError(f"unsupported date format {fmt!r}")
+
+
+def parse_timestamp(col: Column | str, formats: tuple[str, ...] = DATE_FORMATS, trimmed: bool = False) -> Column:
+    """Zone-free timestamp from the first format that fits a real calendar date, else NULL.
+
+    Date-only formats use `try_to_date`, which never depends on the session
+    time zone; the date-time format is assembled from its parts, so
+    wall-clock times inside a daylight-saving gap stay as typed.  Pass
+    `trimmed=True` for a column that is already trimmed (cleaning trims each
+    text column once in its own projection).
     """
-    text = strip_text(col)
-    candidates = [F.try_to_date(text, fmt).cast("timestamp_ntz") for fmt in formats]
-    if with_datetime:
-        parts = [F.regexp_extract(text, DATETIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
-        stamp = F.try_make_timestamp_ntz(parts[0], parts[1], parts[2], parts[3], parts[4],
-                                         parts[5].cast("decimal(16,6)"))
-        candidates.append(F.when(text.rlike(DATETIME_PATTERN), stamp))
-    return F.coalesce(*candidates)
+    text = F.col(col) if isinstance(col, str) else col
+    text = text if trimmed else strip_text(text)
+    return F.coalesce(*[_date_from(text, fmt) for fmt in formats])

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockplan.functions.parsing import coerce_long, coerce_money, parse_timestamp
+from stockplan.functions.parsing import coerce_long, coerce_money, parse_timestamp, strip_text
 
 INVENTORY_REQUIRED = ("sku", "product", "current_stock", "minimum_stock", "last_update_date")
 SALES_REQUIRED = ("product_code", "units_sold", "sale_date", "invoice_id")
@@ -75,13 +75,18 @@ def clean_inventory(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     df = normalize_headers(raw)
     require_columns(df, INVENTORY_REQUIRED)
     extra = [c for c in df.columns if c not in INVENTORY_REQUIRED and c not in ("row_no", "row_id")]
-    typed = df.select(
-        _row_id(df).alias("row_id"),
+    # Trim each typed cell once in its own projection; the parsers read the trimmed text.
+    trimmed = df.select(
+        _row_id(df).alias("row_id"), "sku", "product", *[F.col(c) for c in extra],
+        *[strip_text(F.col(c).cast("string")).alias("_t_" + c)
+          for c in ("current_stock", "minimum_stock", "last_update_date")])
+    typed = trimmed.select(
+        "row_id",
         F.col("sku").cast("string").alias("sku"),
         F.col("product").cast("string").alias("product"),
-        coerce_long("current_stock").alias("current_stock"),
-        coerce_long("minimum_stock").alias("minimum_stock"),
-        parse_timestamp("last_update_date").alias("last_update"),
+        coerce_long("_t_current_stock", trimmed=True).alias("current_stock"),
+        coerce_long("_t_minimum_stock", trimmed=True).alias("minimum_stock"),
+        parse_timestamp("_t_last_update_date", trimmed=True).alias("last_update"),
         *[F.col(c) for c in extra],
     )
     return dedupe_inventory(typed) if dedupe else typed
@@ -112,21 +117,24 @@ def clean_sales(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     def opt(name: str) -> Column:
         return F.col(name) if name in df.columns else F.lit(None).cast("string")
 
-    sale_ts = parse_timestamp("sale_date")
-    typed = df.select(
-        _row_id(df).alias("row_id"),
-        F.col("product_code").cast("string").alias("sku"),
-        coerce_long("units_sold").alias("units_sold"),
-        sale_ts.alias("sale_ts"),
-        coerce_long("invoice_id", default=None).alias("invoice_id"),
-        *[coerce_money(opt(c)).alias(c) for c in SALES_MONEY[:4]],
-        coerce_long(opt("tax_retention")).alias("tax_retention"),
-        coerce_money(opt("total")).alias("total"),
-        opt("product_name").alias("product_name"),
-        opt("customer_id").alias("customer_id"),
+    texts = ("units_sold", "sale_date", "invoice_id", *SALES_MONEY, "tax_retention")
+    # Trim each typed cell once in its own projection; the parsers read the trimmed text.
+    trimmed = df.select(
+        _row_id(df).alias("row_id"), F.col("product_code").cast("string").alias("sku"),
+        opt("product_name").alias("product_name"), opt("customer_id").alias("customer_id"),
         opt("customer_name").alias("customer_name"),
         (F.col("loaded_at").cast("timestamp_ntz") if "loaded_at" in df.columns
          else F.lit(None).cast("timestamp_ntz")).alias("loaded_at"),
+        *[strip_text(opt(c).cast("string")).alias("_t_" + c) for c in texts])
+    typed = trimmed.select(
+        "row_id", "sku",
+        coerce_long("_t_units_sold", trimmed=True).alias("units_sold"),
+        parse_timestamp("_t_sale_date", trimmed=True).alias("sale_ts"),
+        coerce_long("_t_invoice_id", default=None, trimmed=True).alias("invoice_id"),
+        *[coerce_money("_t_" + c, trimmed=True).alias(c) for c in SALES_MONEY[:4]],
+        coerce_long("_t_tax_retention", trimmed=True).alias("tax_retention"),
+        coerce_money("_t_total", trimmed=True).alias("total"),
+        "product_name", "customer_id", "customer_name", "loaded_at",
     )
     typed = add_calendar(typed)
     return dedupe_lines(typed) if dedupe else typed

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockplan.operators.forecast import fit_grid, predict
 from stockplan.operators.series import demand_series, monthly_units
+from stockplan.session import materialize
 
 
 def window_months(forecast: DataFrame, start: Column, end: Column) -> DataFrame:
@@ -146,7 +147,7 @@ def cross_validate_pairs(monthly: DataFrame, folds: DataFrame, grid: list[dict],
     train, test = fold_monthly(monthly, folds)
     kept = (folds.join(train.select("fold").distinct(), "fold", "left_semi")
             .join(test.select("fold").distinct(), "fold", "left_semi"))
-    series = demand_series(train, keys=("fold", "sku"))
+    series = materialize(demand_series(train, keys=("fold", "sku")))
     state = fit_grid(series, grid, horizon, keys=("fold", "sku"))
     forecast = predict(state, keys=("fold", "sku"), extra=("model_id",))
     windows = F.broadcast(kept.select("fold", "train_cutoff", "test_end"))

@@ -13,7 +13,7 @@ from stockplan.operators import risk
 from stockplan.operators.forecast import MovingAverage, forecast, forecast_grid
 from stockplan.operators.series import demand_series, monthly_units
 from stockplan.plans.common import HORIZON, PLANNING_DATE, TEST_START, Inputs
-from stockplan.session import new_run_dir
+from stockplan.session import materialize, new_run_dir
 from stockplan.sources.sinks import write_table
 
 
@@ -23,8 +23,8 @@ class HoldOut:
     def __init__(self, inp: Inputs, start: str = TEST_START, end: str = PLANNING_DATE):
         self.inp, self.start, self.end = inp, start, end
         self.lines = inp.history(end)
-        self.train_series = demand_series(monthly_units(self.lines.where(
-            F.col("sale_ts") < F.lit(start).cast("timestamp_ntz"))))
+        self.train_series = materialize(demand_series(monthly_units(self.lines.where(
+            F.col("sale_ts") < F.lit(start).cast("timestamp_ntz")))))
         self.test_lines = self.lines.where(F.col("sale_ts") >= F.lit(start).cast("timestamp_ntz"))
         self.test_monthly = monthly_units(self.test_lines)
 
@@ -91,8 +91,9 @@ def cv_folds(spark: SparkSession, data_dir: str, num_folds: int = 3, horizon: in
 
 def _cv(inp: Inputs, num_folds: int = 3, horizon: int = HORIZON):
     history = inp.history(PLANNING_DATE)
-    folds = ev.cv_folds(history, num_folds, horizon)
-    return ev.cross_validate_pairs(monthly_units(history), folds, inp.grid, horizon)
+    folds = materialize(ev.cv_folds(history, num_folds, horizon))
+    monthly = materialize(monthly_units(history))
+    return ev.cross_validate_pairs(monthly, folds, inp.grid, horizon)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, num_folds: int = 3) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stockplan.operators import clean
 from stockplan.operators.forecast import MovingAverage, forecast
 from stockplan.operators.series import demand_series, monthly_units
+from stockplan.session import materialize
 from stockplan.sources.tables import raw_table, read_model_grid
 
 # Planning date of the jobs: demand history ends just before it.
@@ -24,6 +25,7 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._series: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         return raw_table(self.spark, self.data_dir, name)
@@ -51,7 +53,10 @@ class Inputs:
         return clean.dedupe_lines(clean.history(typed, as_of, start))
 
     def series(self, as_of: str = PLANNING_DATE) -> DataFrame:
-        return demand_series(monthly_units(self.history(as_of)))
+        """Monthly demand series per SKU, computed once per run (see `materialize`)."""
+        if as_of not in self._series:
+            self._series[as_of] = materialize(demand_series(monthly_units(self.history(as_of))))
+        return self._series[as_of]
 
     def moving_average(self, as_of: str = PLANNING_DATE, window: int = 3, horizon: int = HORIZON,
                        date_mode: str = "month_end") -> DataFrame:

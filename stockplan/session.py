@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_KEY = "stockplan.output.dir"
 
@@ -56,6 +56,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate tables that several branches of a job read
+    (for example the monthly series that every model setting fits), so they
+    are neither recomputed per branch nor re-planned with their full history.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession) -> str:
     """Where jobs write their tables: `stockplan.output.dir`, else a folder
     under the checkpoint folder."""
