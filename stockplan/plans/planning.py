@@ -44,7 +44,7 @@ def load_stock_sheet(spark: SparkSession, data_dir: str, out_dir: str | None = N
     inventory = clean.clean_inventory(raw)
     out_dir = out_dir or new_run_dir(spark, "load_stock_sheet")
     stored = _written(spark, inventory, os.path.join(out_dir, "inventory"))
-    write_table(clean.inventory_counts(raw), os.path.join(out_dir, "cleaning_counts"))
+    write_table(_counts_of(stored, raw.count(), "last_update", "inventory"), os.path.join(out_dir, "cleaning_counts"))
     return stored
 
 
@@ -58,10 +58,19 @@ def load_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     sales = clean.clean_sales(inp.raw("invoice_lines"))
     out_dir = out_dir or new_run_dir(spark, "load_invoice_lines")
     stored = _written(spark, sales, os.path.join(out_dir, "sales"), ["year", "month"])
-    write_table(clean.sales_counts(inp.raw("invoice_lines")), os.path.join(out_dir, "cleaning_counts"))
+    write_table(_counts_of(stored, inp.raw("invoice_lines").count(), "sale_ts", "sales"),
+                os.path.join(out_dir, "cleaning_counts"))
     return stored.select(*sales.columns)
 
 
+def _counts_of(stored: DataFrame, raw_rows: int, date_col: str, source: str) -> DataFrame:
+    """Data-quality counts from a written table and the raw row count (no second cleaning pass)."""
+    return stored.agg(F.count(F.lit(1)).alias("rows_kept"),
+                      F.count_if(F.col(date_col).isNull()).alias("unparsed_dates")).select(
+        F.lit(source).alias("source"), F.lit(raw_rows).cast("bigint").alias("raw_rows"), "rows_kept",
+        (F.lit(raw_rows) - F.col("rows_kept")).alias("duplicate_rows"), "unparsed_dates")
+
+
 def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, kept, dropped as duplicates and with unreadable dates, per sheet."""
     inp = Inputs(spark, data_dir)
