@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.labels import RISK_ORDER, rank_of, sku_order
 from stockplan.operators.questions import lookup_items
+from stockplan.session import materialize
 
 DEFAULT_LIST = 10
 SMALL_LIST = 10000
@@ -26,14 +27,10 @@ def ranked(df: DataFrame, order: list[Column], max_rank: int, key: str | None =
     if max_rank <= 0:
         return df.withColumn("rank", F.lit(None).cast("int")).where(F.lit(False))
     if key is not None:
-        keys = [r[key] for r in df.select(key).distinct().limit(SMALL_LIST + 1).collect()]
-        if len(keys) > SMALL_LIST:
-            raise ValueError("too many list keys")
-        parts = [ranked(df.where(F.col(key) == k), order, max_rank) for k in keys]
-        out = None
-        for p in parts:
-            out = p if out is None else out.unionByName(p)
-        return out if out is not None else df.withColumn("rank", F.lit(None).cast("int")).where(F.lit(False))
+        # A row_number filter per key runs as a group limit before the shuffle,
+        # so each key's list costs at most max_rank rows per task.
+        w = Window.partitionBy(key).orderBy(*order)
+        return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= max_rank)
     if max_rank <= SMALL_LIST:
         top = df.orderBy(*order).limit(max_rank)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -90,10 +87,14 @@ def _names_product(q: DataFrame) -> Column:
     return F.col("sku").isNotNull() | F.col("product_name").isNotNull()
 
 
-def _single(q: DataFrame, items: DataFrame, cols: list[str], id_col: str = "row_id") -> DataFrame:
+def _single(q: DataFrame, items: DataFrame, cols: list[str], id_col: str = "row_id",
+            key: str | None = None) -> DataFrame:
     """One row per question naming a product: the looked-up item's columns or no_data."""
-    hits = lookup_items(q, items, id_col=id_col)
-    picked = hits.join(items.select(id_col, *cols), id_col, "left")
+    hits = lookup_items(q, items, id_col=id_col, key=key)
+    if key:
+        hits = hits.join(q.select("question_id", key), "question_id")
+    keys = [key] if key else []
+    picked = hits.join(items.select(*keys, id_col, *cols), [*keys, id_col], "left")
     return picked.select("question_id", F.lit(1).alias("rank"),
                          F.when(F.col(id_col).isNotNull(), "ok").otherwise("no_data").alias("status"), *cols)
 
@@ -134,15 +135,11 @@ def answer_risk(q: DataFrame, risk_rows: DataFrame) -> DataFrame:
     levels = ["ALL", "High", "Medium", "Low"]
     tables = {lv: (risk_rows if lv == "ALL" else risk_rows.where(F.col("risk") == lv))
               .withColumn("level", F.lit(lv)).withColumn("advice", _advice(F.col("risk"))) for lv in levels}
-    singles = None
-    for lv in levels:
-        mine = asked.where(_names_product(asked) & (F.col("level") == lv))
-        part = _single(mine, tables[lv], cols)
-        singles = part if singles is None else singles.unionByName(part)
     keyed = None
     for lv in levels:
         part = tables[lv]
         keyed = part if keyed is None else keyed.unionByName(part)
+    singles = _single(asked.where(_names_product(asked)), keyed, cols, key="level")
     requests = asked.where(~_names_product(asked)).select("question_id", "level",
                                                           F.coalesce("quantity", F.lit(DEFAULT_LIST).cast("bigint"))
                                                           .alias("n"))
@@ -221,20 +218,30 @@ def _first_name() -> Column:
                     F.when(F.col("product_name").isNotNull(), F.col("row_id")))
 
 
-def _buckets(lines: DataFrame, by_sku: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Sales summed per timestamp, per day and per month (and per SKU if asked)."""
+def _line_buckets(sales: DataFrame) -> DataFrame:
+    """Sales summed per exact sale time and SKU: the one pass over the lines that
+    every period total is assembled from (lines without a sale time included)."""
+    return (sales.groupBy(F.to_date("sale_ts").alias("day"), "sale_ts", "sku")
+            .agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"),
+                 F.count(F.lit(1)).alias("lines"), _first_name().alias("first_name")))
+
+
+def _buckets(base: DataFrame, by_sku: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Timestamp, day and month totals (per SKU if asked) derived from the line buckets."""
     extra = ["sku"] if by_sku else []
-    aggs = [F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines")]
+    dated = base.where(F.col("sale_ts").isNotNull())
+    if by_sku:
+        dated = dated.where(F.col("sku").isNotNull())
+    aggs = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")]
     if by_sku:
-        aggs.append(_first_name().alias("first_name"))
-    base = lines.withColumns({"day": F.to_date("sale_ts"), "month": F.trunc(F.to_date("sale_ts"), "month")})
-    by_ts = base.groupBy("day", "sale_ts", *extra).agg(*aggs)
-    by_day = base.groupBy("day", *extra).agg(*aggs)
-    by_month = base.groupBy("month", *extra).agg(*aggs)
+        aggs.append(F.min("first_name").alias("first_name"))
+    by_ts = dated.groupBy("day", "sale_ts", *extra).agg(*aggs)
+    by_day = dated.groupBy("day", *extra).agg(*aggs)
+    by_month = dated.groupBy(F.trunc("day", "month").alias("month"), *extra).agg(*aggs)
     return by_ts, by_day, by_month
 
 
-def _period_pieces(periods: DataFrame, lines: DataFrame, by_sku: bool) -> DataFrame:
+def _period_pieces(periods: DataFrame, base: DataFrame, by_sku: bool) -> DataFrame:
     """Sales of each bounded period (question_id, start, end), split into exact pieces.
 
     Boundary days are read at timestamp level, whole days between them from
@@ -242,7 +249,7 @@ def _period_pieces(periods: DataFrame, lines: DataFrame, by_sku: bool) -> DataFr
     equi-join on its bucket, so a long period costs one row per month
     instead of one per line.
     """
-    by_ts, by_day, by_month = _buckets(lines, by_sku)
+    by_ts, by_day, by_month = _buckets(base, by_sku)
     p = periods.where(F.col("start") <= F.col("end")).select(
         "question_id", "start", "end", F.to_date("start").alias("s_day"), F.to_date("end").alias("e_day"))
     p = p.withColumns({"s_month": F.trunc("s_day", "month"), "e_month": F.trunc("e_day", "month")})
@@ -293,20 +300,20 @@ def answer_sales(q: DataFrame, sales: DataFrame) -> DataFrame:
     asked = asked.select("question_id", "report_type", period["start"].alias("start"), period["end"].alias("end"))
     bounded = asked.where(F.col("start").isNotNull())
     unbounded = asked.where(F.col("start").isNull())
-    dated = sales.where(F.col("sale_ts").isNotNull())
     sku_level = F.col("report_type").isin("excel", "detailed")
+    base = materialize(_line_buckets(sales))
 
-    totals_b = (_period_pieces(bounded, dated, False).groupBy("question_id")
+    totals_b = (_period_pieces(bounded, base, False).groupBy("question_id")
                 .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")))
-    per_sku_b = (_period_pieces(bounded.where(sku_level), dated.where(F.col("sku").isNotNull()), True)
+    per_sku_b = (_period_pieces(bounded.where(sku_level), base, True)
                  .groupBy("question_id", "sku")
                  .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
                       F.min("first_name").alias("first_name")))
-    all_time = sales.agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"),
-                         F.count(F.lit(1)).alias("lines")).withColumn("_k", F.lit(1))
-    sku_all = (sales.where(F.col("sku").isNotNull()).groupBy("sku")
-               .agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"),
-                    _first_name().alias("first_name")))
+    all_time = base.agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                        F.sum("lines").alias("lines")).withColumn("_k", F.lit(1))
+    sku_all = (base.where(F.col("sku").isNotNull()).groupBy("sku")
+               .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
+                    F.min("first_name").alias("first_name")))
     best_all = sku_all.orderBy(F.col("revenue").desc_nulls_last(), sku_order()).limit(10)
     top_all = (best_all.withColumn("_r", F.row_number().over(
         Window.orderBy(F.col("revenue").desc_nulls_last(), sku_order())))

@@ -53,7 +53,8 @@ def _grams(col: Column, k: int) -> Column:
                                         lambda i: F.substring(col, i, k)))
 
 
-def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str) -> DataFrame:
+def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str,
+                  key: str | None = None) -> DataFrame:
     """(question_id, item id) of the first item whose name contains the asked name.
 
     `names` has question_id and needle (lower-cased, non-empty).  For each
@@ -61,20 +62,22 @@ def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str
     distinct k-grams, the needle picks its rarest k-gram, and the two meet
     in an equi-join; the candidates are then checked with `contains`.
     """
-    items_lc = items.select(F.col(id_col).alias("_id"), F.lower(F.col(name_col)).alias("hay")) \
+    keys = [key] if key else []
+    items_lc = items.select(*keys, F.col(id_col).alias("_id"), F.lower(F.col(name_col)).alias("hay")) \
         .where(F.col("hay").isNotNull())
     out = None
     for k in (1, 2, 3):
         cls = (F.length("needle") == k) if k < 3 else (F.length("needle") >= 3)
         needles = names.where(cls)
-        item_grams = items_lc.where(F.length("hay") >= k).select("_id", "hay", F.explode(_grams(F.col("hay"), k))
-                                                                  .alias("gram"))
+        item_grams = items_lc.where(F.length("hay") >= k).select(*keys, "_id", "hay",
+                                                                  F.explode(_grams(F.col("hay"), k)).alias("gram"))
         freq = item_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-        need_grams = needles.select("question_id", "needle", F.explode(_grams(F.col("needle"), k)).alias("gram"))
+        need_grams = needles.select("question_id", *keys, "needle",
+                                    F.explode(_grams(F.col("needle"), k)).alias("gram"))
         rarest = (need_grams.join(freq, "gram", "left")
-                  .groupBy("question_id", "needle")
+                  .groupBy("question_id", *keys, "needle")
                   .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
-        cand = (rarest.join(item_grams, "gram")
+        cand = (rarest.join(item_grams, ["gram", *keys])
                 .where(F.col("hay").contains(F.col("needle")))
                 .groupBy("question_id").agg(F.min("_id").alias("_id")))
         out = cand if out is None else out.unionByName(cand)
@@ -82,23 +85,26 @@ def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str
 
 
 def lookup_items(asked: DataFrame, items: DataFrame, id_col: str = "row_id", sku_col: str = "sku",
-                 name_col: str = "product") -> DataFrame:
+                 name_col: str = "product", key: str | None = None) -> DataFrame:
     """For each question with a sku or product_name: the item with exactly that
     SKU (match 'sku'), else the item with the smallest id whose name contains
     the product name ignoring case (match 'name'), else no hit.
 
     `asked` has question_id, sku, product_name; `items` has one row per SKU.
+    With `key`, each question only sees the items of its own key value (both
+    tables carry the column).
     Returns question_id, match and the item id (NULL without a hit).
     """
-    q = asked.select("question_id", "sku", "product_name").where(
+    keys = [key] if key else []
+    q = asked.select("question_id", *keys, "sku", "product_name").where(
         F.col("sku").isNotNull() | F.col("product_name").isNotNull())
     by_sku = (q.where(F.col("sku").isNotNull())
-              .join(items.select(F.col(sku_col).alias("sku"), F.col(id_col).alias("_sku_id")), "sku")
+              .join(items.select(*keys, F.col(sku_col).alias("sku"), F.col(id_col).alias("_sku_id")), [*keys, "sku"])
               .groupBy("question_id").agg(F.min("_sku_id").alias("_sku_id")))
     names = (q.join(by_sku, "question_id", "left_anti")
              .where(F.col("product_name").isNotNull() & (F.col("product_name") != ""))
-             .select("question_id", F.lower("product_name").alias("needle")))
-    by_name = _name_matches(names, items, id_col, name_col).withColumnRenamed("_id", "_name_id")
+             .select("question_id", *keys, F.lower("product_name").alias("needle")))
+    by_name = _name_matches(names, items, id_col, name_col, key).withColumnRenamed("_id", "_name_id")
     joined = q.join(by_sku, "question_id", "left").join(by_name, "question_id", "left")
     hit = F.coalesce("_sku_id", "_name_id")
     match = F.when(F.col("_sku_id").isNotNull(), "sku").when(F.col("_name_id").isNotNull(), "name")

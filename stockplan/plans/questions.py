@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from stockplan.operators import questions as Q
 from stockplan.operators import ranking, risk
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.plans.reporting import write_sales_report
-from stockplan.session import checkpoint_dir, new_run_dir
+from stockplan.session import checkpoint_dir, materialize, new_run_dir
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,24 +97,38 @@ class Answering:
         checkpoint_dir(spark)
         self.q = Q.annotate_questions(self.inp.raw("questions")).checkpoint()
 
+    # The tables below hold one row per product at most; each is checkpointed
+    # once so the answer plans read it instead of re-planning its lineage.
+
+    @cached_property
+    def inventory_table(self) -> DataFrame:
+        return materialize(self.inp.inventory)
+
+    @cached_property
+    def forecast_table(self) -> DataFrame:
+        return materialize(self.inp.moving_average(self.as_of))
+
     def inventory(self) -> DataFrame:
-        return A.answer_inventory(self.q, ranking.with_stock_status(self.inp.inventory))
+        return A.answer_inventory(self.q, ranking.with_stock_status(self.inventory_table))
 
     def risk(self) -> DataFrame:
-        scored = risk.classify_risk(risk.inventory_with_demand(self.inp.inventory, self.inp.moving_average(self.as_of)))
+        scored = materialize(risk.classify_risk(risk.inventory_with_demand(self.inventory_table,
+                                                                          self.forecast_table)))
         return A.answer_risk(self.q, scored)
 
     def sales(self) -> DataFrame:
         return A.answer_sales(self.q, self.inp.sales)
 
     def product(self) -> DataFrame:
-        return A.answer_product(self.q, agg.inventory_with_sales(self.inp.inventory, self.inp.sales))
+        totals = materialize(agg.inventory_with_sales(self.inventory_table, self.inp.sales))
+        return A.answer_product(self.q, totals)
 
     def forecast(self) -> DataFrame:
-        return A.answer_forecast(self.q, self.inp.moving_average(self.as_of), self.inp.inventory)
+        return A.answer_forecast(self.q, self.forecast_table, self.inventory_table)
 
     def low_rotation(self) -> DataFrame:
-        return A.answer_low_rotation(self.q, risk.low_rotation(self.inp.history(None, None), self.as_of))
+        slow = materialize(risk.low_rotation(self.inp.history(None, None), self.as_of))
+        return A.answer_low_rotation(self.q, slow)
 
 
 def answer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
