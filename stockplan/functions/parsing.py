@@ -57,15 +57,28 @@ def parse_decimal(col: Column | str, trimmed: bool = False) -> Column:
     return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("decimal(38,10)"))
 
 
+# Common shapes that cast directly without the wide decimal path.
+PLAIN_INTEGER = r"^[+-]?[0-9]{1,18}$"
+PLAIN_MONEY = r"^[+-]?[0-9]{1,15}(\.[0-9]{1,2})?$"
+
+
+def _text(col: Column | str, trimmed: bool) -> Column:
+    return (F.col(col) if isinstance(col, str) else col) if trimmed else strip_text(col)
+
+
 def coerce_long(col: Column | str, default: int | None = 0, trimmed: bool = False) -> Column:
     """Whole units: the number truncated toward zero; unreadable text gives `default`."""
-    value = parse_decimal(col, trimmed).try_cast("bigint")
+    text = _text(col, trimmed)
+    value = F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint")).otherwise(
+        parse_decimal(text, True).try_cast("bigint"))
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
 
 def coerce_money(col: Column | str, default: int | None = 0, trimmed: bool = False) -> Column:
     """Money to the cent as decimal(18,2); unreadable text gives `default`."""
-    value = parse_decimal(col, trimmed).try_cast("decimal(18,2)")
+    text = _text(col, trimmed)
+    value = F.when(text.rlike(PLAIN_MONEY), text.try_cast("decimal(18,2)")).otherwise(
+        parse_decimal(text, True).try_cast("decimal(18,2)"))
     return value if default is None else F.coalesce(value, F.lit(default).cast("decimal(18,2)"))
 
 
