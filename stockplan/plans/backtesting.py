@@ -23,10 +23,11 @@ class HoldOut:
     def __init__(self, inp: Inputs, start: str = TEST_START, end: str = PLANNING_DATE):
         self.inp, self.start, self.end = inp, start, end
         self.lines = inp.history(end)
-        self.train_series = materialize(demand_series(monthly_units(self.lines.where(
-            F.col("sale_ts") < F.lit(start).cast("timestamp_ntz")))))
-        self.test_lines = self.lines.where(F.col("sale_ts") >= F.lit(start).cast("timestamp_ntz"))
-        self.test_monthly = monthly_units(self.test_lines)
+        units = sale_time_units(self.lines)
+        cut = F.lit(start).cast("timestamp_ntz")
+        self.train_series = materialize(demand_series(monthly_units(units.where(F.col("sale_ts") < cut))))
+        self.test_lines = self.lines.where(F.col("sale_ts") >= cut)
+        self.test_monthly = monthly_units(units.where(F.col("sale_ts") >= cut))
 
     def in_window(self, fc: DataFrame) -> DataFrame:
         return ev.window_months(fc, F.lit(self.start).cast("timestamp_ntz"), F.lit(self.end).cast("timestamp_ntz"))
@@ -89,11 +90,20 @@ def cv_folds(spark: SparkSession, data_dir: str, num_folds: int = 3, horizon: in
     return ev.cv_folds(Inputs(spark, data_dir).history(PLANNING_DATE), num_folds, horizon)
 
 
+def sale_time_units(lines: DataFrame) -> DataFrame:
+    """History reduced to units per SKU and exact sale time, checkpointed once.
+
+    It carries everything the backtests read from the lines (distinct sale
+    times for the fold cuts, monthly units for the series and the actuals),
+    so the raw lines are cleaned and de-duplicated only once per job.
+    """
+    return materialize(lines.groupBy("sku", "sale_ts").agg(F.sum("units_sold").alias("units_sold")))
+
+
 def _cv(inp: Inputs, num_folds: int = 3, horizon: int = HORIZON):
-    history = inp.history(PLANNING_DATE)
-    folds = materialize(ev.cv_folds(history, num_folds, horizon))
-    monthly = materialize(monthly_units(history))
-    return ev.cross_validate_pairs(monthly, folds, inp.grid, horizon)
+    units = sale_time_units(inp.history(PLANNING_DATE))
+    folds = materialize(ev.cv_folds(units, num_folds, horizon))
+    return ev.cross_validate_pairs(monthly_units(units), folds, inp.grid, horizon)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, num_folds: int = 3) -> DataFrame:
