@@ -57,31 +57,31 @@ def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str
                   key: str | None = None) -> DataFrame:
     """(question_id, item id) of the first item whose name contains the asked name.
 
-    `names` has question_id and needle (lower-cased, non-empty).  For each
-    needle length class (1, 2, 3+ characters) items are exploded into their
-    distinct k-grams, the needle picks its rarest k-gram, and the two meet
-    in an equi-join; the candidates are then checked with `contains`.
+    `names` has question_id and needle (lower-cased, non-empty).  A needle of
+    length L uses k-grams with k = min(L, 3); items are exploded into their
+    distinct 1-, 2- and 3-grams, each needle picks its rarest k-gram, and the
+    two meet in one equi-join on (k, gram); candidates are then checked with
+    `contains`.
     """
     keys = [key] if key else []
     items_lc = items.select(*keys, F.col(id_col).alias("_id"), F.lower(F.col(name_col)).alias("hay")) \
         .where(F.col("hay").isNotNull())
-    out = None
-    for k in (1, 2, 3):
-        cls = (F.length("needle") == k) if k < 3 else (F.length("needle") >= 3)
-        needles = names.where(cls)
-        item_grams = items_lc.where(F.length("hay") >= k).select(*keys, "_id", "hay",
-                                                                  F.explode(_grams(F.col("hay"), k)).alias("gram"))
-        freq = item_grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
-        need_grams = needles.select("question_id", *keys, "needle",
-                                    F.explode(_grams(F.col("needle"), k)).alias("gram"))
-        rarest = (need_grams.join(freq, "gram", "left")
-                  .groupBy("question_id", *keys, "needle")
-                  .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
-        cand = (rarest.join(item_grams, ["gram", *keys])
-                .where(F.col("hay").contains(F.col("needle")))
-                .groupBy("question_id").agg(F.min("_id").alias("_id")))
-        out = cand if out is None else out.unionByName(cand)
-    return out
+    by_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("hay"), k).alias("grams"))
+                               for k in (1, 2, 3)])).alias("kg")
+    item_grams = (items_lc.select(*keys, "_id", "hay", by_k)
+                  .where(F.length("hay") >= F.col("kg.k"))
+                  .select(*keys, "_id", "hay", F.col("kg.k").alias("k"), F.explode("kg.grams").alias("gram")))
+    freq = item_grams.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
+    k = F.least(F.length("needle"), F.lit(3))
+    need_grams = names.select("question_id", *keys, "needle", k.alias("k"),
+                              F.explode(F.transform(F.sequence(F.lit(1), F.length("needle") - k + 1),
+                                                    lambda i: F.substring("needle", i, k))).alias("gram"))
+    rarest = (need_grams.join(freq, ["k", "gram"], "left")
+              .groupBy("question_id", *keys, "needle", "k")
+              .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
+    return (rarest.join(item_grams, ["k", "gram", *keys])
+            .where(F.col("hay").contains(F.col("needle")))
+            .groupBy("question_id").agg(F.min("_id").alias("_id")))
 
 
 def lookup_items(asked: DataFrame, items: DataFrame, id_col: str = "row_id", sku_col: str = "sku",
