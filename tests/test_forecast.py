@@ -83,7 +83,7 @@ def test_seasonal_example(spark):
     assert units == [138, 143, 147]
 
 
-def holt_winters_reference(y, m, trend, seasonal, a, b, g, horizon=3):
+def holt_winters_plain(y, m, trend, seasonal, a, b, g, horizon=3):
     """Plain-Python Holt-Winters with the same starting heuristic, for comparison."""
     y = np.asarray(y, dtype=float)
     n = len(y)
@@ -143,13 +143,13 @@ def holt_winters_reference(y, m, trend, seasonal, a, b, g, horizon=3):
 @pytest.mark.parametrize("trend,seasonal", [("add", "add"), ("add", "mul"), (None, "add"), ("mul", "mul"),
                                             ("add", None)])
 @pytest.mark.parametrize("n", [24, 31, 45, 70])
-def test_holt_winters_matches_reference(spark, trend, seasonal, n):
+def test_holt_winters_matches_plain_python(spark, trend, seasonal, n):
     rnd = random.Random(n * 7 + len(str(trend)) + len(str(seasonal)))
     y = [max(1, int(40 + 10 * math.sin(t / 1.9) + rnd.randint(-6, 12) + 0.3 * t)) for t in range(n)]
     model = fc.HoltWinters(trend=trend, seasonal=seasonal, smoothing_level=0.3, smoothing_trend=0.1,
                            smoothing_seasonal=0.2)
     state = model.fit(_one_series(spark, y), 3).first()
-    expected = holt_winters_reference(y, 12, trend, seasonal, 0.3, 0.1, 0.2)
+    expected = holt_winters_plain(y, 12, trend, seasonal, 0.3, 0.1, 0.2)
     assert state["fitted"] is True
     assert state["values"] == pytest.approx(expected, rel=1e-9, abs=1e-9)
 
