@@ -275,6 +275,65 @@ def _period_pieces(periods: DataFrame, base: DataFrame, by_sku: bool) -> DataFra
     return first_day.unionByName(last_day).unionByName(days).unionByName(months)
 
 
+def _cumulative(points: DataFrame, base: DataFrame, inclusive: bool) -> DataFrame:
+    """Sales with sale time before each point t (at or before t if `inclusive`).
+
+    `points` has question_id and t.  The sum is assembled level by level:
+    whole months before t's month (a running total over the calendar's
+    months), then days before t's day within its month, hours within its
+    day, minutes within its hour, and exact times within its minute.  Every
+    level is an equi-join on the parent unit, so a point touches at most 31
+    days, 24 hours, 60 minutes and one minute's sale times, however many
+    lines or questions there are.
+    """
+    sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")]
+    dated = base.where(F.col("sale_ts").isNotNull()).select(
+        F.col("day"), F.hour("sale_ts").alias("hr"), F.minute("sale_ts").alias("mi"), "sale_ts",
+        "units", "revenue", "lines")
+    ts_tab = dated.groupBy("day", "hr", "mi", "sale_ts").agg(*sums)
+    minute_tab = ts_tab.groupBy("day", "hr", "mi").agg(*sums)
+    hour_tab = minute_tab.groupBy("day", "hr").agg(*sums)
+    day_tab = hour_tab.groupBy("day").agg(*sums).withColumn("month", F.trunc("day", "month"))
+    month_tab = day_tab.groupBy("month").agg(*sums)
+    p = points.select("question_id", "t", F.to_date("t").alias("day"), F.hour("t").alias("hr"),
+                      F.minute("t").alias("mi")).withColumn("month", F.trunc("day", "month"))
+    span = (month_tab.select("month").unionByName(p.select("month"))
+            .agg(F.min("month").alias("lo"), F.max("month").alias("hi")))
+    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (calendar.join(month_tab, "month", "left")
+              .select("month", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c)
+                                 for c in ("units", "revenue", "lines")]))
+    cols = ["question_id", "units", "revenue", "lines"]
+    parts = [
+        p.join(months, "month").select(*cols),
+        p.join(day_tab.withColumnRenamed("day", "d"), "month").where(F.col("d") < F.col("day")).select(*cols),
+        p.join(hour_tab.withColumnRenamed("hr", "h"), "day").where(F.col("h") < F.col("hr")).select(*cols),
+        p.join(minute_tab.withColumnRenamed("mi", "m"), ["day", "hr"]).where(F.col("m") < F.col("mi"))
+        .select(*cols),
+        p.join(ts_tab, ["day", "hr", "mi"])
+        .where((F.col("sale_ts") <= F.col("t")) if inclusive else (F.col("sale_ts") < F.col("t"))).select(*cols),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.groupBy("question_id").agg(*sums)
+
+
+def _period_totals(periods: DataFrame, base: DataFrame) -> DataFrame:
+    """Units, revenue and line count of each bounded period as F(end) - F(start-)."""
+    ok = periods.where(F.col("start") <= F.col("end"))
+    upto = _cumulative(ok.select("question_id", F.col("end").alias("t")), base, True)
+    before = _cumulative(ok.select("question_id", F.col("start").alias("t")), base, False)
+    zero = F.lit(0)
+    return (ok.select("question_id").join(upto.alias("u"), "question_id", "left")
+            .join(before.alias("b"), "question_id", "left")
+            .select("question_id",
+                    (F.coalesce("u.units", zero) - F.coalesce("b.units", zero)).alias("units"),
+                    (F.coalesce("u.revenue", zero) - F.coalesce("b.revenue", zero)).alias("revenue"),
+                    (F.coalesce("u.lines", zero) - F.coalesce("b.lines", zero)).alias("lines")))
+
+
 def _top_products(per_sku: DataFrame, n: int = 10) -> DataFrame:
     """Top `n` SKUs by revenue (then SKU) per question as an ordered array."""
     w = Window.partitionBy("question_id").orderBy(F.col("revenue").desc_nulls_last(), sku_order())
@@ -303,8 +362,7 @@ def answer_sales(q: DataFrame, sales: DataFrame) -> DataFrame:
     sku_level = F.col("report_type").isin("excel", "detailed")
     base = materialize(_line_buckets(sales))
 
-    totals_b = (_period_pieces(bounded, base, False).groupBy("question_id")
-                .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")))
+    totals_b = _period_totals(bounded, base)
     per_sku_b = (_period_pieces(bounded.where(sku_level), base, True)
                  .groupBy("question_id", "sku")
                  .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
