@@ -262,11 +262,14 @@ def _period_pieces(periods: DataFrame, base: DataFrame, by_sku: bool) -> DataFra
                 .select("question_id", "end", F.col("e_day").alias("day"))
                 .join(by_ts, "day").where(F.col("sale_ts") <= F.col("end")).select(*keep))
     same_month = F.col("s_month") == F.col("e_month")
-    head = F.sequence(F.date_add("s_day", 1), F.when(same_month, F.date_sub("e_day", 1)).otherwise(F.last_day("s_day")))
-    tail = F.when(~same_month, F.sequence(F.col("e_month"), F.date_sub("e_day", 1)))
+    no_days = F.array().cast("array<date>")
+    # Spark's sequence runs backwards when start > stop, so empty ranges are guarded explicitly.
+    head_end = F.when(same_month, F.date_sub("e_day", 1)).otherwise(F.last_day("s_day"))
+    head = F.when(F.date_add("s_day", 1) <= head_end, F.sequence(F.date_add("s_day", 1), head_end)).otherwise(no_days)
+    tail = F.when(~same_month & (F.col("e_day") > F.col("e_month")),
+                  F.sequence(F.col("e_month"), F.date_sub("e_day", 1))).otherwise(no_days)
     inner_days = p.where(F.datediff("e_day", "s_day") > 1).select(
-        "question_id", F.explode(F.filter(F.concat(head, F.coalesce(tail, F.array().cast("array<date>"))),
-                                          lambda d: (d > F.col("s_day")) & (d < F.col("e_day")))).alias("day"))
+        "question_id", F.explode(F.concat(head, tail)).alias("day"))
     days = inner_days.join(by_day, "day").select(*keep)
     inner_months = p.where(F.months_between("e_month", "s_month") >= 2).select(
         "question_id", F.explode(F.sequence(F.add_months("s_month", 1), F.add_months("e_month", -1),

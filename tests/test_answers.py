@@ -21,6 +21,11 @@ def _sales(spark):
             ts = None
         rows.append((i, f"S{rnd.randint(0, 12)}" if i % 37 else None, ts, rnd.randint(-1, 9),
                      Decimal(rnd.randint(0, 5000)) / 100, f"Name {i % 7}" if i % 5 else None))
+    # Lines on month boundaries, where period pieces meet.
+    for j, day in enumerate([dt.datetime(2023, 1, 31, 9), dt.datetime(2023, 2, 1, 9), dt.datetime(2023, 2, 28, 9),
+                             dt.datetime(2023, 3, 1, 9), dt.datetime(2023, 4, 30, 9), dt.datetime(2023, 5, 31, 9),
+                             dt.datetime(2023, 6, 1, 9)]):
+        rows.append((1000 + j, "S1", day, 50, Decimal("900.00"), "Boundary"))
     return spark.createDataFrame(rows, "row_id bigint, sku string, sale_ts timestamp_ntz, units_sold bigint, "
                                        "total decimal(18,2), product_name string"), rows
 
@@ -29,7 +34,9 @@ def test_sales_totals_match_direct_filtering(spark):
     sales, rows = _sales(spark)
     texts = ["sales this month", "sales last month", "sales past 90 days", "sales last year", "sales today",
              "detailed sales revenue report from 2/10/2023 to 3/5/2024", "export sales between january and march",
-             "sales report 2023", "sales revenue report overall", "sales on 5/5/2023 and sales"]
+             "sales report 2023", "sales revenue report overall", "sales on 5/5/2023 and sales",
+             "detailed sales revenue report from 1/31/2023 to 6/1/2023",
+             "export sales revenue report from 2/28/2023 to 3/1/2023", "export sales revenue from 3/1/2023 to 4/30/2023"]
     qs = spark.createDataFrame([(i + 1, t, ASKED) for i, t in enumerate(texts)],
                                "question_id bigint, text string, asked_at timestamp_ntz")
     parsed = Q.annotate_questions(qs).where("intent = 'sales_report'")
@@ -53,6 +60,9 @@ def test_sales_totals_match_direct_filtering(spark):
                     per.setdefault(x[1], []).append(x)
             best = sorted(per, key=lambda k: (-sum(x[4] for x in per[k]), k))[:10]
             assert [e["sku"] for e in r["top_products"]] == best
+            assert [e["units"] for e in r["top_products"]] == [sum(x[3] for x in per[k]) for k in best]
+            assert [e["revenue"] for e in r["top_products"]] == [sum((x[4] for x in per[k]), Decimal("0.00"))
+                                                                  for k in best]
             first = min(per[best[0]], key=lambda x: x[0] if x[5] is not None else 10 ** 9)
             assert r["top_products"][0]["product_name"] == (first[5] if any(x[5] for x in per[best[0]]) else None)
 
