@@ -69,61 +69,63 @@ def risk_distribution(risk: DataFrame) -> DataFrame:
                        .otherwise(F.lit(0.0)).alias("share_pct"), F.col("r.o").alias("o")).orderBy("o").drop("o")
 
 
-def sales_summary(sales: DataFrame) -> DataFrame:
-    """Distinct invoices, units, revenue, revenue per invoice and the dates covered."""
-    agg = sales.agg(F.count_distinct("invoice_id").alias("invoices"),
+def sales_summary(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct invoices, units, revenue, revenue per invoice and the dates covered (per `keys`)."""
+    agg = sales.groupBy(*keys).agg(F.count_distinct("invoice_id").alias("invoices"),
                     F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units"),
                     F.coalesce(F.sum("total"), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
                     F.min("sale_ts").alias("first_sale_ts"), F.max("sale_ts").alias("last_sale_ts"))
     per_invoice = F.when(F.col("invoices") > 0, F.col("revenue").cast("double") / F.col("invoices")).otherwise(0.0)
-    return agg.select("invoices", "units", "revenue", per_invoice.alias("revenue_per_invoice"),
+    return agg.select(*keys, "invoices", "units", "revenue", per_invoice.alias("revenue_per_invoice"),
                       "first_sale_ts", "last_sale_ts")
 
 
-def _monthly(sales: DataFrame) -> DataFrame:
+def _monthly(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return (sales.where(F.col("sale_ts").isNotNull())
-            .groupBy(F.year("sale_ts").alias("year"), F.month("sale_ts").alias("month"))
+            .groupBy(*keys, F.year("sale_ts").alias("year"), F.month("sale_ts").alias("month"))
             .agg(F.sum("units_sold").cast("bigint").alias("units"), F.sum("total").alias("revenue"),
                  F.count_distinct("invoice_id").alias("invoices")))
 
 
-def monthly_sales(sales: DataFrame) -> DataFrame:
+def monthly_sales(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Units, revenue and distinct invoices per calendar month with sales."""
-    m = _monthly(sales)
+    m = _monthly(sales, keys)
     period = month_period(F.make_date("year", "month", F.lit(1)))
-    return m.select("year", "month", period.alias("period"), "units", "revenue", "invoices").orderBy("year", "month")
+    return (m.select(*keys, "year", "month", period.alias("period"), "units", "revenue", "invoices")
+            .orderBy(*keys, "year", "month"))
 
 
-def monthly_trends(sales: DataFrame) -> DataFrame:
+def monthly_trends(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """The monthly measures in time order with month name and a 'yyyy-MM' label."""
-    m = _monthly(sales)
+    m = _monthly(sales, keys)
     first = F.make_date("year", "month", F.lit(1))
-    return (m.select("year", "month", F.date_format(first, "MMMM").alias("month_name"),
+    return (m.select(*keys, "year", "month", F.date_format(first, "MMMM").alias("month_name"),
                      F.date_format(first, "yyyy-MM").alias("label"), "units", "revenue", "invoices")
-            .orderBy("year", "month"))
+            .orderBy(*keys, "year", "month"))
 
 
-def product_sales(sales: DataFrame) -> DataFrame:
+def product_sales(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per SKU and printed name: units, revenue, invoices, revenue per unit; by revenue."""
     agg = (sales.where(F.col("sku").isNotNull() & F.col("product_name").isNotNull())
-           .groupBy("sku", "product_name")
+           .groupBy(*keys, "sku", "product_name")
            .agg(F.sum("units_sold").cast("bigint").alias("units"), F.sum("total").alias("revenue"),
                 F.count_distinct("invoice_id").alias("invoices")))
     per_unit = F.when(F.col("units") != 0, F.col("revenue").cast("double") / F.col("units"))
-    return (agg.select("sku", "product_name", "units", "revenue", "invoices", per_unit.alias("revenue_per_unit"))
-            .orderBy(F.col("revenue").desc_nulls_last(), sku_order(), F.col("product_name").asc_nulls_last()))
+    return (agg.select(*keys, "sku", "product_name", "units", "revenue", "invoices",
+                       per_unit.alias("revenue_per_unit"))
+            .orderBy(*keys, F.col("revenue").desc_nulls_last(), sku_order(), F.col("product_name").asc_nulls_last()))
 
 
-def customer_sales(sales: DataFrame) -> DataFrame:
+def customer_sales(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Per customer id and name: revenue, invoices, revenue per invoice, units; by revenue."""
     agg = (sales.where(F.col("customer_id").isNotNull() & F.col("customer_name").isNotNull())
-           .groupBy("customer_id", "customer_name")
+           .groupBy(*keys, "customer_id", "customer_name")
            .agg(F.sum("total").alias("revenue"), F.count_distinct("invoice_id").alias("invoices"),
                 F.sum("units_sold").cast("bigint").alias("units")))
     per_invoice = F.when(F.col("invoices") != 0, F.col("revenue").cast("double") / F.col("invoices"))
-    return (agg.select("customer_id", "customer_name", "revenue", "invoices", per_invoice.alias("revenue_per_invoice"),
-                       "units")
-            .orderBy(F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last(),
+    return (agg.select(*keys, "customer_id", "customer_name", "revenue", "invoices",
+                       per_invoice.alias("revenue_per_invoice"), "units")
+            .orderBy(*keys, F.col("revenue").desc_nulls_last(), F.col("customer_id").asc_nulls_last(),
                      F.col("customer_name").asc_nulls_last()))
 
 

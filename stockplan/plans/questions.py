@@ -14,7 +14,7 @@ from stockplan.operators import answers as A
 from stockplan.operators import questions as Q
 from stockplan.operators import ranking, risk
 from stockplan.plans.common import PLANNING_DATE, Inputs
-from stockplan.plans.reporting import write_sales_report
+from stockplan.plans.reporting import write_period_reports
 from stockplan.session import checkpoint_dir, materialize, new_run_dir
 
 
@@ -144,21 +144,16 @@ def answer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sales questions: units and revenue for the asked period, top products or an export.
 
-    For every export question the sales report datasets of its period are
-    written under `<out_dir>/<question_id>/`.  The export periods are the
-    distinct periods of export questions in the log; each is one report job.
+    The report datasets of every export question's period are written in
+    one job under `out_dir`, keyed by question_id.
     """
     a = Answering(spark, data_dir)
-    answers = a.sales()
+    answers = materialize(a.sales())
     exports = answers.where(F.col("export") & (F.col("status") == "ok")).select(
-        "question_id", "period_start", "period_end").orderBy("question_id").limit(A.SMALL_LIST).collect()
-    if exports:
-        base = out_dir or new_run_dir(spark, "answer_sales")
-        for row in exports:
-            start = row["period_start"].isoformat(sep=" ") if row["period_start"] else None
-            end = row["period_end"].isoformat(sep=" ") if row["period_end"] else None
-            write_sales_report(spark, a.inp.sales, os.path.join(base, str(row["question_id"])), start, end)
-    return answers
+        "question_id", F.col("period_start").alias("start"), F.col("period_end").alias("end"))
+    if not exports.isEmpty():
+        write_period_reports(spark, a.inp.sales, exports, out_dir or new_run_dir(spark, "answer_sales"))
+    return answers.orderBy("question_id")
 
 
 def answer_product(spark: SparkSession, data_dir: str) -> DataFrame:

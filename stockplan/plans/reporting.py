@@ -149,3 +149,35 @@ def forecast_report(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DA
     write_table(agg.forecast_by_period(stored), os.path.join(base, "forecast_by_period"))
     write_table(risk.forecast_coverage(inp.inventory, stored, sort=False), os.path.join(base, "forecast_coverage"))
     return stored.orderBy(sku_order(), "step")
+
+
+def write_period_reports(spark: SparkSession, sales: DataFrame, periods: DataFrame, base: str) -> None:
+    """Sales report datasets for many periods at once, keyed by question_id.
+
+    `periods` has question_id, start and end (both NULL for all of time).
+    Bounded periods meet their lines through an equi-join on the sale month
+    (each period lists its months, bounded by the calendar) followed by the
+    exact bounds; all-time periods take every line.  The detail is written
+    once, partitioned by question_id, and the summary, monthly, trend,
+    product and customer tables are computed from it per question_id.
+    """
+    keys = ("question_id",)
+    bounded = periods.where(F.col("start").isNotNull()).select(
+        "question_id", "start", "end",
+        F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH")))
+        .alias("_month"))
+    dated = sales.where(F.col("sale_ts").isNotNull()).withColumn("_month", F.trunc("sale_ts", "month"))
+    in_period = (bounded.where(F.col("start") <= F.col("end")).join(dated, "_month")
+                 .where((F.col("sale_ts") >= F.col("start")) & (F.col("sale_ts") <= F.col("end")))
+                 .select("question_id", *sales.columns))
+    all_time = (periods.where(F.col("start").isNull()).select("question_id", F.lit(1).alias("_k"))
+                .join(sales.withColumn("_k", F.lit(1)), "_k").select("question_id", *sales.columns))
+    path = os.path.join(base, "detail")
+    write_table(in_period.unionByName(all_time), path, ["question_id"])
+    stored = spark.read.parquet(path)
+    for name, table in (("sales_summary", agg.sales_summary(stored, keys)),
+                        ("monthly_sales", agg.monthly_sales(stored, keys)),
+                        ("monthly_trends", agg.monthly_trends(stored, keys)),
+                        ("product_sales", agg.product_sales(stored, keys)),
+                        ("customer_sales", agg.customer_sales(stored, keys))):
+        write_table(table, os.path.join(base, name))

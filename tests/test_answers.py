@@ -88,3 +88,31 @@ def test_distributed_rank_is_exact(spark):
     ranked = A.distributed_rank(df, [df["v"].desc(), df["id"]]).collect()
     assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
     assert all(r["rank"] == 5000 - r["v"] for r in ranked)
+
+
+def test_period_reports_are_written_per_question(spark):
+    import os
+    import tempfile
+
+    from stockplan.plans.reporting import write_period_reports
+
+    sales, rows = _sales(spark)
+    sales = sales.withColumns({"invoice_id": sales["row_id"] % 40, "customer_id": sales["sku"],
+                               "customer_name": sales["sku"]})
+    periods = spark.createDataFrame([
+        (1, dt.datetime(2023, 1, 31), dt.datetime(2023, 6, 1, 23, 59, 59)),
+        (2, dt.datetime(2023, 3, 1, 12), dt.datetime(2023, 3, 1, 18)),
+        (3, None, None),
+    ], "question_id bigint, start timestamp_ntz, end timestamp_ntz")
+    base = tempfile.mkdtemp(prefix="stockplan-reports-")
+    write_period_reports(spark, sales, periods, base)
+    summary = {r["question_id"]: r for r in spark.read.parquet(os.path.join(base, "sales_summary")).collect()}
+    for qid, start, end in periods.collect():
+        chosen = rows if start is None else [x for x in rows if x[2] is not None and start <= x[2] <= end]
+        if not chosen:
+            assert qid not in summary
+            continue
+        assert summary[qid]["units"] == sum(x[3] for x in chosen)
+        assert summary[qid]["revenue"] == sum((x[4] for x in chosen), Decimal("0.00"))
+    detail = spark.read.parquet(os.path.join(base, "detail"))
+    assert detail.where("question_id = 3").count() == len(rows)
