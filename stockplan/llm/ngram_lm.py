@@ -25,8 +25,9 @@ from xxhash import xxh64_intdigest
 from stockplan.llm.tables import corpus_table, remainder, scratch_path, stored
 
 START, END = np.uint64(1), np.uint64(2)
-# Tokens that a task counts or scores at once.
-BATCH_TOKENS = 2_000_000
+# Tokens that a task counts, and scores, at once.
+COUNT_TOKENS = 2_000_000
+SCORE_TOKENS = 400_000
 # Characters of training text for each shard of the counts.
 SHARD_CHARS = 32_000_000
 PARTS = "kind string, shard int, packed binary, sums array<double>"
@@ -72,17 +73,29 @@ def added(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def pack(words: np.ndarray, values: np.ndarray) -> bytes:
-    """N-grams and their values as compressed bytes; words are numbered, as most occur often."""
+    """N-grams and their values as compressed bytes.
+
+    Words are numbered, as most occur often, and the n-grams are put in the order
+    of their first words, which leaves small steps.  Hashes are stored byte by byte,
+    because the upper bytes of sorted hashes hardly change.
+    """
     names, number = np.unique(words, return_inverse=True)
+    number = number.reshape(words.shape).astype(np.min_scalar_type(len(names)))
+    order = np.argsort(number[0], kind="stable")
+    number, values = number[:, order], values[:, order]
+    number[0, 1:] -= number[0, :-1].copy()
     out = io.BytesIO()
-    np.savez(out, names=names, number=number.reshape(words.shape).astype(np.min_scalar_type(len(names))),
+    np.savez(out, names=names.astype("<u8").view(np.uint8).reshape(-1, 8).T, number=number,
              values=values.astype(np.min_scalar_type(int(values.max(initial=0)))))
     return zstandard.ZstdCompressor(level=1).compress(out.getbuffer())
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     with np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(packed))) as parts:
-        return parts["names"][parts["number"]], parts["values"].astype(np.int64)
+        names = np.ascontiguousarray(parts["names"].T).view("<u8").ravel()
+        number = parts["number"].astype(np.int64)
+        number[0] = number[0].cumsum()
+        return names[number], parts["values"].astype(np.int64)
 
 
 def _sharded(kind: str, keys: np.ndarray, words: np.ndarray, values: np.ndarray, bits: int) -> Iterator[dict]:
@@ -96,7 +109,7 @@ def _sharded(kind: str, keys: np.ndarray, words: np.ndarray, values: np.ndarray,
 
 def _partial_counts(order: int, bits: int):
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in _slices(batches):
+        for texts in _slices(batches, COUNT_TOKENS):
             tokens, _ = word_hashes(texts["text"].tolist(), order - 1)
             grams = windows(tokens, order)
             keys, grams, sums = added(grams, np.ones((1, grams.shape[1]), np.int64))
@@ -105,17 +118,17 @@ def _partial_counts(order: int, bits: int):
     return count
 
 
-def _slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Rows in slices of about BATCH_TOKENS tokens, taking six bytes for a token."""
+def _slices(batches: Iterator[pd.DataFrame], tokens: int) -> Iterator[pd.DataFrame]:
+    """Rows in slices of about so many tokens, taking six bytes for a token."""
     held, size = [], 0
     for rows in batches:
-        lengths = rows["text"].map(lambda t: len(t) if t else 0).to_numpy().cumsum() // (6 * BATCH_TOKENS)
-        for _, part in rows.groupby(lengths):
-            held.append(part)
-            size += part["text"].map(lambda t: len(t) if t else 0).sum()
-            if size >= 6 * BATCH_TOKENS:
+        sizes = rows["text"].map(lambda t: len(t) if t else 0)
+        for _, part in rows.groupby((size + sizes.cumsum()) // (6 * tokens)):
+            if held and size + sizes[part.index].sum() > 6 * tokens:
                 yield pd.concat(held)
                 held, size = [], 0
+            held.append(part)
+            size += sizes[part.index].sum()
     if held:
         yield pd.concat(held)
 
@@ -143,7 +156,7 @@ def _merge_shard(level: int, bits: int, folder: str):
         else:
             count, raw = sums[0], sums[-1]
             values = sums.T if level == 1 else count
-            _save(folder, f"grams{level}", shard, keys=keys, values=values.astype(np.uint32 if level > 1 else np.int64))
+            _save(folder, f"grams{level}", shard, keys=keys, values=values.astype(np.min_scalar_type(int(values.max()))))
             ones = [count == k for k in (1, 2, 3, 4)]
             out.append({"kind": "sums", "shard": shard, "packed": None, "sums": [
                 *(float(x.sum()) for x in ones), float(len(keys)), float(count.sum()), float(raw.sum())]})
@@ -257,7 +270,7 @@ def score_texts(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col:
     """
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         own = LanguageModel(model)
-        for rows in _slices(batches):
+        for rows in _slices(batches, SCORE_TOKENS):
             out = own.score(rows["text"].tolist())
             yield out.assign(doc_id=rows["doc_id"].to_numpy(), train_tokens=int(own.tokens),
                              perplexity=10 ** (-out["score"] / out["n_tokens"]))
