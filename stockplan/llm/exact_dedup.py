@@ -19,7 +19,12 @@ from pyspark.sql import functions as F
 from stockplan.llm.tables import corpus_table, scratch_path, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Without this every partition of the state reserves megabytes of disk for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 FEED = "id long, n_chars long, digest string, locator string"
 
 
@@ -52,9 +57,9 @@ class DuplicateIndex:
                      self.digest(normalized(text_col)).alias("digest"),
                      F.input_file_name().alias("locator"))
          .write.mode("append").parquet(self.feed))
-        provider = "spark.sql.streaming.stateStore.providerClass"
-        before = self.spark.conf.get(provider)
-        self.spark.conf.set(provider, STATE_STORE)
+        before = {key: self.spark.conf.get(key, None) for key in STATE_STORE}
+        for key, value in STATE_STORE.items():
+            self.spark.conf.set(key, value)
         try:
             query = (self.spark.readStream.schema(FEED).parquet(self.feed)
                      .groupBy("digest").agg(F.count("*").alias("size"), _best().alias("best"))
@@ -62,7 +67,11 @@ class DuplicateIndex:
                      .option("checkpointLocation", self.state).trigger(availableNow=True).start())
             query.awaitTermination()
         finally:
-            self.spark.conf.set(provider, before)
+            for key, value in before.items():
+                if value is None:
+                    self.spark.conf.unset(key)
+                else:
+                    self.spark.conf.set(key, value)
 
     def rows(self) -> DataFrame:
         """The feed: one row per document of any delivery."""
