@@ -125,7 +125,8 @@ def _repeated_texts(docs: DataFrame, id_col: str, text_col: str, groups: DataFra
 def _clashes(copies: DataFrame) -> DataFrame:
     """Digests under which some text differs from the one that was kept."""
     kept = copies.where("id <=> keep_id").select("digest", F.col("text").alias("kept_text"))
-    return stored(copies.join(kept.dropDuplicates(["digest"]), "digest").where("text <> kept_text")
+    kept = stored(kept.dropDuplicates(["digest"]), "kept")
+    return stored(copies.join(kept, "digest").where("text <> kept_text")
                   .select("digest"), "clashes").distinct()
 
 
