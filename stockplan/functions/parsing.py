@@ -42,7 +42,7 @@ _WORDS = {
     "MMMM d, yyyy": (r"^[A-Za-z]+ [0-9]{1,2}, [0-9]{4}$", (3, 1, 2)),
     "d MMMM yyyy": (r"^[0-9]{1,2} [A-Za-z]+ [0-9]{4}$", (3, 2, 1)),
 }
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-5]?[0-9]$"
 _WHITESPACE = " \t\n\r\x0b\x0c"
 
 
@@ -69,8 +69,10 @@ def _text(col: Column | str, trimmed: bool) -> Column:
 def coerce_long(col: Column | str, default: int | None = 0, trimmed: bool = False) -> Column:
     """Whole units: the number truncated toward zero; unreadable text gives `default`."""
     text = _text(col, trimmed)
-    value = F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint")).otherwise(
-        parse_decimal(text, True).try_cast("bigint"))
+    whole = F.split_part(text, F.lit("."), F.lit(1))
+    value = (F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
+             .when(text.rlike("[eE]"), parse_decimal(text, True).try_cast("bigint"))
+             .when(text.rlike(NUMBER_PATTERN), F.when(whole.isin("", "+", "-"), 0).otherwise(whole.try_cast("bigint"))))
     return value if default is None else F.coalesce(value, F.lit(default).cast("bigint"))
 
 

@@ -114,7 +114,7 @@ def extract_sku(norm: Column | str, mode: str = "strict") -> Column:
 def extract_product_name(norm: Column | str) -> Column:
     """Product name after 'product name', else 'for product', else 'for', in title case."""
     n = _c(norm)
-    rules = (r"product name[:#]?([a-z0-9 ]+)", r"for product ([a-z0-9 ]+)", r"for ([a-z0-9 ]{3,30})\b")
+    rules = (r"product name[:#]?([a-z0-9 ]+)", r"for product ([a-z0-9 ]+)", r"for ([a-z0-9 ]{3,30})(?U:\b)")
     found = F.trim(F.coalesce(*[_nonempty(F.regexp_extract(n, r, 1)) for r in rules]))
     for prefix in NAME_PREFIXES:
         found = F.regexp_replace(found, "^" + prefix, "")
@@ -178,7 +178,7 @@ def extract_date_range(norm: Column | str, asked_at: Column | str) -> Column:
                     lambda e: F.try_make_timestamp_ntz(e["y"].cast("int"), e["m"].cast("int"), e["d"].cast("int"),
                                                        F.lit(0), F.lit(0), F.lit(0)).cast("date")),
         lambda d: d.isNotNull())
-    mon = rf"\b({_MONTH_ALT})\s+(20\d{{2}})"
+    mon = rf"(?U:\b)({_MONTH_ALT})\s+(20\d{{2}})"
     month_starts = F.transform(
         F.arrays_zip(F.regexp_extract_all(n, F.lit(mon), 1).alias("name"),
                      F.regexp_extract_all(n, F.lit(mon), 2).alias("y")),
@@ -204,7 +204,7 @@ def extract_date_range(norm: Column | str, asked_at: Column | str) -> Column:
     ma, mb = month_in(a), month_in(b)
     span = F.struct(F.make_date(year_in(a), ma, F.lit(1)).cast("timestamp_ntz").alias("start"),
                     _last_moment(F.last_day(F.make_date(year_in(b), mb, F.lit(1)))).alias("end"))
-    year = _nonempty(F.regexp_extract(n, r"\b(20\d{2})\b", 1)).cast("int")
+    year = _nonempty(F.regexp_extract(n, r"(?U:\b)(20\d{2})(?U:\b)", 1)).cast("int")
     whole_year = F.struct(F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz").alias("start"),
                           F.make_timestamp_ntz(year, F.lit(12), F.lit(31), F.lit(23), F.lit(59), F.lit(59))
                           .alias("end"))

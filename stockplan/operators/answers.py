@@ -19,41 +19,39 @@ from stockplan.operators.questions import lookup_items
 from stockplan.session import materialize
 
 DEFAULT_LIST = 10
-SMALL_LIST = 10000
 
 
 def ranked(df: DataFrame, order: list[Column], max_rank: int, key: str | None = None) -> DataFrame:
-    """Rows of `df` numbered 1.. in `order` (within `key` if given), ranks up to `max_rank`."""
+    """Rows of `df` numbered 1.. in the total `order` (within `key` if given), ranks up to `max_rank`.
+
+    The rows are range-partitioned, sorted and stored once with their partition
+    and position, so counts and ranks see the same split.  A row's rank is its
+    partition's offset plus its position, less the rows of lower keys; no task
+    ever sorts a whole table or a whole key.
+    """
     if max_rank <= 0:
         return df.withColumn("rank", F.lit(None).cast("int")).where(F.lit(False))
+    by = [F.col(key), *order] if key else order
+    split = F.shiftright("_id", 33)
+    placed = (df.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_id", F.monotonically_increasing_id())
+              .withColumns({"_pid": split, "_pos": F.col("_id") - F.shiftleft(split, 33)}))
+    if key is None:  # what stands lower in its own partition is outside the list anyway
+        placed = placed.where(F.col("_pos") < max_rank)
+    placed = materialize(placed)
+    ahead = _running_counts(placed, "_pid")
+    rank = F.col("_ahead") + F.col("_pos") + 1
+    out = placed.join(F.broadcast(ahead), "_pid")
     if key is not None:
-        # A row_number filter per key runs as a group limit before the shuffle,
-        # so each key's list costs at most max_rank rows per task.
-        w = Window.partitionBy(key).orderBy(*order)
-        return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= max_rank)
-    if max_rank <= SMALL_LIST:
-        top = df.orderBy(*order).limit(max_rank)
-        return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return distributed_rank(df, order).where(F.col("rank") <= max_rank)
-
-
-def distributed_rank(df: DataFrame, order: list[Column]) -> DataFrame:
-    """Exact 1.. numbering of all rows in a total `order` without a single-task window.
-
-    Rows are range-partitioned and sorted on `order`; each partition counts
-    its rows, a running total over the (few) partitions gives its offset,
-    and a row's rank is its partition's offset plus its position.
-    """
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sorted_parts = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = sorted_parts.withColumn("_id", F.monotonically_increasing_id())
-    tagged = tagged.withColumns({"_pid": F.shiftright("_id", 33), "_pos": F.col("_id") - F.shiftleft(F.shiftright("_id", 33), 33)})
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
-    return (tagged.join(F.broadcast(offsets), "_pid")
-            .withColumn("rank", (F.col("_off") + F.col("_pos") + 1).cast("int"))
-            .drop("_id", "_pid", "_pos", "_off"))
+        lower = _running_counts(placed, key).select(F.col(key).alias("_key"), F.col("_ahead").alias("_lower"))
+        out = out.join(F.broadcast(lower), F.col(key).eqNullSafe(F.col("_key")))
+        rank = rank - F.col("_lower")
+    return out.select(*df.columns, rank.cast("int").alias("rank")).where(F.col("rank") <= max_rank)
+
+
+def _running_counts(placed: DataFrame, column: str) -> DataFrame:
+    """For each of the few values of `column`, the number of rows with lower values."""
+    counts = placed.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.select(column, (F.sum("_n").over(Window.orderBy(column)) - F.col("_n")).alias("_ahead"))
 
 
 def list_answers(requests: DataFrame, table: DataFrame, order: list[Column], key: str | None = None) -> DataFrame:

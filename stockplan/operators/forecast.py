@@ -119,7 +119,7 @@ class HoltWinters:
 
     @property
     def min_months(self) -> int:
-        return max(2 * self.seasonal_periods, 10) if self.seasonal else 10
+        return max(2 * self.seasonal_periods, 10)
 
     def _eligible(self) -> Column:
         cond = F.col("n") >= self.min_months

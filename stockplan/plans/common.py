@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.operators import clean
 from stockplan.operators.forecast import MovingAverage, forecast
+from stockplan.operators.risk import months_before
 from stockplan.operators.series import demand_series, monthly_units
 from stockplan.session import materialize
 from stockplan.sources.tables import raw_table, read_model_grid
@@ -52,6 +53,10 @@ class Inputs:
         typed = clean.clean_sales(self.raw("invoice_lines"), dedupe=False)
         return clean.dedupe_lines(clean.history(typed, as_of, start))
 
+    def recent(self, as_of: str = PLANNING_DATE, months: int = 3) -> DataFrame:
+        """Lines sold since `months` before `as_of`; older ones are dropped before copies are looked for."""
+        return self.history(None, months_before(as_of, months))
+
     def series(self, as_of: str = PLANNING_DATE) -> DataFrame:
         """Monthly demand series per SKU, computed once per run (see `materialize`)."""
         if as_of not in self._series:

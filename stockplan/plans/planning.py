@@ -57,7 +57,8 @@ def load_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     inp = Inputs(spark, data_dir)
     sales = clean.clean_sales(inp.raw("invoice_lines"))
     out_dir = out_dir or new_run_dir(spark, "load_invoice_lines")
-    stored = _written(spark, sales, os.path.join(out_dir, "sales"), ["year", "month"])
+    # Each month goes to as many tasks as its size needs, not to all of them.
+    stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
     write_table(_counts_of(stored, inp.raw("invoice_lines").count(), "sale_ts", "sales"),
                 os.path.join(out_dir, "cleaning_counts"))
     return stored.select(*sales.columns)
@@ -80,8 +81,8 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sales(spark: SparkSession, data_dir: str, start: str | None = "2023-11-01 00:00:00",
                  end: str | None = "2024-02-29 23:59:59") -> DataFrame:
     """Cleaned sales lines with start <= sale_ts <= end."""
-    sales = Inputs(spark, data_dir).sales
-    return clean.filter_sales(sales, start, end).select("row_id", "sku", "units_sold", "sale_ts", "invoice_id", "total")
+    typed = clean.clean_sales(Inputs(spark, data_dir).raw("invoice_lines"), dedupe=False)
+    return clean.dedupe_lines(clean.filter_sales(typed, start, end)).select("row_id", "sku", "units_sold", "sale_ts", "invoice_id", "total")
 
 
 # ---------------------------------------------------------------- risk
@@ -114,18 +115,18 @@ def low_rotation(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE,
                  threshold: int = 3) -> DataFrame:
     """Products that sold at most `threshold` units in the `months` before `as_of`."""
     inp = Inputs(spark, data_dir)
-    return risk.low_rotation(inp.history(None, None), as_of, months, threshold)
+    return risk.low_rotation(inp.recent(as_of, months), as_of, months, threshold)
 
 
 def low_rotation_share(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE, months: int = 3,
                        threshold: int = 3) -> DataFrame:
     """Share of products sold in the window that are low rotation."""
     inp = Inputs(spark, data_dir)
-    return risk.low_rotation_share(inp.history(None, None), as_of, months, threshold)
+    return risk.low_rotation_share(inp.recent(as_of, months), as_of, months, threshold)
 
 
 def _replenishment(inp: Inputs, as_of: str) -> DataFrame:
-    lr = risk.low_rotation(inp.history(None, None), as_of)
+    lr = risk.low_rotation(inp.recent(as_of), as_of)
     return risk.replenishment(risk_table(inp, as_of), lr, sort=False)
 
 
@@ -146,7 +147,7 @@ def replenishment_run(spark: SparkSession, data_dir: str, as_of: str = PLANNING_
     inp = Inputs(spark, data_dir)
     out_dir = out_dir or new_run_dir(spark, "replenishment_run")
     risk_rows = _written(spark, risk_table(inp, as_of), os.path.join(out_dir, "risk"))
-    lr = _written(spark, risk.low_rotation(inp.history(None, None), as_of), os.path.join(out_dir, "low_rotation"))
+    lr = _written(spark, risk.low_rotation(inp.recent(as_of), as_of), os.path.join(out_dir, "low_rotation"))
     plan = _written(spark, risk.replenishment(risk_rows, lr, sort=False), os.path.join(out_dir, "replenishment"))
     numbered = [_written(spark, table, os.path.join(out_dir, name + "_numbered")) for name, table in (
         ("stockout_alerts", alerts.stockout_alerts(risk_rows, as_of, numbered=True)),
@@ -192,14 +193,14 @@ def replenishment_alerts(spark: SparkSession, data_dir: str, as_of: str = PLANNI
 def low_rotation_alerts(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE, limit: int = 20) -> DataFrame:
     """Informational alerts for slow-selling products, fewest units first."""
     inp = Inputs(spark, data_dir)
-    return alerts.low_rotation_alerts(risk.low_rotation(inp.history(None, None), as_of), as_of, limit)
+    return alerts.low_rotation_alerts(risk.low_rotation(inp.recent(as_of), as_of), as_of, limit)
 
 
 def alert_digest(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE, limit: int = 20) -> DataFrame:
     """One digest text of all alerts, by type and severity."""
     inp = Inputs(spark, data_dir)
     risk_rows = risk_table(inp, as_of)
-    lr = risk.low_rotation(inp.history(None, None), as_of)
+    lr = risk.low_rotation(inp.recent(as_of), as_of)
     plan = risk.replenishment(risk_rows, lr, sort=False)
     return alerts.alert_digest(alerts.stockout_alerts(risk_rows, as_of, limit, numbered=True),
                                alerts.replenishment_alerts(plan, as_of, limit, numbered=True),

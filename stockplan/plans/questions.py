@@ -127,7 +127,7 @@ class Answering:
         return A.answer_forecast(self.q, self.forecast_table, self.inventory_table)
 
     def low_rotation(self) -> DataFrame:
-        slow = materialize(risk.low_rotation(self.inp.history(None, None), self.as_of))
+        slow = materialize(risk.low_rotation(self.inp.recent(self.as_of), self.as_of))
         return A.answer_low_rotation(self.q, slow)
 
 

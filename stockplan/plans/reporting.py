@@ -98,7 +98,7 @@ def inventory_report(spark: SparkSession, data_dir: str, as_of: str = PLANNING_D
     write_table(risk_rows, os.path.join(base, "risk"))
     stored_risk = spark.read.parquet(os.path.join(base, "risk"))
     write_table(agg.risk_distribution(stored_risk), os.path.join(base, "risk_distribution"))
-    lr = risk.low_rotation(inp.history(None, None), as_of)
+    lr = risk.low_rotation(inp.recent(as_of), as_of)
     write_table(risk.replenishment(stored_risk, lr, sort=False), os.path.join(base, "replenishment"))
     return stored.orderBy("row_id")
 

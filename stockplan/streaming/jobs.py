@@ -5,11 +5,10 @@ checkpoint folder, runs every file available (`availableNow`, optionally a
 limited number of files per micro-batch) and returns the maintained table.
 Run it on a schedule, or pass a processing-time trigger to keep it running.
 
-Invoice lines are de-duplicated across micro-batches by row number with
-`dropDuplicatesWithinWatermark` on the load time: re-delivered copies of a
-line carry the same load time, so state is only kept for a bounded span of
-load time instead of for every line ever seen.  Lateness of the *sale* date
-never drops a line.
+Invoice lines count once, however late they or their copies arrive.  Copies
+carry the load time of their line, so each micro-batch looks for its row
+numbers only among earlier lines of the same load dates; no line is ever
+dropped for being late.
 """
 
 from __future__ import annotations
@@ -23,10 +22,9 @@ from stockplan.functions.labels import RISK_ORDER, rank_of, sku_order
 from stockplan.operators import clean, questions, risk, upsert
 from stockplan.operators.forecast import MovingAverage, forecast
 from stockplan.operators.series import demand_series
+from stockplan.session import materialize
 from stockplan.sources.versioned import VersionedTable
 
-DEDUPE_DELAY = "1 day"
-
 
 def _source(spark: SparkSession, landing: str, max_files: int | None) -> DataFrame:
     schema = spark.read.parquet(landing).schema
@@ -45,55 +43,61 @@ def _run(writer, trigger: dict | None) -> None:
             raise query.exception()
 
 
-def clean_lines_stream(raw: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Cleaned invoice lines, each row number once across micro-batches."""
-    typed = clean.clean_sales(raw, dedupe=False)
-    # Watermarks need a zoned timestamp; copies share loaded_at, so they share this value too.
-    timed = typed.withColumn("_load_time", F.col("loaded_at").cast("timestamp"))
-    deduped = timed.withWatermark("_load_time", delay).dropDuplicatesWithinWatermark(["row_id"])
-    return deduped.drop("_load_time")
+def first_deliveries(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Cleaned lines of a micro-batch that no earlier batch has delivered.
+
+    Row numbers are kept under `seen`, by batch and load date.  A replayed
+    batch ignores what it or a later one has left there and writes it again.
+    """
+    spark = batch.sparkSession
+    lines = clean.clean_sales(batch).withColumn(
+        "load_date", F.coalesce(F.to_date("loaded_at"), F.lit("1970-01-01").cast("date")))
+    if VersionedTable(spark, seen).exists():
+        earlier = (spark.read.schema("row_id bigint, batch bigint, load_date date").parquet(seen)
+                   .where(F.col("batch") < batch_id).select("load_date", "row_id"))
+        lines = lines.join(earlier, ["load_date", "row_id"], "left_anti")
+    lines = materialize(lines)
+    (lines.select("row_id", "load_date").write.mode("overwrite").partitionBy("load_date")
+     .parquet(os.path.join(seen, f"batch={batch_id}")))
+    return lines.drop("load_date")
 
 
 def stream_invoice_lines(spark: SparkSession, landing: str, table: str, checkpoint: str,
                          max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
-    """Append cleaned invoice lines to the sales table, partitioned by year and month."""
-    lines = clean_lines_stream(_source(spark, landing, max_files))
-    writer = (lines.writeStream.format("parquet").outputMode("append").partitionBy("year", "month")
-              .option("path", table).option("checkpointLocation", checkpoint))
-    _run(writer, trigger)
-    return spark.read.parquet(table).select(*clean.clean_sales(spark.read.parquet(landing).limit(0)).columns)
-
+    """Append cleaned invoice lines to the sales table, partitioned by batch, year and month."""
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = first_deliveries(batch, batch_id, f"{table}-seen")
+        lines.write.mode("overwrite").partitionBy("year", "month").parquet(os.path.join(table, f"batch={batch_id}"))
 
-def _month_deltas(batch: DataFrame, as_of: str) -> DataFrame:
-    hist = clean.history(batch, as_of)
-    return hist.groupBy("sku", F.last_day("sale_ts").alias("month_end")).agg(
-        F.sum("units_sold").cast("bigint").alias("units"))
+    _run(_source(spark, landing, max_files).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
+    empty = clean.clean_sales(spark.read.parquet(landing).limit(0))
+    return spark.read.schema(empty.schema).parquet(table).select(*empty.columns)
 
 
-def read_monthly(table: str, spark: SparkSession) -> DataFrame:
-    """The maintained monthly table: the per-batch partial sums added up."""
-    deltas = os.path.join(table, "deltas")
-    if not VersionedTable(spark, deltas).exists():
-        return spark.createDataFrame([], "sku string, month_end date, units bigint")
-    return (spark.read.parquet(deltas).groupBy("sku", "month_end")
-            .agg(F.sum("units").cast("bigint").alias("units")))
+def _add_months(monthly: VersionedTable, lines: DataFrame, batch_id: int, as_of: str) -> DataFrame:
+    """Fold a batch into the newest monthly table before it; returns the new version."""
+    hist = clean.history(lines, as_of)
+    units = hist.select("sku", F.last_day("sale_ts").alias("month_end"), F.col("units_sold").alias("units"))
+    previous = monthly.read(monthly.latest_version(before=batch_id)) if monthly.latest_version(before=batch_id) is not None else None
+    rows = units if previous is None else units.unionByName(previous)
+    return monthly.write(rows.groupBy("sku", "month_end").agg(F.sum("units").cast("bigint").alias("units")), batch_id)
 
 
 def monthly_demand_stream(spark: SparkSession, landing: str, table: str, checkpoint: str, as_of: str,
                           max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Keep monthly units per SKU and sale month current; late lines update their own month.
 
-    Each micro-batch writes its partial sums as `deltas/batch=<id>`; a replay
-    of a batch rewrites the same folder.  The table is the sum of all deltas.
+    Each micro-batch adds its units to the version of the table before it, so
+    its cost follows the table and the batch, not the number of batches so far.
     """
-    lines = clean_lines_stream(_source(spark, landing, max_files))
+    monthly = VersionedTable(spark, os.path.join(table, "totals"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _month_deltas(batch, as_of).write.mode("overwrite").parquet(
-            os.path.join(table, "deltas", f"batch={batch_id:012d}"))
+        _add_months(monthly, first_deliveries(batch, batch_id, os.path.join(table, "seen")), batch_id, as_of)
 
-    _run(lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
-    return read_monthly(table, spark)
+    _run(_source(spark, landing, max_files).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
+    current = monthly.read()
+    return current if current is not None else spark.createDataFrame([], "sku string, month_end date, units bigint")
 
 
 def risk_from_monthly(inventory: DataFrame, monthly: DataFrame, horizon: int = 3) -> DataFrame:
@@ -106,7 +110,7 @@ def stockout_watch_stream(spark: SparkSession, landing: str, inventory: DataFram
                           as_of: str, max_files: int | None = None, trigger: dict | None = None) -> DataFrame:
     """Keep the risk table current as invoice lines arrive.
 
-    The inventory is written once; each micro-batch adds its monthly deltas
+    The inventory is written once; each micro-batch updates the monthly units
     and rewrites the risk table as a new version, computed from the monthly
     totals (one row per SKU and month), never from the raw lines again.
     """
@@ -115,16 +119,13 @@ def stockout_watch_stream(spark: SparkSession, landing: str, inventory: DataFram
         inv_table.write(inventory, 0)
     inv_path = os.path.join(inv_table.path, f"v={inv_table.latest_version():012d}")
     risk_table = VersionedTable(spark, os.path.join(base, "risk"))
-    monthly_path = os.path.join(base, "monthly")
-    lines = clean_lines_stream(_source(spark, landing, max_files))
+    monthly = VersionedTable(spark, os.path.join(base, "monthly"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        _month_deltas(batch, as_of).write.mode("overwrite").parquet(
-            os.path.join(monthly_path, "deltas", f"batch={batch_id:012d}"))
-        inv = spark.read.parquet(inv_path)
-        risk_table.write(risk_from_monthly(inv, read_monthly(monthly_path, spark)), batch_id)
+        totals = _add_months(monthly, first_deliveries(batch, batch_id, os.path.join(base, "seen")), batch_id, as_of)
+        risk_table.write(risk_from_monthly(spark.read.parquet(inv_path), totals), batch_id)
 
-    _run(lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
+    _run(_source(spark, landing, max_files).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint), trigger)
     current = risk_table.read()
     if current is None:
         current = risk.stockout_risk(spark.read.parquet(inv_path),

@@ -83,11 +83,30 @@ def test_lists_use_one_ranking_and_respect_quantity(spark):
     assert [r["rank"] for r in by_q[3]] == list(range(1, 31))
 
 
-def test_distributed_rank_is_exact(spark):
-    df = spark.range(0, 5000).selectExpr("id", "(id * 7919) % 5000 as v")
-    ranked = A.distributed_rank(df, [df["v"].desc(), df["id"]]).collect()
-    assert sorted(r["rank"] for r in ranked) == list(range(1, 5001))
-    assert all(r["rank"] == 5000 - r["v"] for r in ranked)
+def test_long_lists_are_ranked_exactly(spark):
+    df = spark.range(0, 60000, 1, 7).selectExpr("(id * 7919) % 60000 as v", "concat('item ', id) as name",
+                                                "if(id % 3 = 0, 'High', if(id % 3 = 1, 'Low', null)) as level")
+    top = A.ranked(df, [df["v"].desc()], 20000).collect()
+    assert sorted(r["rank"] for r in top) == list(range(1, 20001))
+    assert all(r["rank"] == 60000 - r["v"] for r in top)
+    by_level = {}
+    for r in A.ranked(df, [df["v"].desc()], 15000, "level").collect():
+        by_level.setdefault(r["level"], []).append((r["rank"], -r["v"]))
+    for rows in by_level.values():
+        assert [r[0] for r in sorted(rows)] == list(range(1, 15001))
+        assert sorted(rows) == sorted(rows, key=lambda r: r[1])
+    assert set(by_level) == {"High", "Low", None}
+
+
+def test_twenty_thousand_items_when_asked_for(spark):
+    stock = spark.range(0, 25000, 1, 5).selectExpr(
+        "id as row_id", "concat('S', id) as sku", "concat('Item ', id) as product", "(id * 31) % 25000 as current_stock",
+        "1L as minimum_stock", "'Adequate' as stock_status")
+    asked = spark.createDataFrame([(1, "inventory_status", None, None, 20000)],
+                                  "question_id long, intent string, sku string, product_name string, quantity long")
+    rows = A.answer_inventory(asked, stock).collect()
+    assert [r["rank"] for r in rows] == list(range(1, 20001))
+    assert [r["current_stock"] for r in rows] == list(range(20000))
 
 
 def test_period_reports_are_written_per_question(spark):

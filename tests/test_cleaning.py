@@ -110,3 +110,14 @@ def test_filter_sales_bounds_are_inclusive(spark):
     got = clean.filter_sales(sales, "2024-01-01 00:00:00", "2024-01-31 23:59:59").select("row_id").collect()
     assert sorted(r[0] for r in got) == [1, 2]
     assert clean.filter_sales(sales).count() == 4
+
+
+def test_numbers_are_cut_not_rounded_and_seconds_end_at_59(spark):
+    from stockplan.functions.parsing import coerce_long, parse_timestamp
+
+    texts = ["0.99999999999", "-7.99999999999", ".5", "12.", "5e1", "-.9", "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(coerce_long("t").alias("n")).collect()
+    assert [r["n"] for r in rows] == [0, -7, 0, 12, 50, 0, 0]
+    times = spark.createDataFrame([("2024-01-31 14:05:60",), ("2024-01-31 14:05:59",)], "t string")
+    assert [r["t"] for r in times.select(parse_timestamp("t").alias("t")).collect()] == [
+        None, dt.datetime(2024, 1, 31, 14, 5, 59)]

@@ -147,3 +147,33 @@ def test_stream_stock_updates_matches_batch(spark):
                                     max_files=1)
     want = upsert.public(upsert.merge_edits(upsert.start_state(inventory), edits))
     assert _rows(got) == _rows(want)
+
+
+def test_late_lines_and_late_copies_count_once(spark):
+    """A line and a copy of another line that arrive days after newer ones."""
+    raw = _lines(spark)
+    t = dt.datetime(2024, 5, 20)
+    late = spark.createDataFrame([(500, "S1", "3", "2024-02-02", "9", "1.00", "Item", t)], LINES)
+    copy = raw.where("row_no = 1")
+    base = tempfile.mkdtemp(prefix="stockplan-late-")
+    feed = os.path.join(base, "feed")
+    sales, ckpt = os.path.join(base, "sales"), os.path.join(base, "_c")
+    raw.coalesce(1).write.parquet(feed)
+    jobs.stream_invoice_lines(spark, feed, sales, ckpt)
+    late.union(copy).coalesce(1).write.mode("append").parquet(feed)
+    got = jobs.stream_invoice_lines(spark, feed, sales, ckpt)
+    want = clean.clean_sales(raw.union(late))
+    assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_stockout_watch_follows_the_batch_job(spark):
+    raw, inventory = _lines(spark), _inventory(spark)
+    _, paths = _landing(spark, raw, 4, "loaded_at")
+    base, feed = tempfile.mkdtemp(prefix="stockplan-watch-"), tempfile.mkdtemp(prefix="stockplan-feed-")
+    as_of = "2024-10-01 00:00:00"
+    for upto in (2, len(paths)):
+        _feed(feed, paths, upto)
+        got = jobs.stockout_watch_stream(spark, feed, inventory, base, os.path.join(base, "_c"), as_of, max_files=1)
+    monthly = clean.history(clean.clean_sales(raw), as_of).groupBy("sku", F.last_day("sale_ts").alias("month_end")).agg(
+        F.sum("units_sold").cast("bigint").alias("units"))
+    assert _rows(got) == _rows(jobs.risk_from_monthly(inventory, monthly))
