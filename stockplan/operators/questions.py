@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from stockplan.functions import text as T
 
-PARSED_COLUMNS = ("question_id", "text", "asked_at", "normalized", "intent", "confidence", "sku", "product_name",
-                  "time_frame", "date_range", "quantity", "risk_level", "report_type")
-
 
 def annotate_questions(questions: DataFrame) -> DataFrame:
     """Intent, confidence and every parameter of each question, relative to its own

@@ -10,7 +10,7 @@ from stockplan.operators import clean
 from stockplan.operators.forecast import MovingAverage, forecast
 from stockplan.operators.risk import months_before
 from stockplan.operators.series import demand_series, monthly_units
-from stockplan.session import materialize
+from stockplan.session import materialize, new_run_dir
 from stockplan.sources.tables import raw_table, read_model_grid
 
 # Planning date of the jobs: demand history ends just before it.
@@ -18,6 +18,8 @@ PLANNING_DATE = "2024-10-01 00:00:00"
 # Start of the held-out test window used to score forecasts (three months before planning).
 TEST_START = "2024-07-01 00:00:00"
 HORIZON = 3
+# Session setting with the folder of an already cleaned sales table, as `load_invoice_lines` writes it.
+SALES_TABLE_KEY = "stockplan.sales.table"
 
 
 class Inputs:
@@ -27,6 +29,8 @@ class Inputs:
         self.spark = spark
         self.data_dir = data_dir
         self._series: dict[str, DataFrame] = {}
+        cleaned = spark.conf.get(SALES_TABLE_KEY, None)
+        self._kept_sales: DataFrame | None = spark.read.parquet(cleaned) if cleaned else None
 
     def raw(self, name: str) -> DataFrame:
         return raw_table(self.spark, self.data_dir, name)
@@ -37,8 +41,16 @@ class Inputs:
 
     @cached_property
     def sales(self) -> DataFrame:
+        if self._kept_sales is not None:
+            return self._kept_sales
         return clean.clean_sales(self.raw("invoice_lines"))
 
+    def keep_sales(self) -> None:
+        """Clean the sales lines once, for a job that reads them several times."""
+        path = new_run_dir(self.spark, "cleaned_sales")
+        self.sales.write.parquet(path)
+        self._kept_sales = self.sales = self.spark.read.parquet(path)
+
     @cached_property
     def grid(self) -> list[dict]:
         return read_model_grid(self.raw("model_grid"))
@@ -50,6 +62,8 @@ class Inputs:
         copies are dropped; the deduplication then shuffles only the lines
         the job needs.
         """
+        if self._kept_sales is not None:
+            return clean.history(self._kept_sales, as_of, start)
         typed = clean.clean_sales(self.raw("invoice_lines"), dedupe=False)
         return clean.dedupe_lines(clean.history(typed, as_of, start))
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
+from stockplan.functions.parsing import strip_text
 from stockplan.operators import alerts, clean, ranking, risk
 from stockplan.operators.aggregates import inventory_kpis as _inventory_kpis
 from stockplan.operators.aggregates import risk_distribution as _risk_distribution
@@ -85,6 +86,37 @@ def filter_sales(spark: SparkSession, data_dir: str, start: str | None = "2023-1
     return clean.dedupe_lines(clean.filter_sales(typed, start, end)).select("row_id", "sku", "units_sold", "sale_ts", "invoice_id", "total")
 
 
+def unmatched_sales_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product codes that sell but are missing from the stock sheet, so planning ignores them.
+
+    Each comes with what it sold and the listed code that differs from it only
+    in case or surrounding white space, if there is one.
+    """
+    inp = Inputs(spark, data_dir)
+    plain = lambda sku: F.lower(strip_text(sku))
+    sold = inp.sales.where("sku is not null").groupBy("sku").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("units_sold").cast("bigint").alias("units"),
+        F.sum("total").cast("decimal(28,2)").alias("revenue"), F.max("sale_ts").alias("last_sale"))
+    listed = inp.inventory.where("sku is not null").select("sku", "row_id")
+    near = (listed.where(plain("sku") != "").groupBy(plain("sku").alias("_plain"))
+            .agg(F.min_by("sku", "row_id").alias("suggested_sku")))
+    return (sold.join(listed, "sku", "left_anti").withColumn("_plain", plain("sku")).join(near, "_plain", "left")
+            .select("sku", "lines", "units", "revenue", "last_sale", "suggested_sku")
+            .orderBy(F.col("revenue").desc(), "sku"))
+
+
+def sales_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the figures of each month of sale grew from one month of loading to the next."""
+    sales = Inputs(spark, data_dir).sales.where("sale_ts is not null")
+    months = sales.groupBy(F.last_day("sale_ts").alias("month_end"), F.last_day("loaded_at").alias("load_month_end")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("units_sold").cast("bigint").alias("units"),
+        F.sum("total").cast("decimal(28,2)").alias("revenue"))
+    so_far = Window.partitionBy("month_end").orderBy("load_month_end")
+    return (months.withColumn("units_to_date", F.sum("units").over(so_far).cast("bigint"))
+            .withColumn("revenue_to_date", F.sum("revenue").over(so_far).cast("decimal(28,2)"))
+            .orderBy("month_end", "load_month_end"))
+
+
 # ---------------------------------------------------------------- risk
 
 def risk_table(inp: Inputs, as_of: str = PLANNING_DATE, safety_stock_factor: float = 1.5) -> DataFrame:

@@ -208,7 +208,11 @@ def _line(kind: str):
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly one answer per logged question: intent, status, rows and text."""
-    a = Answering(spark, data_dir)
+    return _all_answers(Answering(spark, data_dir))
+
+
+def _all_answers(a: Answering) -> DataFrame:
+    a.inp.keep_sales()
     parts = [
         A.answer_text(a.inventory(), _line("inventory"), "inventory_status"),
         A.answer_text(a.risk(), _line("risk"), "stockout_risk"),
@@ -237,6 +241,6 @@ def question_answering_run(spark: SparkSession, data_dir: str, out_dir: str | No
     base = out_dir or new_run_dir(spark, "question_answering_run")
     a = Answering(spark, data_dir)
     a.q.write.mode("overwrite").parquet(os.path.join(base, "annotated"))
-    answers = answer_questions(spark, data_dir)
+    answers = _all_answers(a)
     answers.write.mode("overwrite").parquet(os.path.join(base, "answers"))
     return spark.read.parquet(os.path.join(base, "answers")).orderBy("question_id")

@@ -12,7 +12,7 @@ from stockplan.operators import aggregates as agg
 from stockplan.operators import clean, ranking, risk
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.plans.planning import risk_table
-from stockplan.session import new_run_dir
+from stockplan.session import materialize, new_run_dir
 from stockplan.sources.sinks import write_table
 
 # Default date range of the sales report.
@@ -152,28 +152,30 @@ def forecast_report(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DA
 
 
 def write_period_reports(spark: SparkSession, sales: DataFrame, periods: DataFrame, base: str) -> None:
-    """Sales report datasets for many periods at once, keyed by question_id.
-
-    `periods` has question_id, start and end (both NULL for all of time).
-    Bounded periods meet their lines through an equi-join on the sale month
-    (each period lists its months, bounded by the calendar) followed by the
-    exact bounds; all-time periods take every line.  The detail is written
-    once, partitioned by question_id, and the summary, monthly, trend,
-    product and customer tables are computed from it per question_id.
+    """Sales report datasets for the periods of many questions, each period once.
+
+    `periods` has question_id, start and end (both NULL for all of time).  The
+    table `questions` says which period each question asked for, and every other
+    dataset is keyed by `report_period`.  Bounded periods meet their lines through an
+    equi-join on the sale month (each lists its months, bounded by the calendar)
+    followed by the exact bounds; all of time is the sales table itself.
     """
-    keys = ("question_id",)
-    bounded = periods.where(F.col("start").isNotNull()).select(
-        "question_id", "start", "end",
-        F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH")))
+    keys = ("report_period",)
+    stamp = lambda c: F.date_format(c, "yyyyMMddHHmmss")
+    named = materialize(periods.withColumn(
+        "report_period", F.when(F.col("start").isNull(), "all").otherwise(F.concat_ws("-", stamp("start"), stamp("end")))))
+    write_table(named.select("question_id", "report_period"), os.path.join(base, "questions"))
+    bounded = named.where("start <= end").select("report_period", "start", "end").distinct().select(
+        "*", F.explode(F.sequence(F.trunc("start", "month"), F.trunc("end", "month"), F.expr("INTERVAL 1 MONTH")))
         .alias("_month"))
     dated = sales.where(F.col("sale_ts").isNotNull()).withColumn("_month", F.trunc("sale_ts", "month"))
-    in_period = (bounded.where(F.col("start") <= F.col("end")).join(dated, "_month")
-                 .where((F.col("sale_ts") >= F.col("start")) & (F.col("sale_ts") <= F.col("end")))
-                 .select("question_id", *sales.columns))
-    all_time = (periods.where(F.col("start").isNull()).select("question_id", F.lit(1).alias("_k"))
-                .join(sales.withColumn("_k", F.lit(1)), "_k").select("question_id", *sales.columns))
+    detail = (bounded.join(dated, "_month")
+              .where((F.col("sale_ts") >= F.col("start")) & (F.col("sale_ts") <= F.col("end")))
+              .select("report_period", *sales.columns))
+    if not named.where("report_period = 'all'").isEmpty():
+        detail = detail.unionByName(sales.select(F.lit("all").alias("report_period"), *sales.columns))
     path = os.path.join(base, "detail")
-    write_table(in_period.unionByName(all_time), path, ["question_id"])
+    write_table(detail, path, ["report_period"])
     stored = spark.read.parquet(path)
     for name, table in (("sales_summary", agg.sales_summary(stored, keys)),
                         ("monthly_sales", agg.monthly_sales(stored, keys)),

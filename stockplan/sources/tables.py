@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 MAX_GRID_ROWS = 1000
 
@@ -68,8 +67,3 @@ def read_model_grid(grid: DataFrame) -> list[dict]:
     if len(rows) > MAX_GRID_ROWS:
         raise ValueError(f"model grid has more than {MAX_GRID_ROWS} settings")
     return [r.asDict() for r in rows]
-
-
-def lit_ts(value: str):
-    """A zone-free timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")

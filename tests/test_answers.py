@@ -109,7 +109,7 @@ def test_twenty_thousand_items_when_asked_for(spark):
     assert [r["current_stock"] for r in rows] == list(range(20000))
 
 
-def test_period_reports_are_written_per_question(spark):
+def test_period_reports_are_written_per_period(spark):
     import os
     import tempfile
 
@@ -122,10 +122,14 @@ def test_period_reports_are_written_per_question(spark):
         (1, dt.datetime(2023, 1, 31), dt.datetime(2023, 6, 1, 23, 59, 59)),
         (2, dt.datetime(2023, 3, 1, 12), dt.datetime(2023, 3, 1, 18)),
         (3, None, None),
+        (4, dt.datetime(2023, 1, 31), dt.datetime(2023, 6, 1, 23, 59, 59)),
     ], "question_id bigint, start timestamp_ntz, end timestamp_ntz")
     base = tempfile.mkdtemp(prefix="stockplan-reports-")
     write_period_reports(spark, sales, periods, base)
-    summary = {r["question_id"]: r for r in spark.read.parquet(os.path.join(base, "sales_summary")).collect()}
+    period = {r["question_id"]: r["report_period"] for r in spark.read.parquet(os.path.join(base, "questions")).collect()}
+    of_period = {r["report_period"]: r for r in spark.read.parquet(os.path.join(base, "sales_summary")).collect()}
+    summary = {q: of_period[p] for q, p in period.items() if p in of_period}
+    assert set(period) == {1, 2, 3, 4} and period[1] == period[4]
     for qid, start, end in periods.collect():
         chosen = rows if start is None else [x for x in rows if x[2] is not None and start <= x[2] <= end]
         if not chosen:
@@ -134,4 +138,4 @@ def test_period_reports_are_written_per_question(spark):
         assert summary[qid]["units"] == sum(x[3] for x in chosen)
         assert summary[qid]["revenue"] == sum((x[4] for x in chosen), Decimal("0.00"))
     detail = spark.read.parquet(os.path.join(base, "detail"))
-    assert detail.where("question_id = 3").count() == len(rows)
+    assert detail.where("report_period = 'all'").count() == len(rows)
