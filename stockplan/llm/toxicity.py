@@ -62,7 +62,7 @@ def telling_words(tokenized: DataFrame, categories: list[str], min_docs: int, vo
     return [r["word"] for r in top.select("word").collect()]
 
 
-def fit_chain(labelled: DataFrame, categories: list[str], *, min_docs: int = 3, vocabulary: int = 2000,
+def fit_chain(labelled: DataFrame, categories: list[str], *, min_docs: int = 5, vocabulary: int = 300,
               strength: float = 3e-3) -> ToxicityChain:
     """Fit on rows of `id`, `text` and a 0/1 column for each category.
 
