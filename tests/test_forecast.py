@@ -184,3 +184,9 @@ def test_grid_and_model_info(spark):
     info = {r["model_id"]: (r["products"], r["products_fitted"]) for r in fc.model_info(fc.fit_grid(series, grid),
                                                                                          grid).collect()}
     assert info == {1: (3, 3), 2: (3, 1), 3: (3, 0)}
+
+
+def test_short_series_fall_back_without_a_season_too(spark):
+    """Two whole seasons of months are needed whether or not the model has a season."""
+    for seasonal in (None, "add"):
+        assert fc.HoltWinters(seasonal=seasonal).min_months == 24
