@@ -140,6 +140,27 @@ def clean_sales(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     return dedupe_lines(typed) if dedupe else typed
 
 
+def with_faults(raw: DataFrame) -> DataFrame:
+    """Raw invoice lines with `reasons`: what cleaning could not read as meant (empty when nothing).
+
+    'code' (no product code), 'units', 'date', 'invoice' and 'total' (missing
+    or unreadable), and 'future date' (sold after it was loaded, as when day
+    and month are swapped).  Returns, fractions and unlisted codes are no faults.
+    """
+    raw = normalize_headers(raw)
+    require_columns(raw, (*SALES_REQUIRED, "total", "loaded_at"))
+    sold = parse_timestamp("sale_date")
+    faults = {
+        "code": F.coalesce(strip_text("product_code"), F.lit("")) == "",
+        "units": coerce_long("units_sold", default=None).isNull(),
+        "date": sold.isNull(),
+        "future date": sold > F.col("loaded_at").cast("timestamp_ntz"),
+        "invoice": coerce_long("invoice_id", default=None).isNull(),
+        "total": coerce_money("total", default=None).isNull(),
+    }
+    return raw.withColumn("reasons", F.array_compact(F.array(*[F.when(fault, name) for name, fault in faults.items()])))
+
+
 def dedupe_lines(sales: DataFrame) -> DataFrame:
     """One row per row_id.  Copies are exact, so any copy may stand for the line."""
     return sales.dropDuplicates(["row_id"])

@@ -4,12 +4,14 @@ A model is a frozen parameter object.  `fit` turns a series frame (one row per
 key with the month array `y`, see `series.demand_series`) into a state frame
 with one row per key:
 
-    keys, last_month, n, fitted, model, values
+    keys, last_month, n, fitted, model, values, level, slope, season
 
 `values` holds the forecast of each step (array<double>); rows that a model
 cannot fit carry the fallback mean instead, with `fitted` false and model
 'Average (fallback)'.  `predict` expands the state into one row per key and
-step.
+step.  `level`, `slope` and `season` are what the model ends with; they are
+enough to forecast again later without the series (`predict_stored`).  Models
+given as user code have no such parts.
 
 Smoothing weights are fixed, so every fit is a single left fold over the
 month array.  The folds are Spark higher-order functions (`aggregate`,
@@ -43,6 +45,13 @@ def _mean_units(y: Column, n: Column) -> Column:
     return F.aggregate(y, F.lit(0).cast("bigint"), lambda acc, x: acc + x).cast("double") / n
 
 
+def _parts(level: Column, slope: Column | None = None, season: Column | None = None) -> list[Column]:
+    """The closing state of a model; parts it does not have are NULL."""
+    none = F.lit(None)
+    return [level.cast("double").alias("level"), (none if slope is None else slope).cast("double").alias("slope"),
+            (none if season is None else season).cast("array<double>").alias("season")]
+
+
 def _finite(v: Column) -> Column:
     return v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(math.inf))
 
@@ -60,7 +69,7 @@ class MovingAverage:
         value = F.aggregate(last_k, F.lit(0).cast("bigint"), lambda a, x: a + x).cast("double") / k
         return series.select(*keys, "last_month", "n", F.lit(True).alias("fitted"),
                              F.lit(self.label).alias("model"),
-                             F.array_repeat(value, horizon).alias("values"))
+                             F.array_repeat(value, horizon).alias("values"), *_parts(value))
 
 
 @dataclass(frozen=True)
@@ -80,11 +89,12 @@ class ExponentialSmoothing:
         fitted = F.col("n") >= self.min_months
         staged = series.select(*keys, "last_month", "n", "y", fitted.alias("fitted"),
                                F.when(fitted, level).alias("level"))
-        value = F.when(F.col("fitted"), F.greatest(F.col("level"), F.lit(0.0))).otherwise(
-            _mean_units(F.col("y"), F.col("n")))
+        mean = _mean_units(F.col("y"), F.col("n"))
+        value = F.when(F.col("fitted"), F.greatest(F.col("level"), F.lit(0.0))).otherwise(mean)
         return staged.select(*keys, "last_month", "n", "fitted",
                              F.when(F.col("fitted"), F.lit(self.label)).otherwise(F.lit(FALLBACK_LABEL)).alias("model"),
-                             F.array_repeat(value, horizon).alias("values"))
+                             F.array_repeat(value, horizon).alias("values"),
+                             *_parts(F.when(F.col("fitted"), F.col("level")).otherwise(mean)))
 
 
 @dataclass(frozen=True)
@@ -238,15 +248,20 @@ class HoltWinters:
             return v
 
         raw = F.transform(F.sequence(F.lit(1), F.lit(horizon)), ahead)
-        staged = folded.select(*keys, "last_month", "n", "y", "eligible", F.when(F.col("eligible"), raw).alias("raw"))
+        staged = folded.select(*keys, "last_month", "n", "y", "eligible", "state",
+                               F.when(F.col("eligible"), raw).alias("raw"))
         fitted = F.col("eligible") & F.forall("raw", _finite)
         fitted = F.coalesce(fitted, F.lit(False))
-        staged = staged.select(*keys, "last_month", "n", "y", "raw", fitted.alias("fitted"))
+        staged = staged.select(*keys, "last_month", "n", "y", "raw", "state", fitted.alias("fitted"))
+        mean = _mean_units(F.col("y"), F.col("n"))
         values = F.when(F.col("fitted"), F.transform("raw", lambda v: F.greatest(v, F.lit(0.0)))).otherwise(
-            F.array_repeat(_mean_units(F.col("y"), F.col("n")), horizon))
+            F.array_repeat(mean, horizon))
+        closing = _parts(F.when(F.col("fitted"), F.col("state.l")).otherwise(mean),
+                         F.when(F.col("fitted"), F.col("state.b")) if trend else None,
+                         F.when(F.col("fitted"), F.col("state.s")) if seasonal else None)
         return staged.select(*keys, "last_month", "n", "fitted",
                              F.when(F.col("fitted"), F.lit(self.label)).otherwise(F.lit(FALLBACK_LABEL)).alias("model"),
-                             values.alias("values"))
+                             values.alias("values"), *closing)
 
 
 @dataclass(frozen=True)
@@ -256,8 +271,9 @@ class Fallback:
     label = FALLBACK_LABEL
 
     def fit(self, series: DataFrame, horizon: int = 3, keys: Sequence[str] = ("sku",)) -> DataFrame:
+        mean = _mean_units(F.col("y"), F.col("n"))
         return series.select(*keys, "last_month", "n", F.lit(False).alias("fitted"), F.lit(self.label).alias("model"),
-                             F.array_repeat(_mean_units(F.col("y"), F.col("n")), horizon).alias("values"))
+                             F.array_repeat(mean, horizon).alias("values"), *_parts(mean))
 
 
 @dataclass(frozen=True)
@@ -380,6 +396,38 @@ def forecast_grid(series: DataFrame, grid: list[dict], horizon: int = 3, keys: S
     return predict(fit_grid(series, grid, horizon, keys), keys, date_mode, extra=("model_id",))
 
 
+def stored_models(state: DataFrame, settings: DataFrame) -> DataFrame:
+    """The fitted models of a grid as a table: settings, closing state and span per model_id and SKU."""
+    names = ("model_type", "window_size", "smoothing_level", "smoothing_trend", "smoothing_seasonal",
+             "seasonal_periods", "trend", "seasonal")
+    return (state.join(F.broadcast(settings.select("model_id", *names)), "model_id")
+            .select("model_id", "sku", *names, "fitted", F.col("n").cast("bigint").alias("months"), "last_month",
+                    "level", "slope", "season"))
+
+
+def predict_stored(models: DataFrame, horizon: int = 3, date_mode: str = "month_end") -> DataFrame:
+    """Forecast rows of a table written from `stored_models`; no sales history is read.
+
+    Smoothed forecasts are floored at 0, means are not, as when the models
+    forecast right after fitting.
+    """
+    def ahead(step: Column) -> Column:
+        h = step.cast("double")
+        line = (F.when(F.col("slope").isNull(), F.col("level"))
+                .when(F.col("trend") == "mul", F.col("level") * F.pow(F.col("slope"), h))
+                .otherwise(F.col("level") + h * F.col("slope")))
+        part = F.element_at("season", (step - 1) % F.size("season") + 1)
+        value = (F.when(F.col("season").isNull(), line).when(F.col("seasonal") == "mul", line * part)
+                 .otherwise(line + part))
+        smoothed = F.col("fitted") & (F.col("model_type") != MovingAverage.label)
+        return F.when(smoothed, F.greatest(value, F.lit(0.0))).otherwise(value)
+
+    state = models.select("model_id", "sku", "last_month",
+                          F.when(F.col("fitted"), F.col("model_type")).otherwise(FALLBACK_LABEL).alias("model"),
+                          F.transform(F.sequence(F.lit(1), F.lit(horizon)), ahead).alias("values"))
+    return predict(state, date_mode=date_mode, extra=("model_id",))
+
+
 def model_info(state: DataFrame, grid: list[dict]) -> DataFrame:
     """Per setting: products with a series, products fitted by the model itself."""
     types = F.create_map(*[x for row in grid for x in (F.lit(int(row["model_id"])).cast("bigint"),

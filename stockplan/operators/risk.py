@@ -8,10 +8,13 @@ forced into a broadcast.
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import COVERAGE_ORDER, PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
+from stockplan.functions.parsing import coerce_long
 
 
 def demand_by_sku(forecast: DataFrame, name: str = "total_demand") -> DataFrame:
@@ -102,8 +105,9 @@ def low_rotation_share(sales: DataFrame, as_of: str, months: int = 3, threshold:
 REPLENISHMENT_COLUMNS = RISK_COLUMNS + ("low_rotation", "priority", "action", "order_quantity")
 
 
-def replenishment(risk: DataFrame, low_rotation_items: DataFrame, sort: bool = True) -> DataFrame:
-    """Priority, action and order quantity per risk row.
+def replenishment(risk: DataFrame, low_rotation_items: DataFrame, sort: bool = True,
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """Priority, action and order quantity per risk row; `extra` columns of `risk` are kept.
 
     Quantities are rounded half to even and floored at 0; a quantity below 3
     becomes 0, and every zero quantity gets 'No replenishment needed' while
@@ -131,12 +135,33 @@ def replenishment(risk: DataFrame, low_rotation_items: DataFrame, sort: bool = T
     df = df.withColumns({"priority": priority, "order_quantity": qty})
     df = df.withColumn("action", F.when(F.col("order_quantity") == 0, F.lit("No replenishment needed"))
                        .otherwise(action))
-    out = df.select(*REPLENISHMENT_COLUMNS)
+    out = df.select(*REPLENISHMENT_COLUMNS, *extra)
     if sort:
         out = out.orderBy(rank_of("priority", PRIORITY_ORDER), sku_order())
     return out
 
 
+def risk_outcomes(risk: DataFrame, edits: DataFrame, as_of: str, days: int = 90) -> DataFrame:
+    """Risk rows with the stock counts recorded in the `days` after `as_of`.
+
+    An edit counts when its stock cell holds a number; copies of an edit count
+    once.  Gives the number of counts, the lowest one and the days until the
+    first count of 0 or less; products never counted stay, with 0 counts.
+    """
+    start = F.lit(as_of).cast("timestamp_ntz")
+    recorded = (edits.where(F.col("sku").isNotNull() & (F.col("changed_at") >= start)
+                            & (F.col("changed_at") < start + F.make_interval(days=F.lit(days))))
+                .select("change_id", "sku", "changed_at", coerce_long("current_stock", default=None).alias("stock"))
+                .where("stock is not null").dropDuplicates(["change_id"]))
+    per_sku = recorded.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("counts"), F.min("stock").alias("lowest_stock"),
+        F.min(F.when(F.col("stock") <= 0, F.col("changed_at"))).alias("_empty_at"))
+    return (risk.select("sku", "risk", "days_until_stockout").join(per_sku, "sku", "left")
+            .select("sku", "risk", "days_until_stockout",
+                    F.coalesce("counts", F.lit(0).cast("bigint")).alias("counts"), "lowest_stock",
+                    (F.timestamp_diff("MICROSECOND", start, F.col("_empty_at")) / F.lit(86400e6)).alias("days_to_zero")))
+
+
 def forecast_coverage(inventory: DataFrame, forecast: DataFrame, sort: bool = True) -> DataFrame:
     """Stock over total forecast per inventory row, with a coverage status.
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.functions.labels import RISK_ORDER, rank_of, sku_order
+from stockplan.functions.labels import PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
 from stockplan.operators import evaluate as ev
 from stockplan.operators import risk
 from stockplan.operators.forecast import MovingAverage, forecast, forecast_grid
@@ -22,12 +22,13 @@ class HoldOut:
 
     def __init__(self, inp: Inputs, start: str = TEST_START, end: str = PLANNING_DATE):
         self.inp, self.start, self.end = inp, start, end
-        self.lines = inp.history(end)
-        units = sale_time_units(self.lines)
-        cut = F.lit(start).cast("timestamp_ntz")
-        self.train_series = materialize(demand_series(monthly_units(units.where(F.col("sale_ts") < cut))))
-        self.test_lines = self.lines.where(F.col("sale_ts") >= cut)
-        self.test_monthly = monthly_units(units.where(F.col("sale_ts") >= cut))
+        held_out = F.col("sale_ts") >= F.lit(start).cast("timestamp_ntz")
+        monthly = materialize(monthly_units(inp.history(end).withColumn("held_out", held_out), ("sku", "held_out")))
+        self.train_series = materialize(demand_series(monthly.where("not held_out")))
+        self.test_monthly = monthly.where("held_out")
+
+    def test_lines(self) -> DataFrame:
+        return self.inp.history(self.end, self.start)
 
     def in_window(self, fc: DataFrame) -> DataFrame:
         return ev.window_months(fc, F.lit(self.start).cast("timestamp_ntz"), F.lit(self.end).cast("timestamp_ntz"))
@@ -55,7 +56,7 @@ def match_actuals_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last three test lines paired with forecasts on identical timestamps."""
     h = HoldOut(Inputs(spark, data_dir))
     fc = forecast(h.train_series, MovingAverage(3), HORIZON)
-    return ev.match_rows(fc, h.test_lines).orderBy("row_id")
+    return ev.match_rows(fc, h.test_lines()).orderBy("row_id")
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +80,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product sold in the test window, its best grid model, else the overall best."""
     h = HoldOut(Inputs(spark, data_dir))
-    pairs = h.grid_pairs()
+    pairs = materialize(h.grid_pairs())
     overall = ev.compare_models(ev.forecast_accuracy(pairs, h.models())).first()
-    return (ev.best_model_per_sku(h.test_lines, ev.accuracy_by_sku(pairs), overall["best_model_id"])
+    return (ev.best_model_per_sku(h.test_monthly, ev.accuracy_by_sku(pairs), overall["best_model_id"])
             .orderBy(sku_order()))
 
 
@@ -90,20 +91,24 @@ def cv_folds(spark: SparkSession, data_dir: str, num_folds: int = 3, horizon: in
     return ev.cv_folds(Inputs(spark, data_dir).history(PLANNING_DATE), num_folds, horizon)
 
 
-def sale_time_units(lines: DataFrame) -> DataFrame:
-    """History reduced to units per SKU and exact sale time, checkpointed once.
+def months_and_times(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Monthly units per SKU, and the distinct sale times, from one pass over the lines.
 
-    It carries everything the backtests read from the lines (distinct sale
-    times for the fold cuts, monthly units for the series and the actuals),
-    so the raw lines are cleaned and de-duplicated only once per job.
+    Both are bounded by the calendar and the catalogue, not by the number of
+    lines, so they are stored once and everything else in a backtest reads them.
     """
-    return materialize(lines.groupBy("sku", "sale_ts").agg(F.sum("units_sold").alias("units_sold")))
+    rows = lines.select("sku", F.last_day("sale_ts").alias("month_end"), "sale_ts", "units_sold")
+    both = materialize(rows.groupingSets([["sku", "month_end"], ["sale_ts"]], "sku", "month_end", "sale_ts")
+                       .agg(F.sum("units_sold").cast("bigint").alias("units")))
+    return (both.where("sale_ts is null").select("sku", "month_end", "units"),
+            both.where("sale_ts is not null").select("sale_ts"))
 
 
-def _cv(inp: Inputs, num_folds: int = 3, horizon: int = HORIZON):
-    units = sale_time_units(inp.history(PLANNING_DATE))
-    folds = materialize(ev.cv_folds(units, num_folds, horizon))
-    return ev.cross_validate_pairs(monthly_units(units), folds, inp.grid, horizon)
+def _cv(inp: Inputs, num_folds: int = 3, horizon: int = HORIZON, as_of: str = PLANNING_DATE):
+    monthly, times = months_and_times(inp.history(as_of))
+    inp.keep_series(monthly, as_of)
+    folds = materialize(ev.cv_folds(times, num_folds, horizon))
+    return ev.cross_validate_pairs(monthly, folds, inp.grid, horizon)
 
 
 def cross_validate(spark: SparkSession, data_dir: str, num_folds: int = 3) -> DataFrame:
@@ -150,21 +155,59 @@ def _best_pooled(pairs: DataFrame, inp: Inputs) -> DataFrame:
             .select("sku", "best_model_id", "best_model_type", "mae", "pairs"))
 
 
-def stockout_risk_best_model(spark: SparkSession, data_dir: str, num_folds: int = 3,
-                             as_of: str = PLANNING_DATE, default_model_id: int = 1) -> DataFrame:
-    """Stockout risk where each product's demand comes from its best backtested model
-    (model 1 when it has none)."""
-    inp = Inputs(spark, data_dir)
-    pairs, _ = _cv(inp, num_folds)
+def _best_model_risk(inp: Inputs, num_folds: int, as_of: str, default_model_id: int) -> DataFrame:
+    """Risk rows whose demand comes from each product's best backtested model."""
+    pairs, _ = _cv(inp, num_folds, as_of=as_of)
     best = ev.best_per_key(ev.accuracy_by_sku(pairs)).select("sku", "best_model_id")
     chosen = (inp.inventory.select("sku", "row_id", "product", "current_stock", "minimum_stock")
               .join(best, "sku", "left")
               .withColumn("model_id", F.coalesce("best_model_id", F.lit(default_model_id).cast("bigint"))))
     fc = forecast_grid(inp.series(as_of), inp.grid, HORIZON)
     demand = fc.groupBy("sku", "model_id").agg(F.sum("forecast_units").cast("bigint").alias("total_demand"))
-    joined = (chosen.join(demand, ["sku", "model_id"], "left")
-              .withColumn("total_demand", F.coalesce("total_demand", F.lit(0).cast("bigint"))))
-    scored = risk.classify_risk(joined)
-    return (scored.select("sku", "model_id", "current_stock", "minimum_stock", "total_demand", "projected_stock",
-                          "risk", "days_until_stockout")
+    return risk.classify_risk(chosen.join(demand, ["sku", "model_id"], "left")
+                              .withColumn("total_demand", F.coalesce("total_demand", F.lit(0).cast("bigint"))))
+
+
+def stockout_risk_best_model(spark: SparkSession, data_dir: str, num_folds: int = 3,
+                             as_of: str = PLANNING_DATE, default_model_id: int = 1) -> DataFrame:
+    """Stockout risk where each product's demand comes from its best backtested model
+    (`default_model_id` when it has none)."""
+    return (_best_model_risk(Inputs(spark, data_dir), num_folds, as_of, default_model_id)
+            .select("sku", "model_id", "current_stock", "minimum_stock", "total_demand", "projected_stock",
+                    "risk", "days_until_stockout")
             .orderBy(rank_of("risk", RISK_ORDER), sku_order()))
+
+
+def replenishment_best_model(spark: SparkSession, data_dir: str, num_folds: int = 3,
+                             as_of: str = PLANNING_DATE, default_model_id: int = 1) -> DataFrame:
+    """Order recommendations on the demand of each product's best backtested model."""
+    inp = Inputs(spark, data_dir)
+    scored = _best_model_risk(inp, num_folds, as_of, default_model_id)
+    plan = risk.replenishment(scored, risk.low_rotation(inp.recent(as_of), as_of), sort=False, extra=("model_id",))
+    return (plan.select("sku", "model_id", *[c for c in risk.REPLENISHMENT_COLUMNS if c != "sku"])
+            .orderBy(rank_of("priority", PRIORITY_ORDER), sku_order()))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, num_folds: int = 3, as_of: str = PLANNING_DATE,
+                       z: float = 1.645, default_model_id: int = 1) -> DataFrame:
+    """Every grid forecast with a band from the product's own backtest errors.
+
+    `z` is the normal quantile of the band (1.645: 90 %).  The safety stock
+    covers the summed error of the whole horizon.  A product and model without
+    scored months has no band; errors of others never stand in.  `best` marks
+    the product's best backtested model.
+    """
+    inp = Inputs(spark, data_dir)
+    pairs, _ = _cv(inp, num_folds, as_of=as_of)
+    errors = materialize(ev.error_metrics(pairs, ["model_id", "sku"]))
+    best = ev.best_per_key(errors).select("sku", "best_model_id")
+    fc = forecast_grid(inp.series(as_of), inp.grid, HORIZON)
+    spread = F.lit(z) * F.col("rmse")
+    return (fc.join(errors.select("model_id", "sku", "rmse", "data_points"), ["model_id", "sku"], "left")
+            .join(best, "sku", "left")
+            .select("model_id", "sku", "step", "forecast_date", "forecast_units",
+                    F.coalesce("data_points", F.lit(0).cast("bigint")).alias("pairs"), "rmse",
+                    (F.col("forecast_units") - spread).alias("lower"), (F.col("forecast_units") + spread).alias("upper"),
+                    (spread * F.sqrt(F.lit(float(HORIZON)))).alias("safety_stock"),
+                    (F.col("model_id") == F.coalesce("best_model_id", F.lit(default_model_id))).alias("best"))
+            .orderBy("model_id", sku_order(), "step"))

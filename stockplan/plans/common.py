@@ -77,6 +77,10 @@ class Inputs:
             self._series[as_of] = materialize(demand_series(monthly_units(self.history(as_of))))
         return self._series[as_of]
 
+    def keep_series(self, monthly: DataFrame, as_of: str = PLANNING_DATE) -> None:
+        """Take the demand series from monthly units that the job has already computed."""
+        self._series[as_of] = materialize(demand_series(monthly))
+
     def moving_average(self, as_of: str = PLANNING_DATE, window: int = 3, horizon: int = HORIZON,
                        date_mode: str = "month_end") -> DataFrame:
         return forecast(self.series(as_of), MovingAverage(window), horizon, date_mode=date_mode)

@@ -12,9 +12,11 @@ from stockplan.functions.parsing import strip_text
 from stockplan.operators import alerts, clean, ranking, risk
 from stockplan.operators.aggregates import inventory_kpis as _inventory_kpis
 from stockplan.operators.aggregates import risk_distribution as _risk_distribution
+from stockplan.operators.series import monthly_demand
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.session import new_run_dir
 from stockplan.sources.sinks import write_table
+from stockplan.sources.tables import read_csv_exports
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
@@ -65,6 +67,38 @@ def load_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return stored.select(*sales.columns)
 
 
+def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = None,
+                     as_of: str = PLANNING_DATE) -> DataFrame:
+    """Load sales sheets exported file by file as CSV into one cleaned sales table.
+
+    Headers may differ between the files (see `read_csv_exports`); a missing
+    required one fails the job before it writes.  Monthly demand, computed from
+    the written sales, lies beside them.
+    """
+    sales = clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED))
+    out_dir = out_dir or new_run_dir(spark, "load_csv_exports")
+    stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
+    write_table(monthly_demand(clean.history(stored, as_of)), os.path.join(out_dir, "monthly_demand"))
+    return stored.select(*sales.columns)
+
+
+def quarantine_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Set aside the invoice lines that cleaning would silently misread.
+
+    Writes `quarantine` (the cells as given, with the reasons) and `sales` (all
+    other lines, cleaned); every line is in exactly one of them.  Returns the
+    quarantined lines.
+    """
+    out_dir = out_dir or new_run_dir(spark, "quarantine_invoice_lines")
+    checked = clean.with_faults(Inputs(spark, data_dir).raw("invoice_lines"))
+    good = clean.clean_sales(checked.where(F.size("reasons") == 0))
+    write_table(good.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
+    bad = clean.dedupe_lines(checked.where(F.size("reasons") > 0).select(
+        F.col("row_no").alias("row_id"), "reasons", "product_code", "units_sold", "sale_date", "invoice_id", "total",
+        "loaded_at"))
+    return _written(spark, bad, os.path.join(out_dir, "quarantine")).orderBy("row_id")
+
+
 def _counts_of(stored: DataFrame, raw_rows: int, date_col: str, source: str) -> DataFrame:
     """Data-quality counts from a written table and the raw row count (no second cleaning pass)."""
     return stored.agg(F.count(F.lit(1)).alias("rows_kept"),
@@ -136,6 +170,24 @@ def stockout_risk_run(spark: SparkSession, data_dir: str, as_of: str = PLANNING_
     return _risk_sorted(_written(spark, risk_table(inp, as_of), os.path.join(out_dir, "risk")))
 
 
+def risk_outcomes(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE, days: int = 90,
+                  out_dir: str | None = None) -> DataFrame:
+    """How the stockout risk classes held up against the stock counted afterwards.
+
+    Also writes, per risk class, how many products were counted and how many
+    of them ran out.
+    """
+    inp = Inputs(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "risk_outcomes")
+    rows = _written(spark, risk.risk_outcomes(risk_table(inp, as_of), inp.raw("stock_updates"), as_of, days),
+                    os.path.join(out_dir, "outcomes"))
+    write_table(rows.groupBy("risk").agg(F.count(F.lit(1)).alias("products"),
+                                         F.count_if(F.col("counts") > 0).alias("counted"),
+                                         F.count_if(F.col("days_to_zero").isNotNull()).alias("ran_out")),
+                os.path.join(out_dir, "by_risk"))
+    return _risk_sorted(rows)
+
+
 def inventory_with_demand(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE) -> DataFrame:
     """Cleaned inventory with each SKU's total forecast demand over the horizon."""
     inp = Inputs(spark, data_dir)

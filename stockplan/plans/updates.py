@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from stockplan.functions.labels import sku_order
-from stockplan.operators import clean, upsert
+from stockplan.operators import clean, product_changes, upsert
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.session import new_run_dir
 from stockplan.sources.versioned import VersionedTable
@@ -33,6 +33,19 @@ def upsert_stock_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     return upsert.public(merged).orderBy(sku_order())
 
 
+def merge_product_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge sheet edits, removals and code changes into the cleaned inventory table.
+
+    The cleaned sheet stays as version 0 and every run merges both whole feeds
+    into it as version 1, so running again changes nothing.
+    """
+    inp = Inputs(spark, data_dir)
+    table = VersionedTable(spark, os.path.join(out_dir or new_run_dir(spark, "merge_product_changes"), "inventory"))
+    base = table.write(inp.inventory, 0)
+    merged = product_changes.merge_product_changes(base, inp.raw("stock_updates"), inp.raw("product_changes"))
+    return table.write(merged, 1).orderBy(sku_order())
+
+
 def _landing(data_dir: str, name: str) -> str:
     """Landing files of a raw table: `<name>*.parquet` in the data folder."""
     return os.path.join(data_dir, f"{name}*.parquet")

@@ -9,14 +9,18 @@ exported sheet, a landing folder or a managed table.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stockplan.operators.clean import normalize_headers, require_columns
 
 MAX_GRID_ROWS = 1000
 
 
-def read_table(spark: SparkSession, source: str, format: str | None = None, **options: str) -> DataFrame:
-    """Read a table from a path or a catalog name.
+def read_table(spark: SparkSession, source: str | list[str], format: str | None = None, **options: str) -> DataFrame:
+    """Read a table from a path (or, with a `format`, several) or a catalog name.
 
     `format` defaults to the file extension (parquet when there is none).  CSV
     is read with a header and every column as text, so no value is guessed or
@@ -37,6 +41,31 @@ def read_table(spark: SparkSession, source: str, format: str | None = None, **op
     return reader.format(format).load(source)
 
 
+def read_csv_exports(spark: SparkSession, folder: str, required: tuple[str, ...] = ()) -> DataFrame:
+    """All CSV files under `folder`, exported over time with differing headers, as one table.
+
+    Columns are matched by trimmed header, never by position; a column that a
+    file lacks is NULL there, and so is empty text.  Other text is kept as it
+    is, line breaks included.  A file without a `required` header fails the
+    read before any row is loaded.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").text(folder)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("at"))
+             .where("at = 0").withColumn("line", F.monotonically_increasing_id()))
+    headers = lines.groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    tables = []
+    for group in headers.groupBy("header").agg(F.collect_list("file").alias("files")).orderBy("header").collect():
+        part = normalize_headers(read_table(spark, group["files"], "csv", multiLine="true", escape='"'))
+        try:
+            require_columns(part, required)
+        except ValueError as error:
+            raise ValueError(f"{min(group['files'])}: {error}") from error
+        tables.append(part.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in part.columns]))
+    if not tables:
+        raise ValueError(f"no CSV files under {folder}")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def raw_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The raw table `name` stored as `<data_dir>/<name>.parquet`."""
     return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
