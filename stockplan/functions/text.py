@@ -180,29 +180,27 @@ def extract_date_range(norm: Column | str, asked_at: Column | str) -> Column:
     mentioned = F.struct(F.array_min(firsts).cast("timestamp_ntz").alias("start"),
                          _last_moment(F.array_max(lasts)).alias("end"))
 
-    between = r"between\s+(.*?)\s+and\s+(.*?)(\s|$)"
-    a, b = F.regexp_extract(n, between, 1), F.regexp_extract(n, between, 2)
-    has_between = n.rlike(between)
-
-    def month_in(part: Column) -> Column:
-        found = F.lit(None).cast("int")
-        for name, num in MONTHS:
-            found = F.when(part.contains(name), F.lit(num)).otherwise(found)
-        return found
-
-    def year_in(part: Column) -> Column:
-        return F.coalesce(_nonempty(F.regexp_extract(part, r"(20\d{2})", 1)).cast("int"), F.year(at))
-
-    ma, mb = month_in(a), month_in(b)
-    span = F.struct(F.make_date(year_in(a), ma, F.lit(1)).cast("timestamp_ntz").alias("start"),
-                    _last_moment(F.last_day(F.make_date(year_in(b), mb, F.lit(1)))).alias("end"))
+    # 'between A and B': A runs to the next ' and ', B is the word after it.
+    rest = F.when(F.locate("between ", n) > 0, F.substring(n, F.locate("between ", n) + 8, F.length(n)))
+    cut = F.locate(" and ", rest)
+    first_part = F.when(cut > 0, F.substring(rest, F.lit(1), cut))
+    second_part = F.element_at(F.split(F.ltrim(F.substring(rest, cut + 5, F.length(n))), r"\s"), 1)
+
+    def month_of(part: Column) -> Column:
+        """First of the month that `part` names, in its own year or else the year of asking."""
+        named = F.filter(F.split(part, r"\s+"), lambda word: word.isin([name for name, _ in MONTHS]))
+        year = F.coalesce(_nonempty(F.regexp_extract(part, r"20\d{2}", 0)).cast("int"), F.year(at))
+        return F.make_date(year, _month_number(F.get(named, 0)), F.lit(1))
+
+    from_month, to_month = month_of(first_part), month_of(second_part)
+    span = F.struct(from_month.cast("timestamp_ntz").alias("start"), _last_moment(F.last_day(to_month)).alias("end"))
     year = _nonempty(F.regexp_extract(n, r"(?U:\b)(20\d{2})(?U:\b)", 1)).cast("int")
     whole_year = F.struct(F.make_date(year, F.lit(1), F.lit(1)).cast("timestamp_ntz").alias("start"),
                           F.make_timestamp_ntz(year, F.lit(12), F.lit(31), F.lit(23), F.lit(59), F.lit(59))
                           .alias("end"))
     kind = "struct<start:timestamp_ntz,end:timestamp_ntz>"
     return (F.when(F.size(firsts) > 0, mentioned.cast(kind))
-            .when(has_between & ma.isNotNull() & mb.isNotNull(), span.cast(kind))
+            .when(from_month.isNotNull() & to_month.isNotNull(), span.cast(kind))
             .when(year.isNotNull(), whole_year.cast(kind)))
 
 

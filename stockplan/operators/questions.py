@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions import text as T
+from stockplan.session import materialize
 
 
 def annotate_questions(questions: DataFrame) -> DataFrame:
@@ -44,41 +45,44 @@ def annotate_questions(questions: DataFrame) -> DataFrame:
     )
 
 
-def _grams(col: Column, k: int) -> Column:
+def _grams(col: Column, k: int | Column) -> Column:
     """Distinct character k-grams of a lower-cased text."""
     return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(col) - k + 1, F.lit(1))),
                                         lambda i: F.substring(col, i, k)))
 
 
 def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str,
-                  key: str | None = None) -> DataFrame:
+                  key: str | None = None, slices: int = 16) -> DataFrame:
     """(question_id, item id) of the first item whose name contains the asked name.
 
-    `names` has question_id and needle (lower-cased, non-empty).  A needle of
-    length L uses k-grams with k = min(L, 3); items are exploded into their
-    distinct 1-, 2- and 3-grams, each needle picks its rarest k-gram, and the
-    two meet in one equi-join on (k, gram); candidates are then checked with
-    `contains`.
+    `names` has question_id and needle (lower-cased, non-empty).  Each distinct
+    needle is looked up once among the distinct item names.  A needle of length
+    L uses k-grams with k = min(L, 3): names are exploded into their distinct
+    1-, 2- and 3-grams, each needle picks its rarest k-gram, and the two meet
+    in one equi-join on (k, gram); candidates are then checked with `contains`.
+    The names that share a common gram are spread over `slices` tasks.
     """
     keys = [key] if key else []
-    items_lc = items.select(*keys, F.col(id_col).alias("_id"), F.lower(F.col(name_col)).alias("hay")) \
-        .where(F.col("hay").isNotNull())
+    hays = (items.where(F.col(name_col).isNotNull()).groupBy(*keys, F.lower(F.col(name_col)).alias("hay"))
+            .agg(F.min(id_col).alias("_id")))
     by_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("hay"), k).alias("grams"))
                                for k in (1, 2, 3)])).alias("kg")
-    item_grams = (items_lc.select(*keys, "_id", "hay", by_k)
+    item_grams = (hays.select(*keys, "_id", "hay", by_k)
                   .where(F.length("hay") >= F.col("kg.k"))
                   .select(*keys, "_id", "hay", F.col("kg.k").alias("k"), F.explode("kg.grams").alias("gram")))
     freq = item_grams.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
     k = F.least(F.length("needle"), F.lit(3))
-    need_grams = names.select("question_id", *keys, "needle", k.alias("k"),
-                              F.explode(F.transform(F.sequence(F.lit(1), F.length("needle") - k + 1),
-                                                    lambda i: F.substring("needle", i, k))).alias("gram"))
+    need_grams = names.select(*keys, "needle").distinct().select(
+        *keys, "needle", k.alias("k"), F.explode(_grams(F.col("needle"), k)).alias("gram"))
     rarest = (need_grams.join(freq, ["k", "gram"], "left")
-              .groupBy("question_id", *keys, "needle", "k")
-              .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram")))
-    return (rarest.join(item_grams, ["k", "gram", *keys])
-            .where(F.col("hay").contains(F.col("needle")))
-            .groupBy("question_id").agg(F.min("_id").alias("_id")))
+              .groupBy(*keys, "needle", "k")
+              .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram"))
+              .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
+    found = (rarest.join(item_grams.withColumn("_slice", F.pmod(F.xxhash64("_id"), F.lit(slices)).cast("int")),
+                         ["k", "gram", "_slice", *keys])
+             .where(F.col("hay").contains(F.col("needle")))
+             .groupBy(*keys, "needle").agg(F.min("_id").alias("_id")))
+    return names.join(found, [*keys, "needle"]).select("question_id", "_id")
 
 
 def lookup_items(asked: DataFrame, items: DataFrame, id_col: str = "row_id", sku_col: str = "sku",
@@ -111,7 +115,8 @@ def lookup_items(asked: DataFrame, items: DataFrame, id_col: str = "row_id", sku
 def lookup_product(questions: DataFrame, inventory: DataFrame) -> DataFrame:
     """The inventory item each question names: question_id, match, row_id,
     item_sku and product."""
-    parsed = annotate_questions(questions)
+    # Parsed once: the lookup reads the log several times.
+    parsed = materialize(annotate_questions(questions).select("question_id", "sku", "product_name"))
     hits = lookup_items(parsed, inventory)
     items = inventory.select("row_id", F.col("sku").alias("item_sku"), "product")
     return hits.join(items, "row_id", "left").select("question_id", "match", "row_id", "item_sku", "product")

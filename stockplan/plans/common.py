@@ -67,6 +67,13 @@ class Inputs:
         typed = clean.clean_sales(self.raw("invoice_lines"), dedupe=False)
         return clean.dedupe_lines(clean.history(typed, as_of, start))
 
+    def lines_between(self, start: str | None, end: str | None) -> DataFrame:
+        """Lines with start <= sale_ts <= end, copies included where the table is not cleaned yet."""
+        lines = self._kept_sales
+        if lines is None:
+            lines = clean.clean_sales(self.raw("invoice_lines"), dedupe=False)
+        return clean.filter_sales(lines, start, end)
+
     def recent(self, as_of: str = PLANNING_DATE, months: int = 3) -> DataFrame:
         """Lines sold since `months` before `as_of`; older ones are dropped before copies are looked for."""
         return self.history(None, months_before(as_of, months))

@@ -116,8 +116,8 @@ def cleaning_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_sales(spark: SparkSession, data_dir: str, start: str | None = "2023-11-01 00:00:00",
                  end: str | None = "2024-02-29 23:59:59") -> DataFrame:
     """Cleaned sales lines with start <= sale_ts <= end."""
-    typed = clean.clean_sales(Inputs(spark, data_dir).raw("invoice_lines"), dedupe=False)
-    return clean.dedupe_lines(clean.filter_sales(typed, start, end)).select("row_id", "sku", "units_sold", "sale_ts", "invoice_id", "total")
+    return (clean.dedupe_lines(Inputs(spark, data_dir).lines_between(start, end))
+            .select("row_id", "sku", "units_sold", "sale_ts", "invoice_id", "total"))
 
 
 def unmatched_sales_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,15 +113,10 @@ def sales_report(spark: SparkSession, data_dir: str, start: str | None = REPORT_
     no line falls in the range.
     """
     base = out_dir or new_run_dir(spark, "sales_report")
-    return write_sales_report(spark, Inputs(spark, data_dir).sales, base, start, end)
-
-
-def write_sales_report(spark: SparkSession, sales: DataFrame, base: str, start: str | None,
-                       end: str | None) -> DataFrame:
-    """Sales report datasets of cleaned `sales` between `start` and `end` under `base`."""
-    detail = clean.filter_sales(sales.where(F.col("sale_ts").isNotNull()), start, end)
-    if detail.isEmpty():
+    lines = Inputs(spark, data_dir).lines_between(start, end).where(F.col("sale_ts").isNotNull())
+    if lines.isEmpty():
         raise ValueError("no sales in the requested range; no report written")
+    detail = clean.dedupe_lines(lines)
     path = os.path.join(base, "detail")
     write_table(detail, path, ["year", "month"])
     stored = spark.read.parquet(path).select(*detail.columns)

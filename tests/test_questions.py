@@ -71,6 +71,8 @@ def test_time_frames(spark, phrase, start):
     ("sales on 2/30/2024 and 3/1/2024", dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 1, 23, 59, 59)),
     ("sales jan 2023 to sept 2023", dt.datetime(2023, 1, 1), dt.datetime(2023, 9, 30, 23, 59, 59)),
     ("sales between march and may", dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 31, 23, 59, 59)),
+    ("sales between november and february", dt.datetime(2024, 11, 1), dt.datetime(2024, 2, 29, 23, 59, 59)),
+    ("sales between early may of 2022 and june", dt.datetime(2022, 5, 1), dt.datetime(2024, 6, 30, 23, 59, 59)),
     ("sales in 2022", dt.datetime(2022, 1, 1), dt.datetime(2022, 12, 31, 23, 59, 59)),
 ])
 def test_date_ranges(spark, text, start, end):
@@ -107,3 +109,13 @@ def test_lookup_by_code_then_name_matches_brute_force(spark):
         named = sorted(i[0] for i in items if name and i[2] and name.lower() in i[2].lower())
         want = ("sku", exact[0][0]) if exact else (("name", named[0]) if named else (None, None))
         assert got[qid] == want, qid
+
+
+def test_lookup_with_many_questions_for_one_common_name(spark):
+    """Items share their names and most names share the asked word."""
+    items = [(i, f"S{i}", f"Anvil {i % 40}" if i % 3 else f"steel anvil {i % 7}") for i in range(400, 0, -1)]
+    names = ["anvil"] * 200 + ["ANVIL 1", "steel", "l 3", "il 39", "anvils"]
+    got = {r["question_id"]: r["row_id"] for r in Q.lookup_items(
+        spark.createDataFrame([(q, None, n) for q, n in enumerate(names)], "question_id bigint, sku string, product_name string"),
+        spark.createDataFrame(items, "row_id bigint, sku string, product string")).collect()}
+    assert got == {q: min((i for i, _, p in items if n.lower() in p.lower()), default=None) for q, n in enumerate(names)}
