@@ -12,7 +12,7 @@ from stockplan.functions.parsing import strip_text
 from stockplan.operators import alerts, clean, ranking, risk
 from stockplan.operators.aggregates import inventory_kpis as _inventory_kpis
 from stockplan.operators.aggregates import risk_distribution as _risk_distribution
-from stockplan.operators.series import monthly_demand
+from stockplan.operators.series import monthly_demand as _monthly_demand
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.session import new_run_dir
 from stockplan.sources.sinks import write_table
@@ -78,7 +78,7 @@ def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = No
     sales = clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED))
     out_dir = out_dir or new_run_dir(spark, "load_csv_exports")
     stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
-    write_table(monthly_demand(clean.history(stored, as_of)), os.path.join(out_dir, "monthly_demand"))
+    write_table(_monthly_demand(clean.history(stored, as_of)), os.path.join(out_dir, "monthly_demand"))
     return stored.select(*sales.columns)
 
 
