@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import corpus_table, scratch_path, stored
+from stockplan.llm.tables import corpus_table, kept_once, scratch_path, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 STATE_STORE = {
@@ -113,6 +113,16 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                        F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of `docs` without exact duplicates: one of each group, with its columns as they are.
+
+    Repeated rows stay once, and different texts under one id are judged each by itself.
+    """
+    rows = exact_duplicates(docs, id_col, text_col).select(
+        F.col("doc_id").alias("id"), F.col("text_sha256").alias("tag"), "kept")
+    return kept_once(docs, rows, id_col, text_col, sha256(normalized(text_col)))
+
+
 def _repeated_texts(docs: DataFrame, id_col: str, text_col: str, groups: DataFrame,
                     digest: Callable[[Column], Column]) -> DataFrame:
     """Whole texts of the documents that share a digest."""

@@ -50,8 +50,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         range_rows: int = RANGE_ROWS) -> DataFrame:
     """Decide how many words the mix takes of every document.
 
-    Returns `doc_id`, `size`, `source_size`, `target` and `taken`, one row per
-    document.  Every document has a hash-random key.  A source is taken whole as
+    Returns `doc_id`, `size`, `source_size`, `target`, `taken` and `source`, one row
+    per document.  Every document has a hash-random key.  A source is taken whole as
     often as its target allows; the rest is taken in the order of the keys up to
     the exact word at which the target is met, so the last document may be taken
     in part.  The keys are sorted range by range, and sums of whole ranges carry
@@ -83,7 +83,8 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     epochs = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     rest = budget - epochs * F.col("source_size") - F.col("ahead") - F.col("before")
     taken = epochs * F.col("size") + F.greatest(F.lit(0), F.least("size", rest))
-    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return placed.select("doc_id", "size", "source_size", "target", taken.cast("long").alias("taken"),
+                         F.col("s").alias("source"))
 
 
 def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
@@ -91,16 +92,23 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mix itself: the columns of `docs` and `epoch`, one row for each time a document is taken.
 
     A document that is taken in part keeps its first words, white space included.
+    Of repeated rows at the end of a budget, each is taken as far as the first.
+    A column `epoch` in `docs` is replaced.
     """
-    plan = mix(docs, id_col, text_col, source_col, **settings).where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken")).distinct()
-    taken = docs.join(plan, F.col(id_col).eqNullSafe(F.col("_id")))
-    times = F.ceil(F.col("_taken") / F.col("_size")).cast("int")
+    docs = docs.drop("epoch")
+    plan = (mix(docs, id_col, text_col, source_col, **settings).where("taken > 0")
+            .groupBy("doc_id", "source", "size").agg(F.max("taken").alias("taken")))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("from"),
+                       word_count(F.col(text_col)).alias("words"))
+    taken = rows.join(plan, F.col("id").eqNullSafe(F.col("doc_id")) & F.col("from").eqNullSafe(F.col("source"))
+                      & (F.col("words") == F.col("size")))
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
     repeated = taken.withColumn("epoch", F.explode(F.sequence(F.lit(1), times)))
-    words = F.least("_size", F.col("_taken") - (F.col("epoch") - 1) * F.col("_size")).cast("int")
-    start = F.array_join(F.slice(F.split(F.col(text_col), WORD_END, words + 1), F.lit(1), words), "")
-    return (repeated.withColumn(text_col, F.when(words < F.col("_size"), start).otherwise(F.col(text_col)))
-            .select(*docs.columns, "epoch"))
+    words = F.least("size", F.col("taken") - (F.col("epoch") - 1) * F.col("size")).cast("int")
+    text = F.col("row")[text_col]
+    start = F.array_join(F.slice(F.split(text, WORD_END, words + 1), F.lit(1), words), "")
+    text = F.when(words < F.col("size"), start).otherwise(text)
+    return repeated.select(*((text if c == text_col else F.col("row")[c]).alias(c) for c in docs.columns), "epoch")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stockplan.llm.graph import connected_components
-from stockplan.llm.tables import corpus_table, stored
+from stockplan.llm.tables import corpus_table, kept_once, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -54,13 +54,14 @@ def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """(`id`, `print`): one row per document, the fingerprint as a signed long."""
+    """(`id`, `text_hash`, `print`): one row per document, the fingerprint as a signed long."""
     @F.pandas_udf("long")
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(np.array([fingerprint(t, shingle_words) for t in texts], np.uint64).view(np.int64))
 
-    return docs.select(F.col(id_col).alias("id"), of(F.col(text_col).cast("binary")).alias("print"))
+    return docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                       of(F.col(text_col).cast("binary")).alias("print"))
 
 
 def close_groups(prints: np.ndarray, radius: int) -> np.ndarray:
@@ -132,7 +133,7 @@ def _with_buckets(nodes: DataFrame, pieces: int, radius: int) -> DataFrame:
         mask = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in range(pieces) if i not in left_out)
         signed = mask - (1 << BITS) if mask >> (BITS - 1) else mask
         keys.append(F.struct(F.lit(number).alias("part"), F.col("print").bitwiseAND(F.lit(signed)).alias("bits")))
-    return nodes.select("node", "print", F.explode(F.array(*keys)).alias("bucket"))
+    return nodes.select("print", F.explode(F.array(*keys)).alias("bucket"))
 
 
 def _links(keyed: DataFrame, radius: int) -> DataFrame:
@@ -140,12 +141,12 @@ def _links(keyed: DataFrame, radius: int) -> DataFrame:
     blocks = max(1, keyed.count() * 4 // BLOCK)
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.drop_duplicates("node")
-        node, groups = rows["node"].to_numpy(), close_groups(rows["print"].to_numpy(), radius)
+        prints = rows["print"].unique()
+        groups = close_groups(prints, radius)
         moved = groups != np.arange(len(groups))
-        return pd.DataFrame({"a": node[moved], "b": node[groups[moved]]})
+        return pd.DataFrame({"a": prints[moved], "b": prints[groups[moved]]})
 
-    return (keyed.select("node", "print", F.pmod(F.xxhash64("bucket"), F.lit(blocks)).alias("block"))
+    return (keyed.select("print", F.pmod(F.xxhash64("bucket"), F.lit(blocks)).alias("block"))
             .groupBy("block").applyInPandas(compare, "a long, b long"))
 
 
@@ -154,9 +155,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Group documents whose fingerprints are linked by steps of up to `max_bits` differing bits.
 
     Returns `doc_id`, `fingerprint` (16 hex digits) and `component_id`, the
-    smallest id of the group, for every row, repeated rows included.  Empty and
-    null texts have fingerprint zero and are linked like others.  A null id never
-    names a group unless the group has no other id.
+    smallest id of the group, for every row, repeated rows included; `kept` marks
+    the document that stands for its group, and `text_hash` tells apart texts
+    that share an id.  Empty and null texts have fingerprint zero and are linked
+    like others.  A null id never names a group unless the group has no other id.
+    Texts that share an id are separate documents; repeated rows share `kept`.
 
     Equal fingerprints are one node from the start, so copies cost nothing more.
     A bucket with over `block` nodes is split by further bits into buckets that
@@ -166,19 +169,31 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     if not 1 <= max_bits <= 3:
         raise ValueError("max_bits must be 1, 2 or 3")
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    nodes = stored(prints.groupBy("print").agg(F.min("id").alias("node")), "nodes")
-    keyed = _with_buckets(nodes.where("node is not null"), max_bits + 2, max_bits)
+    first = F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_hash")
+    nodes = stored(prints.groupBy("print").agg(F.min(first).alias("first")), "nodes")
+    keyed = _with_buckets(nodes, max_bits + 2, max_bits)
     sizes = keyed.groupBy("bucket").count().where("count > 1")
     shared = stored(keyed.join(sizes, "bucket"), "buckets")
-    crowded = shared.where(F.col("count") > block).select("node", "print").distinct()
+    crowded = shared.where(F.col("count") > block).select("print").distinct()
     fine = _with_buckets(crowded, FINE_PIECES, max_bits)
     links = (_links(shared.where(F.col("count") <= block), max_bits)
              .union(_links(fine.join(fine.groupBy("bucket").count().where("count > 1"), "bucket"), max_bits)))
     reached = connected_components(links)
-    named = (nodes.join(reached, "node", "left")
-             .select("print", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "print", "left").select(
-        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    grouped = (nodes.join(reached.withColumnRenamed("node", "print"), "print", "left")
+               .withColumn("component", F.coalesce("component", "print")))
+    lowest = grouped.groupBy("component").agg(F.min("first").alias("first"))
+    named = grouped.drop("first").join(lowest, "component")
+    stands = F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    return prints.join(named, "print").select(
+        F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+        F.col("first.id").alias("component_id"), stands.alias("kept"), "text_hash")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
+    """One document of each near-duplicate group, with its columns as they are; repeated rows stay once."""
+    rows = near_duplicates(docs, id_col, text_col, **settings).select(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("tag"), "kept")
+    return kept_once(docs, rows, id_col, text_col, F.xxhash64(text_col))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

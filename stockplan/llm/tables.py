@@ -31,6 +31,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def kept_once(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str, tag: Column) -> DataFrame:
+    """The rows of `docs` that `decisions` keep, with their columns as they are.
+
+    `decisions` has `id`, `tag` and `kept` for each document; `tag`, computed from
+    the text, tells apart documents that share an id.  Rows alike in both stay
+    once, with their longest text.  Texts are only compared with the decisions
+    that remove something.
+    """
+    named = decisions.groupBy("id", "tag").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    removed = stored(named.where("n > 1 or not kept"), "removed").alias("removed")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), tag.alias("tag")).alias("rows")
+    same = F.col("rows.id").eqNullSafe(F.col("removed.id")) & (F.col("rows.tag") == F.col("removed.tag"))
+    kept = rows.join(removed, same, "left_anti").select("row")
+    repeated = removed.where("kept")
+    if not repeated.isEmpty():
+        length = F.coalesce(F.length(F.col("row")[text_col]), F.lit(0))
+        kept = kept.union(rows.join(repeated, same, "left_semi").groupBy("id", "tag")
+                          .agg(F.max_by("row", length).alias("row")).select("row"))
+    return kept.select("row.*")
+
+
 def remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id's decimal text modulo `divisor`: a split of the rows that never changes.
 
