@@ -39,9 +39,9 @@ def kept_once(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str,
     once, with their longest text.  Texts are only compared with the decisions
     that remove something.
     """
-    named = decisions.groupBy("id", "tag").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    named = decisions.withColumn("tag", F.xxhash64("tag")).groupBy("id", "tag").agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
     removed = stored(named.where("n > 1 or not kept"), "removed").alias("removed")
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), tag.alias("tag")).alias("rows")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(tag).alias("tag")).alias("rows")
     same = F.col("rows.id").eqNullSafe(F.col("removed.id")) & (F.col("rows.tag") == F.col("removed.tag"))
     kept = rows.join(removed, same, "left_anti").select("row")
     repeated = removed.where("kept")
