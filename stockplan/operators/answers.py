@@ -2,11 +2,10 @@
 
 A question that names a product is answered by a lookup (exact SKU, else a
 name match).  Other questions get a ranked list of `quantity` rows (10 by
-default).  The ranking is computed once for all questions: up to
-`SMALL_LIST` rows with a distributed take-ordered, beyond that with an exact
-distributed ranking (range partitioning plus per-partition offsets), so no
-task ever holds the whole table.  Each question then picks its first rows
-by an equi-join on the rank.
+default).  The ranking is computed once for all questions, exactly and in
+parallel (range partitioning plus per-partition offsets), so no task ever
+holds the whole table.  Each question then picks its first rows by an
+equi-join on the rank.
 """
 
 from __future__ import annotations
