@@ -1,8 +1,8 @@
 """Find benchmark items that leaked into training documents, edited copies included.
 
-Rare word n-grams of the items are seeds: a document that shares one becomes a
-candidate, and the passage around the seed is aligned with the item word by word
-(Smith-Waterman), which scores copies with changed, missing or added words.
+Pairs of successive words are seeds, without the most common ones: a passage that
+shares as many with an item as every copy must is aligned with the item word by
+word (Smith-Waterman), which scores copies with changed, missing or added words.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from stockplan.llm.tables import corpus_table
 
 WORDS = re.compile(r"\w+")
-SEED_WORDS = 3
+SEED_WORDS = 2
 # Characters of benchmark text that tasks hold at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARS = 8_000_000
 MATCHES = "array<struct<item_id:long,score:double,start:int,end:int>>"
@@ -54,18 +54,26 @@ def align(passage: np.ndarray, item: np.ndarray) -> tuple[int, int, int]:
 
 
 class ItemBlock:
-    """Some benchmark items with their words numbered and their n-grams indexed."""
+    """Some benchmark items with their words numbered and their seeds, pairs of successive words, indexed.
 
-    def __init__(self, items: list[tuple[int, str]]):
+    In an alignment every changed, missing or added word costs 1 and parts one run of equal
+    words at most, so a score of s takes s - 1 common pairs.  A passage with fewer is no copy.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], least: float):
         texts = [(i, WORDS.findall(t.lower())) for i, t in items if t]
         self.number = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in texts for w in ws), 1)}
         self.items = [(i, np.array([self.number[w] for w in ws])) for i, ws in texts if ws]
-        grams = [(g, k, at, min(SEED_WORDS, len(ws))) for k, (_, ws) in enumerate(self.items)
-                 for at, g in enumerate(self.grams(ws, min(SEED_WORDS, len(ws))))]
-        self.gram, self.item, self.offset, self.width = (np.array([g[c] for g in grams], np.int64) for c in range(4))
+        grams = [(g, k) for k, (_, ws) in enumerate(self.items) for g in self.grams(ws, min(SEED_WORDS, len(ws)))]
+        self.gram, self.item = (np.array([g[c] for g in grams], np.int64) for c in range(2))
         order = np.argsort(self.gram, kind="stable")
-        self.gram, self.item, self.offset, self.width = (x[order] for x in (self.gram, self.item, self.offset, self.width))
-        self.widths = sorted(set(self.width.tolist()))
+        self.gram, self.item = self.gram[order], self.item[order]
+        sizes = np.array([len(ws) for _, ws in self.items], np.int64)
+        self.widths = sorted(set(np.minimum(sizes, SEED_WORDS).tolist()))
+        self.goal = np.maximum(1, np.ceil(sizes * least)).astype(np.int64)
+        self.need = np.maximum(1, self.goal - 1)
+        # The longest passage that can reach the goal: each added word takes back a match.
+        self.reach = 2 * sizes - self.goal
 
     def grams(self, words: np.ndarray, width: int) -> np.ndarray:
         """A number for each n-gram; -1 where a word is in no item."""
@@ -90,54 +98,67 @@ class ItemBlock:
             yield at[same], where[same]
 
     def keep_rare(self, counts: dict[int, int], share: float) -> None:
-        """Keep as seeds the rarest `share` of each item's n-grams, one at least."""
+        """Drop the most common seeds of each item, but keep `share` of them and half of those that a copy must have.
+
+        A copy can lack no more seeds than were dropped, so the number it needs falls by as many.
+        """
         seen = np.array([counts.get(g, 0) for g in self.gram.tolist()])
-        keep = np.zeros(len(seen), bool)
-        order = np.lexsort((self.offset, seen, self.item))
+        keep = np.ones(len(seen), bool)
+        order = np.lexsort((seen, self.item))
         for own in np.split(order, np.nonzero(np.diff(self.item[order]))[0] + 1):
-            keep[own[:max(1, int(np.ceil(len(own) * share)))]] = True
-        self.gram, self.item, self.offset, self.width = (x[keep] for x in (self.gram, self.item, self.offset, self.width))
-
-    def matches(self, text: str | None, least: float) -> list[dict]:
-        """Items whose best alignment in the text reaches `least` of their length."""
-        words, starts = self.numbered(text), {}
+            k = self.item[own[0]]
+            dropped = min(int(self.need[k]) // 2, int(len(own) * (1 - share)))
+            keep[own[len(own) - dropped:]] = False
+            self.need[k] -= dropped
+        self.gram, self.item = np.unique(np.stack([self.gram[keep], self.item[keep]]), axis=1)
+
+    def passages(self, words: np.ndarray) -> dict[int, list[tuple[int, int]]]:
+        """Items with the ranges of `words` that share enough seeds with them."""
+        places, items = [], []
         for at, where in self.hits(words):
-            for a, w in zip(at.tolist(), where.tolist()):
-                gram = self.gram[w]
-                while w < len(self.gram) and self.gram[w] == gram:
-                    starts.setdefault(int(self.item[w]), []).append(a - int(self.offset[w]))
-                    w += 1
-        found = []
-        for k, begins in starts.items():
+            several = np.searchsorted(self.gram, self.gram[where], "right") - where
+            first = np.repeat(where - np.cumsum(several) + several, several)
+            places.append(np.repeat(at, several))
+            items.append(self.item[first + np.arange(len(first))])
+        place, item = np.concatenate(places), np.concatenate(items)
+        order = np.lexsort((place, item))
+        place, item = place[order], item[order]
+        last = np.arange(len(item)) + self.need[item] - 1
+        inside = np.minimum(last, len(item) - 1)
+        enough = (last == inside) & (item[inside] == item) & (place[inside] - place < self.reach[item])
+        found: dict[int, list[tuple[int, int]]] = {}
+        for k, low, high in zip(item[enough].tolist(), place[enough].tolist(), place[inside[enough]].tolist()):
+            reach, ranges = int(self.reach[k]), found.setdefault(k, [])
+            low, high = max(0, low - reach), high + reach
+            if ranges and low <= ranges[-1][1]:
+                low = ranges.pop()[0]
+            ranges.append((low, high))
+        return found
+
+    def matches(self, text: str | None) -> list[dict]:
+        """Items whose best alignment in the text reaches their goal."""
+        words, found = self.numbered(text), []
+        for k, ranges in self.passages(words).items():
             item_id, item = self.items[k]
-            best, margin = (0, 0, 0), len(item) // 2 + 1
-            for low, high in _merged(sorted(begins), len(item) + 2 * margin):
-                low = max(0, low - margin)
-                score, start, end = align(words[low:high + len(item) + margin], item)
+            best = (0, 0, 0)
+            for low, high in ranges:
+                score, start, end = align(words[low:high], item)
                 best = max(best, (score, low + start, low + end), key=lambda b: b[0])
-            if best[0] >= least * len(item):
+            if best[0] >= self.goal[k]:
                 found.append({"item_id": item_id, "score": best[0] / len(item), "start": best[1], "end": best[2]})
         return sorted(found, key=lambda m: m["item_id"])
 
 
-def _merged(starts: list[int], reach: int) -> Iterator[tuple[int, int]]:
-    """Ranges of sorted starts with gaps of up to `reach`."""
-    low = high = starts[0]
-    for s in starts[1:]:
-        if s - high > reach:
-            yield low, high
-            low = s
-        high = s
-    yield low, high
-
-
 def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                 item_text_col: str = "text", *, least: float = 0.5, seed_share: float = 0.5) -> Column:
     """A column of the items found in `text_col`: array of (item_id, score, start, end).
 
-    score is the alignment's share of the item's words; start and end count words
-    of the document.  How rare an n-gram is follows from all documents.  The
-    benchmark is read in blocks of bounded size, each of which goes to the tasks.
+    score is the alignment's share of the item's words, `least` or more; start and
+    end count words of the document.  Every such passage is found that has two
+    successive words of the item, or its only word.  How common a word pair is
+    follows from all documents; `seed_share` of an item's pairs are searched at
+    least.  The benchmark is read in blocks of bounded size, each of which goes to
+    the tasks.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("t"))
     items = items.where("t is not null and id is not null")
@@ -146,11 +167,11 @@ def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", i
     found = [F.array().cast(MATCHES)]
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k).orderBy("id", "t").collect()
-        block = ItemBlock([(r["id"], r["t"]) for r in rows])
+        block = ItemBlock([(r["id"], r["t"]) for r in rows], least)
         if not block.items:
             continue
         block.keep_rare(_frequencies(docs, text_col, block), seed_share)
-        found.append(_matcher(block, least)(F.col(text_col)))
+        found.append(_matcher(block)(F.col(text_col)))
     return reduce(F.concat, found)
 
 
@@ -168,11 +189,11 @@ def _frequencies(docs: DataFrame, text_col: str, block: ItemBlock) -> dict[int,
     return {r["gram"]: r["n"] for r in counted.groupBy("gram").agg(F.sum("n").alias("n")).collect()}
 
 
-def _matcher(block: ItemBlock, least: float):
+def _matcher(block: ItemBlock):
     @F.pandas_udf(MATCHES)
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([block.matches(t, least) for t in texts], dtype=object)
+            yield pd.Series([block.matches(t) for t in texts], dtype=object)
 
     return of
 

@@ -53,6 +53,34 @@ def test_leaks_exact_and_edited(spark):
     assert decontaminate.leaks(docs.where("false"), benchmark).count() == 0
 
 
+def test_leaks_with_many_edits_and_fragments(spark):
+    rng = random.Random(8)
+    items = [[f"{w}{k}" for w in rng.sample(WORDS, 20)] for k in range(5)]
+    sixth = [w if at % 6 != 5 else "changed" for at, w in enumerate(items[0])]
+    fragment = items[1][4:15]
+    pairs = [w for at, word in enumerate(items[2]) for w in ([word] if at % 2 or not at else ["added", word])]
+    other = [w if at % 4 != 3 else "changed" for at, w in enumerate(items[3])]
+    short = items[4][4:13]
+    docs = [sixth, fragment, pairs, items[3], other, short]
+    docs = spark.createDataFrame([(k, " ".join(["before"] * 9 + d + ["after"] * 9)) for k, d in enumerate(docs)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark).collect()}
+    assert got == {(0, 0): 0.7, (1, 1): 0.55, (2, 2): 0.55, (3, 3): 1.0, (4, 3): 0.55}
+
+
+def test_leaks_equal_a_search_of_every_text(spark):
+    rng = random.Random(9)
+    items = [rng.choices(WORDS[:12], k=rng.randint(3, 14)) for _ in range(12)]
+    docs = [rng.choices(WORDS[:12], k=rng.randint(0, 40)) for _ in range(150)]
+    best = {(d, i): plain_alignment(doc, item) / len(item) for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    docs = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
+    for least in (0.5, 0.7):
+        got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark, least=least).collect()}
+        assert got == {pair: score for pair, score in best.items() if score >= least}
+
+
 def test_every_wording_is_found_in_a_text(spark):
     docs = [(k, f"first line\n{text}\nlast line") for k, (_, text) in enumerate(licenses.NOTICES)]
     docs += [(100, None), (101, ""), (102, "A licence to talk about nothing at all"),
