@@ -60,7 +60,7 @@ class ItemBlock:
     words at most, so a score of s takes s - 1 common pairs.  A passage with fewer is no copy.
     """
 
-    def __init__(self, items: list[tuple[int, str]], least: float):
+    def __init__(self, items: list[tuple[int | None, str]], least: float):
         texts = [(i, WORDS.findall(t.lower())) for i, t in items if t]
         self.number = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in texts for w in ws), 1)}
         self.items = [(i, np.array([self.number[w] for w in ws])) for i, ws in texts if ws]
@@ -146,7 +146,7 @@ class ItemBlock:
                 best = max(best, (score, low + start, low + end), key=lambda b: b[0])
             if best[0] >= self.goal[k]:
                 found.append({"item_id": item_id, "score": best[0] / len(item), "start": best[1], "end": best[2]})
-        return sorted(found, key=lambda m: m["item_id"])
+        return sorted(found, key=lambda m: (m["item_id"] is None, m["item_id"]))
 
 
 def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
@@ -161,7 +161,7 @@ def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", i
     the tasks.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("t"))
-    items = items.where("t is not null and id is not null")
+    items = items.where("t is not null")
     chars = items.agg(F.sum(F.length("t"))).first()[0] or 0
     blocks = chars // BLOCK_CHARS + 1
     found = [F.array().cast(MATCHES)]
@@ -202,8 +202,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_co
     """One row per document and benchmark item found in it: `doc_id`, `item_id`, `score`, `start`, `end`.
 
     Null and empty texts and items match nothing.  Repeated documents give
-    repeated rows; items with equal text are all named.  An empty table on either
-    side gives an empty result.
+    repeated rows; items with equal text are all named, and items without an id
+    are reported with a null `item_id`.  An empty table on either side gives an
+    empty result.
     """
     found = leak_finder(docs, benchmark, text_col, **settings)
     return docs.select(F.col(id_col).alias("doc_id"), F.inline(found))

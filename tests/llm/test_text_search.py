@@ -69,6 +69,15 @@ def test_leaks_with_many_edits_and_fragments(spark):
     assert got == {(0, 0): 0.7, (1, 1): 0.55, (2, 2): 0.55, (3, 3): 1.0, (4, 3): 0.55}
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(0, "one two three four"), (1, "something else")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "one two three"), (5, "two three four"), (None, "three four")],
+                                      "item_id long, text string")
+    got = [(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, benchmark).collect()]
+    assert got == [(0, 5), (0, None), (0, None)]
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark).collect()] == [1]
+
+
 def test_leaks_equal_a_search_of_every_text(spark):
     rng = random.Random(9)
     items = [rng.choices(WORDS[:12], k=rng.randint(3, 14)) for _ in range(12)]
