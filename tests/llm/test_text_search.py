@@ -99,6 +99,18 @@ def test_every_wording_is_found_in_a_text(spark):
     assert all(r["line"] == 1 and not r["missing"] and not r["added"] for i, r in got.items() if i < 100)
 
 
+def test_notices_within_other_text(spark):
+    mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+    prose = "The tool reads tables of any size and writes a short report about each of them. " * 4
+    docs = [(0, f"{prose}{mit} {prose}"), (1, f"{prose}\n{prose}{apache} {mit} {prose}"), (2, f"{mit}\n{mit} {mit}"),
+            (3, "# Licensed under the Apache\n# License, Version 2.0."), (4, prose + "A license is needed.")]
+    got = licenses.license_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["line"], r["license"], r["notice"]) for r in sorted(got, key=lambda r: r["doc_id"])] == [
+        (0, 0, "MIT", mit), (1, 1, "Apache-2.0", apache), (1, 1, "MIT", mit), (2, 0, "MIT", mit), (2, 1, "MIT", mit),
+        (2, 1, "MIT", mit), (3, 0, "Apache-2.0", "Licensed under the Apache\n# License, Version 2.0.")]
+    assert not any(r["missing"] or r["added"] for r in got)
+
+
 def test_derived_records(spark, tmp_path):
     page = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>Café <b>one</b></p>"
             "<script>no()</script><a href='/x'>two</a></body></html>").encode("latin-1")
