@@ -21,24 +21,11 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stockplan.llm.license_texts import NOTICES
 from stockplan.llm.tables import corpus_table
 
-# Standard wordings of notices, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-]
 # Every wording has one of these; texts without any are no candidates.
-CUE = r"(?i)licen[sc]e|permission|redistribution|CC\s+BY"
+CUE = r"(?i)licen[sc]e|permission|redistribution|CC\s+BY|CC0|creative\s+commons|public\s+domain|copyright"
 WORDS = re.compile(r"[\w.-]*\w")
 MARKS = re.compile(r"[^\w\s]*")
 FOUND = ("doc_id long, line int, license string, notice string, saved double, missing array<string>, "

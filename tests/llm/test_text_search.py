@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from stockplan.llm import decontaminate, licenses, warc
+from stockplan.llm import decontaminate, license_texts, licenses, warc
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "te", "zu") for b in ("ra", "su", "no", "vi", "pe", "do", "gi")]
 
@@ -111,6 +111,23 @@ def test_notices_within_other_text(spark):
     assert not any(r["missing"] or r["added"] for r in got)
 
 
+def test_file_headers_and_licence_texts(spark):
+    gnu = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}\n"
+           "# Public License as published by the Free Software Foundation, either\n# version {} of the License, or (at your "
+           "option) any later version.\n#\n# This program is distributed in the hope that it will be useful.")
+    texts = dict(license_texts.FULL_TEXTS[:-1])
+    docs = {"GPL-2.0-or-later": gnu.format("General", 2), "GPL-3.0-or-later": gnu.format("General", 3),
+            "AGPL-3.0-or-later": gnu.format("Affero General", 3), **texts}
+    rows = [(k, "import os\n" * 90 + text + "\nimport sys" * 90) for k, text in enumerate(docs.values())]
+    got = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r["license"] for r in sorted(got, key=lambda r: r["doc_id"])] == list(docs)
+    assert not any(r["missing"] or r["added"] for r in got)
+    changed = texts["BSD-2-Clause"].replace("COPYRIGHT HOLDERS AND CONTRIBUTORS", "REGENTS")
+    [notice] = licenses.license_notices(spark.createDataFrame([(0, changed)], "doc_id long, text string")).collect()
+    assert (notice["license"], notice["added"]) == ("BSD-2-Clause", ["regents"])
+    assert notice["missing"] == ["copyright", "holders", "and", "contributors"]
+
+
 def test_derived_records(spark, tmp_path):
     page = ("<html><head><title>A &amp; B</title><style>p{}</style></head><body><p>Café <b>one</b></p>"
             "<script>no()</script><a href='/x'>two</a></body></html>").encode("latin-1")
