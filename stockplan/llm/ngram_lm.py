@@ -283,5 +283,5 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the corpus with a model of nine tenths of it; `held_out` marks the rest."""
     docs = corpus_table(spark, data_dir, "documents")
     held_out = remainder("doc_id", 10) == 0
-    model = train(docs.where(~held_out), order=2)
+    model = train(docs.where(~held_out))
     return score_texts(docs, model).withColumn("held_out", held_out)

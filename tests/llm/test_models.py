@@ -107,3 +107,10 @@ def test_toxicity_chain(spark):
     assert len(rows) == 403 and set(rows[0]["categories"]) == {"toxic", "spam"}
     assert all(r["predicted"] == (r["toxic"] or 0) for r in rows)
     assert {r["score"] for r in toxicity.toxicity(docs, labels.where("false"), {"toxic": F.col("toxic")}).collect()} == {0.0}
+
+
+def test_corpus_is_scored_with_two_words_of_context(spark, sf0001):
+    docs = ngram_lm.corpus_table(spark, sf0001, "documents")
+    model = ngram_lm.train(docs.where(ngram_lm.remainder("doc_id", 10) != 0), order=3)
+    expected = {(r["doc_id"], round(r["score"], 6)) for r in ngram_lm.score_texts(docs, model).collect()}
+    assert {(r["doc_id"], round(r["score"], 6)) for r in ngram_lm.score_documents(spark, sf0001).collect()} == expected
