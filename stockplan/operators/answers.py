@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import RISK_ORDER, rank_of, sku_order
+from stockplan.operators import periods
 from stockplan.operators.questions import lookup_items
 from stockplan.session import materialize
 
@@ -210,144 +211,27 @@ def answer_text(answers: DataFrame, line: Column, intent: str) -> DataFrame:
 TOP_PRODUCT_TYPE = "array<struct<sku:string,product_name:string,units:bigint,revenue:decimal(28,2)>>"
 
 
-def _first_name() -> Column:
-    return F.min_by(F.struct("row_id", "product_name"),
-                    F.when(F.col("product_name").isNotNull(), F.col("row_id")))
+def _collect_top(top: DataFrame, *by: str) -> DataFrame:
+    """Ranked products gathered into one ordered array per question."""
+    product = F.struct("rank", "sku", "product_name", "units", "revenue")
+    return top.groupBy(*by).agg(F.transform(F.sort_array(F.collect_list(product)), lambda p: p.dropFields("rank"))
+                                .cast(TOP_PRODUCT_TYPE).alias("top_products"))
 
 
-def _line_buckets(sales: DataFrame) -> DataFrame:
-    """Sales summed per exact sale time and SKU: the one pass over the lines that
-    every period total is assembled from (lines without a sale time included)."""
-    return (sales.groupBy(F.to_date("sale_ts").alias("day"), "sale_ts", "sku")
-            .agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"),
-                 F.count(F.lit(1)).alias("lines"), _first_name().alias("first_name")))
-
-
-def _buckets(base: DataFrame, by_sku: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Timestamp, day and month totals (per SKU if asked) derived from the line buckets."""
-    extra = ["sku"] if by_sku else []
-    dated = base.where(F.col("sale_ts").isNotNull())
-    if by_sku:
-        dated = dated.where(F.col("sku").isNotNull())
-    aggs = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")]
-    if by_sku:
-        aggs.append(F.min("first_name").alias("first_name"))
-    by_ts = dated.groupBy("day", "sale_ts", *extra).agg(*aggs)
-    by_day = dated.groupBy("day", *extra).agg(*aggs)
-    by_month = dated.groupBy(F.trunc("day", "month").alias("month"), *extra).agg(*aggs)
-    return by_ts, by_day, by_month
-
-
-def _period_pieces(periods: DataFrame, base: DataFrame, by_sku: bool) -> DataFrame:
-    """Sales of each bounded period (question_id, start, end), split into exact pieces.
-
-    Boundary days are read at timestamp level, whole days between them from
-    daily totals and whole months from monthly totals, each through an
-    equi-join on its bucket, so a long period costs one row per month
-    instead of one per line.
-    """
-    by_ts, by_day, by_month = _buckets(base, by_sku)
-    p = periods.where(F.col("start") <= F.col("end")).select(
-        "question_id", "start", "end", F.to_date("start").alias("s_day"), F.to_date("end").alias("e_day"))
-    p = p.withColumns({"s_month": F.trunc("s_day", "month"), "e_month": F.trunc("e_day", "month")})
-    keep = ["question_id"] + (["sku"] if by_sku else []) + ["units", "revenue", "lines"] + \
-        (["first_name"] if by_sku else [])
-    first_day = (p.select("question_id", "start", "end", F.col("s_day").alias("day"))
-                 .join(by_ts, "day")
-                 .where((F.col("sale_ts") >= F.col("start")) & (F.col("sale_ts") <= F.col("end"))).select(*keep))
-    last_day = (p.where(F.col("e_day") > F.col("s_day"))
-                .select("question_id", "end", F.col("e_day").alias("day"))
-                .join(by_ts, "day").where(F.col("sale_ts") <= F.col("end")).select(*keep))
-    same_month = F.col("s_month") == F.col("e_month")
-    no_days = F.array().cast("array<date>")
-    # Spark's sequence runs backwards when start > stop, so empty ranges are guarded explicitly.
-    head_end = F.when(same_month, F.date_sub("e_day", 1)).otherwise(F.last_day("s_day"))
-    head = F.when(F.date_add("s_day", 1) <= head_end, F.sequence(F.date_add("s_day", 1), head_end)).otherwise(no_days)
-    tail = F.when(~same_month & (F.col("e_day") > F.col("e_month")),
-                  F.sequence(F.col("e_month"), F.date_sub("e_day", 1))).otherwise(no_days)
-    inner_days = p.where(F.datediff("e_day", "s_day") > 1).select(
-        "question_id", F.explode(F.concat(head, tail)).alias("day"))
-    days = inner_days.join(by_day, "day").select(*keep)
-    inner_months = p.where(F.months_between("e_month", "s_month") >= 2).select(
-        "question_id", F.explode(F.sequence(F.add_months("s_month", 1), F.add_months("e_month", -1),
-                                            F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    months = inner_months.join(by_month, "month").select(*keep)
-    return first_day.unionByName(last_day).unionByName(days).unionByName(months)
-
-
-def _cumulative(points: DataFrame, base: DataFrame, inclusive: bool) -> DataFrame:
-    """Sales with sale time before each point t (at or before t if `inclusive`).
-
-    `points` has question_id and t.  The sum is assembled level by level:
-    whole months before t's month (a running total over the calendar's
-    months), then days before t's day within its month, hours within its
-    day, minutes within its hour, and exact times within its minute.  Every
-    level is an equi-join on the parent unit, so a point touches at most 31
-    days, 24 hours, 60 minutes and one minute's sale times, however many
-    lines or questions there are.
-    """
-    sums = [F.sum("units").alias("units"), F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")]
-    dated = base.where(F.col("sale_ts").isNotNull()).select(
-        F.col("day"), F.hour("sale_ts").alias("hr"), F.minute("sale_ts").alias("mi"), "sale_ts",
-        "units", "revenue", "lines")
-    ts_tab = dated.groupBy("day", "hr", "mi", "sale_ts").agg(*sums)
-    minute_tab = ts_tab.groupBy("day", "hr", "mi").agg(*sums)
-    hour_tab = minute_tab.groupBy("day", "hr").agg(*sums)
-    day_tab = hour_tab.groupBy("day").agg(*sums).withColumn("month", F.trunc("day", "month"))
-    month_tab = day_tab.groupBy("month").agg(*sums)
-    p = points.select("question_id", "t", F.to_date("t").alias("day"), F.hour("t").alias("hr"),
-                      F.minute("t").alias("mi")).withColumn("month", F.trunc("day", "month"))
-    span = (month_tab.select("month").unionByName(p.select("month"))
-            .agg(F.min("month").alias("lo"), F.max("month").alias("hi")))
-    calendar = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    before = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
-    months = (calendar.join(month_tab, "month", "left")
-              .select("month", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c)
-                                 for c in ("units", "revenue", "lines")]))
-    cols = ["question_id", "units", "revenue", "lines"]
-    parts = [
-        p.join(months, "month").select(*cols),
-        p.join(day_tab.withColumnRenamed("day", "d"), "month").where(F.col("d") < F.col("day")).select(*cols),
-        p.join(hour_tab.withColumnRenamed("hr", "h"), "day").where(F.col("h") < F.col("hr")).select(*cols),
-        p.join(minute_tab.withColumnRenamed("mi", "m"), ["day", "hr"]).where(F.col("m") < F.col("mi"))
-        .select(*cols),
-        p.join(ts_tab, ["day", "hr", "mi"])
-        .where((F.col("sale_ts") <= F.col("t")) if inclusive else (F.col("sale_ts") < F.col("t"))).select(*cols),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("question_id").agg(*sums)
-
-
-def _period_totals(periods: DataFrame, base: DataFrame) -> DataFrame:
-    """Units, revenue and line count of each bounded period as F(end) - F(start-)."""
-    ok = periods.where(F.col("start") <= F.col("end"))
-    upto = _cumulative(ok.select("question_id", F.col("end").alias("t")), base, True)
-    before = _cumulative(ok.select("question_id", F.col("start").alias("t")), base, False)
-    zero = F.lit(0)
-    return (ok.select("question_id").join(upto.alias("u"), "question_id", "left")
-            .join(before.alias("b"), "question_id", "left")
-            .select("question_id",
-                    (F.coalesce("u.units", zero) - F.coalesce("b.units", zero)).alias("units"),
-                    (F.coalesce("u.revenue", zero) - F.coalesce("b.revenue", zero)).alias("revenue"),
-                    (F.coalesce("u.lines", zero) - F.coalesce("b.lines", zero)).alias("lines")))
-
-
-def _top_products(per_sku: DataFrame, n: int = 10) -> DataFrame:
-    """Top `n` SKUs by revenue (then SKU) per question as an ordered array."""
-    w = Window.partitionBy("question_id").orderBy(F.col("revenue").desc_nulls_last(), sku_order())
-    return _collect_top(per_sku.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n))
-
-
-def _collect_top(top: DataFrame) -> DataFrame:
-    """Ranked rows (_r) gathered into one ordered array per question."""
-    return top.groupBy("question_id").agg(F.transform(
-        F.sort_array(F.collect_list(F.struct("_r", "sku", F.col("first_name.product_name").alias("product_name"),
-                                             "units", "revenue"))),
-        lambda e: F.struct(e["sku"].alias("sku"), e["product_name"].alias("product_name"),
-                           e["units"].alias("units"), e["revenue"].alias("revenue"))).cast(TOP_PRODUCT_TYPE)
-        .alias("top_products"))
+def _all_time(sales: DataFrame, counted: bool, ranked: bool) -> DataFrame:
+    """One row over all lines, those without a sale time included; products only where asked for."""
+    out = sales.agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    known = sales.where(F.col("sku").isNotNull())
+    if counted:
+        out = out.crossJoin(known.agg(F.count_distinct("sku").alias("products")))
+    if ranked:
+        named = F.when(F.col("product_name").isNotNull(), F.struct("row_id", "product_name"))
+        best = (known.groupBy("sku").agg(F.sum("units_sold").alias("units"), F.sum("total").alias("revenue"),
+                                         F.min(named)["product_name"].alias("product_name"))
+                .orderBy(F.desc_nulls_last("revenue"), sku_order()).limit(DEFAULT_LIST))
+        rank = F.row_number().over(Window.orderBy(F.desc_nulls_last("revenue"), sku_order()))
+        out = out.crossJoin(_collect_top(best.withColumn("rank", rank)))
+    return out
 
 
 def answer_sales(q: DataFrame, sales: DataFrame) -> DataFrame:
@@ -356,39 +240,27 @@ def answer_sales(q: DataFrame, sales: DataFrame) -> DataFrame:
     export questions and the ten best SKUs for detailed ones."""
     asked = q.where(F.col("intent") == "sales_report")
     period = F.coalesce(F.col("time_frame").dropFields("name"), F.col("date_range"))
-    asked = asked.select("question_id", "report_type", period["start"].alias("start"), period["end"].alias("end"))
-    bounded = asked.where(F.col("start").isNotNull())
+    asked = materialize(asked.select("question_id", "report_type", period["start"].alias("start"), period["end"].alias("end")))
+    bounded = asked.where(F.col("start").isNotNull()).withColumnRenamed("question_id", "period_id")
     unbounded = asked.where(F.col("start").isNull())
-    sku_level = F.col("report_type").isin("excel", "detailed")
-    base = materialize(_line_buckets(sales))
-
-    totals_b = _period_totals(bounded, base)
-    per_sku_b = (_period_pieces(bounded.where(sku_level), base, True)
-                 .groupBy("question_id", "sku")
-                 .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
-                      F.min("first_name").alias("first_name")))
-    all_time = base.agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
-                        F.sum("lines").alias("lines")).withColumn("_k", F.lit(1))
-    sku_all = (base.where(F.col("sku").isNotNull()).groupBy("sku")
-               .agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"),
-                    F.min("first_name").alias("first_name")))
-    best_all = sku_all.orderBy(F.col("revenue").desc_nulls_last(), sku_order()).limit(10)
-    top_all = (best_all.withColumn("_r", F.row_number().over(
-        Window.orderBy(F.col("revenue").desc_nulls_last(), sku_order())))
-        .withColumn("question_id", F.lit(0).cast("bigint")))
-    top_all = _collect_top(top_all).drop("question_id").withColumn("_k", F.lit(1))
-    distinct_all = sku_all.agg(F.count(F.lit(1)).alias("products")).withColumn("_k", F.lit(1))
-
-    totals_u = (unbounded.select("question_id", F.lit(1).alias("_k")).join(F.broadcast(all_time), "_k")
-                .drop("_k"))
-    totals = totals_b.unionByName(totals_u)
-    top_b = _top_products(per_sku_b)
-    distinct_b = per_sku_b.groupBy("question_id").agg(F.count(F.lit(1)).alias("products"))
-    extras_u = (unbounded.select("question_id", F.lit(1).alias("_k"))
-                .join(F.broadcast(top_all), "_k", "left").join(F.broadcast(distinct_all), "_k", "left").drop("_k"))
-    extras = top_b.join(distinct_b, "question_id", "full").unionByName(extras_u)
-
-    out = asked.join(totals, "question_id", "left").join(extras, "question_id", "left")
+    # Which of the few kinds of questions occur, so that no work is done for others.
+    kinds = {tuple(r) for r in asked.select(F.col("start").isNotNull(), "report_type").distinct().collect()}
+
+    found = periods.period_totals(bounded, sales)
+    if (True, "excel") in kinds:
+        found = found.join(periods.product_counts(bounded.where("report_type = 'excel'"), sales), "period_id", "left")
+    if (True, "detailed") in kinds:
+        best = periods.top_products(bounded.where("report_type = 'detailed'"), sales, DEFAULT_LIST)
+        found = found.join(_collect_top(best, "period_id"), "period_id", "left")
+    found = found.withColumnRenamed("period_id", "question_id")
+    if any(not has_period for has_period, _ in kinds):
+        overall = _all_time(sales, (False, "excel") in kinds, (False, "detailed") in kinds)
+        found = found.unionByName(unbounded.select("question_id").crossJoin(F.broadcast(overall)), allowMissingColumns=True)
+    for column, kind in (("products", "bigint"), ("top_products", TOP_PRODUCT_TYPE)):
+        if column not in found.columns:
+            found = found.withColumn(column, F.lit(None).cast(kind))
+
+    out = asked.join(found, "question_id", "left")
     has = F.coalesce(F.col("lines"), F.lit(0)) > 0
     excel = F.coalesce(F.col("report_type") == "excel", F.lit(False))
     return out.select(

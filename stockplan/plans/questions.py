@@ -148,6 +148,7 @@ def answer_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     one job under `out_dir`, keyed by question_id.
     """
     a = Answering(spark, data_dir)
+    a.inp.keep_sales()
     answers = materialize(a.sales())
     exports = answers.where(F.col("export") & (F.col("status") == "ok")).select(
         "question_id", F.col("period_start").alias("start"), F.col("period_end").alias("end"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.labels import sku_order
 from stockplan.operators import aggregates as agg
-from stockplan.operators import clean, ranking, risk
+from stockplan.operators import clean, periods, ranking, risk
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.plans.planning import risk_table
 from stockplan.session import materialize, new_run_dir
@@ -66,6 +66,38 @@ def top_products(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return ranking.top_products(Inputs(spark, data_dir).sales, n)
 
 
+def _windows(sales: DataFrame, lengths: tuple[int, ...]) -> DataFrame:
+    """The last `days` days up to each day with sales, for each of the lengths."""
+    day = F.to_date("sale_ts").alias("day")
+    ends = sales.where(F.col("sale_ts").isNotNull()).select(day).distinct()
+    after = F.date_add("day", 1).cast("timestamp_ntz")
+    return ends.select("day", F.explode(F.array(*map(F.lit, lengths))).alias("days")).select(
+        F.struct("day", "days").alias("period_id"), F.date_sub("day", F.col("days") - 1).cast("timestamp_ntz").alias("start"),
+        (after - F.expr("INTERVAL 0.000001 SECOND")).alias("end"))
+
+
+def rolling_top_products(spark: SparkSession, data_dir: str, days: int = 90, n: int = 10) -> DataFrame:
+    """The best-selling products of the last `days` days, for every day with sales.
+
+    Shows when a product enters or leaves the products that stock planning should watch most.
+    """
+    inp = Inputs(spark, data_dir)
+    inp.keep_sales()
+    top = periods.top_products(_windows(inp.sales, (days,)), inp.sales, n)
+    return top.select("period_id.day", "rank", "sku", "product_name", "units", "revenue").orderBy("day", "rank")
+
+
+def rolling_product_counts(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (30, 90, 365)) -> DataFrame:
+    """How many different products were sold in the last 30, 90 and 365 days, for every day with sales.
+
+    A falling count warns of a shrinking assortment; the gap between the lengths shows how many products sell rarely.
+    """
+    inp = Inputs(spark, data_dir)
+    inp.keep_sales()
+    counts = periods.product_counts(_windows(inp.sales, lengths), inp.sales)
+    return counts.select("period_id.day", "period_id.days", "products").orderBy("day", "days")
+
+
 def forecast_by_period(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE) -> DataFrame:
     """Product-by-month matrix of moving-average forecast units, 0 in empty cells."""
     matrix = agg.forecast_by_period(Inputs(spark, data_dir).moving_average(as_of))
