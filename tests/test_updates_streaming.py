@@ -8,8 +8,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from stockplan.operators import clean, upsert
+from stockplan.operators import clean, questions, upsert
 from stockplan.operators.series import monthly_demand
+from stockplan.sources.versioned import SplitTable
 from stockplan.streaming import jobs
 
 INV = "row_no bigint, sku string, product string, current_stock string, minimum_stock string, " \
@@ -177,3 +178,36 @@ def test_stockout_watch_follows_the_batch_job(spark):
     monthly = clean.history(clean.clean_sales(raw), as_of).groupBy("sku", F.last_day("sale_ts").alias("month_end")).agg(
         F.sum("units_sold").cast("bigint").alias("units"))
     assert _rows(got) == _rows(jobs.risk_from_monthly(inventory, monthly))
+
+
+def test_a_batch_rewrites_only_its_products(spark):
+    """Parts without new lines keep their files, and a batch that is replayed changes nothing."""
+    inventory, as_of = _inventory(spark), "2024-10-01 00:00:00"
+    base = tempfile.mkdtemp(prefix="stockplan-parts-")
+    table = SplitTable(spark, os.path.join(base, "t"), jobs.MONTHLY)
+    lines = clean.clean_sales(_lines(spark))
+    jobs._add_months(table, lines, 0, as_of)
+    before = table.versions()
+    jobs._add_months(table, lines.where("sku = 'S1'"), 1, as_of)
+    changed = {part for part, version in table.versions().items() if version == 1}
+    assert changed == set(table.parts_of(lines.where("sku = 'S1'"))) and set(table.versions()) == set(before)
+    once = _rows(table.read())
+    jobs._add_months(table, lines.where("sku = 'S1'"), 1, as_of)
+    assert _rows(table.read()) == once
+    units = {r["sku"]: r["u"] for r in table.read().groupBy("sku").agg(F.sum("units").alias("u")).collect()}
+    first = {r["sku"]: r["u"] for r in table.read(before=1).groupBy("sku").agg(F.sum("units").alias("u")).collect()}
+    assert units == first | {"S1": 2 * first["S1"]}
+    assert table.read(parts=[]).count() == 0 and inventory.count() == 3
+
+
+def test_questions_are_parsed_once_after_a_restart(spark):
+    """Made-up questions; the stream stops between its files."""
+    asked = dt.datetime(2024, 7, 1, 9)
+    qs = spark.createDataFrame([(i, ["top 5 high risk items", "stock of KT-0000012", None, "", "sales in may"][i % 5], asked)
+                                for i in range(20)], "question_id bigint, text string, asked_at timestamp_ntz")
+    _, paths = _landing(spark, qs, 4, "question_id")
+    feed, out = tempfile.mkdtemp(prefix="stockplan-feed-"), tempfile.mkdtemp(prefix="stockplan-parsed-")
+    for upto in (1, 3, 3, 4):
+        _feed(feed, paths, upto)
+        got = jobs.annotate_questions_stream(spark, feed, os.path.join(out, "t"), os.path.join(out, "_c"), max_files=1)
+    assert _rows(got) == _rows(questions.annotate_questions(qs).select(*got.columns))
