@@ -22,6 +22,8 @@ WORDS = re.compile(r"\w+")
 SEED_WORDS = 2
 # Characters of benchmark text that tasks hold at once; a larger benchmark is searched in several blocks.
 BLOCK_CHARS = 8_000_000
+# Words that a copy has in common with its item at least, whatever the item's length.
+LEAST_WORDS = 7
 MATCHES = "array<struct<item_id:long,score:double,start:int,end:int>>"
 
 
@@ -60,17 +62,18 @@ class ItemBlock:
     words at most, so a score of s takes s - 1 common pairs.  A passage with fewer is no copy.
     """
 
-    def __init__(self, items: list[tuple[int | None, str]], least: float):
+    def __init__(self, items: list[tuple[int | None, str]], least: float, least_words: int):
         texts = [(i, WORDS.findall(t.lower())) for i, t in items if t]
         self.number = {w: k for k, w in enumerate(dict.fromkeys(w for _, ws in texts for w in ws), 1)}
-        self.items = [(i, np.array([self.number[w] for w in ws])) for i, ws in texts if ws]
+        texts = [(i, ws) for i, ws in texts if len(ws) >= max(1, least_words)]
+        self.items = [(i, np.array([self.number[w] for w in ws])) for i, ws in texts]
         grams = [(g, k) for k, (_, ws) in enumerate(self.items) for g in self.grams(ws, min(SEED_WORDS, len(ws)))]
         self.gram, self.item = (np.array([g[c] for g in grams], np.int64) for c in range(2))
         order = np.argsort(self.gram, kind="stable")
         self.gram, self.item = self.gram[order], self.item[order]
         sizes = np.array([len(ws) for _, ws in self.items], np.int64)
         self.widths = sorted(set(np.minimum(sizes, SEED_WORDS).tolist()))
-        self.goal = np.maximum(1, np.ceil(sizes * least)).astype(np.int64)
+        self.goal = np.maximum(max(1, least_words), np.ceil(sizes * least)).astype(np.int64)
         self.need = np.maximum(1, self.goal - 1)
         # The longest passage that can reach the goal: each added word takes back a match.
         self.reach = 2 * sizes - self.goal
@@ -150,11 +153,13 @@ class ItemBlock:
 
 
 def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                item_text_col: str = "text", *, least: float = 0.5, seed_share: float = 0.5) -> Column:
+                item_text_col: str = "text", *, least: float = 0.5, least_words: int = LEAST_WORDS,
+                seed_share: float = 0.5) -> Column:
     """A column of the items found in `text_col`: array of (item_id, score, start, end).
 
-    score is the alignment's share of the item's words, `least` or more; start and
-    end count words of the document.  Every such passage is found that has two
+    score is the alignment's share of the item's words, `least` or more and at least
+    `least_words` of them, so that no ordinary phrase counts as a copy; items that are
+    shorter are never found.  start and end count words of the document.  Every such passage is found that has two
     successive words of the item, or its only word.  How common a word pair is
     follows from all documents; `seed_share` of an item's pairs are searched at
     least.  The benchmark is read in blocks of bounded size, each of which goes to
@@ -167,7 +172,7 @@ def leak_finder(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", i
     found = [F.array().cast(MATCHES)]
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == k).orderBy("id", "t").collect()
-        block = ItemBlock([(r["id"], r["t"]) for r in rows], least)
+        block = ItemBlock([(r["id"], r["t"]) for r in rows], least, least_words)
         if not block.items:
             continue
         block.keep_rare(_frequencies(docs, text_col, block), seed_share)
@@ -201,7 +206,8 @@ def _matcher(block: ItemBlock):
 def leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
     """One row per document and benchmark item found in it: `doc_id`, `item_id`, `score`, `start`, `end`.
 
-    Null and empty texts and items match nothing.  Repeated documents give
+    Null and empty texts and items match nothing.  With `least_words=1` short items,
+    such as a question's single-word answer, are reported too.  Repeated documents give
     repeated rows; items with equal text are all named, and items without an id
     are reported with a null `item_id`.  An empty table on either side gives an
     empty result.

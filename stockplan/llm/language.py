@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockplan.llm.tables import corpus_table, remainder
+from stockplan.llm.tables import corpus_table, id_text, remainder
 
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 BUCKETS = 1 << 16
@@ -27,7 +27,7 @@ UNKNOWN = "und"
 def trigrams(text: str | None) -> np.ndarray:
     """Buckets of the letter trigrams of a text; a gap counts as one character, case is ignored."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip() if text else ""
-    if not letters:
+    if not any(map(str.isalpha, letters)):  # signs such as ² or ③ are no letters
         return np.zeros(0, np.uint32)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "replace"), "<u4")
     mixed = (codes[:-2] * np.uint32(0x9E3779B1) ^ codes[1:-1]) * np.uint32(0x85EBCA77) ^ codes[2:]
@@ -114,8 +114,9 @@ def identify_languages(docs: DataFrame, model: LanguageMixtures, id_col: str = "
             yield pd.DataFrame({"doc_id": rows["doc_id"], "lang_pred": [t[0] for t in top],
                                 "score": [min(1.0, t[1]) for t in top], "languages": found})
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
-        identify, "doc_id long, lang_pred string, score double, languages map<string,double>")
+    found = docs.select(id_text(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInPandas(
+        identify, "doc_id string, lang_pred string, score double, languages map<string,double>")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 A passage that a licence's known wording helps to compress is probably that
 notice.  Passages that share enough word pairs with a wording are cut out of the
 text, across line breaks, and compared with it word by word; each is compressed
-alone and with the wording as a raw dictionary.  Of notices that overlap the one
-with most words in common stays, which decides between licences that differ only
-in a version or a clause.
+alone and with the wording as a raw dictionary.  Of notices that overlap, the one
+whose wording saves most bytes stays; where licences differ only in a version and
+save equally, the exact differences in wording decide.
 """
 
 from __future__ import annotations
@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.llm.license_texts import NOTICES
-from stockplan.llm.tables import corpus_table
+from stockplan.llm.tables import corpus_table, id_text
 
 # Every wording has one of these; texts without any are no candidates.
 CUE = r"(?i)licen[sc]e|permission|redistribution|CC\s+BY|CC0|creative\s+commons|public\s+domain|copyright"
 WORDS = re.compile(r"[\w.-]*\w")
 MARKS = re.compile(r"[^\w\s]*")
-FOUND = ("doc_id long, line int, license string, notice string, saved double, missing array<string>, "
+FOUND = ("doc_id string, line int, license string, notice string, saved double, missing array<string>, "
          "added array<string>")
 
 
@@ -41,10 +41,10 @@ class Notice(NamedTuple):
     saved: float
     missing: list[str]
     added: list[str]
-    common: int
+    bytes_saved: int
 
-    def rank(self) -> int:
-        return self.common - len(self.missing) - len(self.added)
+    def rank(self) -> tuple[int, int]:
+        return self.bytes_saved, -len(self.missing) - len(self.added)
 
 
 class NoticeMatcher:
@@ -123,20 +123,20 @@ class NoticeMatcher:
                 first, last, missing, added = wording_differences(wording, words[left:min(end, begin + size + changes)])
                 first, last = left + first, left + last
                 if len(missing) + len(added) <= changes:
-                    saved = self.saved(k, words[first:last])
+                    before, after = self.compressed(k, words[first:last])
                     if first < later:
                         following = max(following, last)
-                        if saved >= self.least_saved:
-                            yield Notice(name, first, last, saved, missing, added, size - len(missing))
+                        if 1 - after / before >= self.least_saved:
+                            yield Notice(name, first, last, 1 - after / before, missing, added, before - after)
                 else:
                     first, last = start + same.b, start + same.b + same.size
                 parts += [(start, first), (last, end)]
             low = following
 
-    def saved(self, k: int, words: list[str]) -> float:
-        """Share of the compressed bytes that wording `k` saves."""
+    def compressed(self, k: int, words: list[str]) -> tuple[int, int]:
+        """Bytes of the compressed words, alone and given wording `k`."""
         data = " ".join(words).encode("utf-8", "replace")
-        return 1 - len(self.given[k].compress(data)) / len(self.alone.compress(data))
+        return len(self.alone.compress(data)), len(self.given[k].compress(data))
 
 
 def wording_differences(wording: list[str], words: list[str]) -> tuple[int, int, list[str], list[str]]:
@@ -173,8 +173,9 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             found = [(i, *notice) for i, t in zip(rows["doc_id"], rows["text"]) for notice in matcher.find(t)]
             yield pd.DataFrame(found, columns=["doc_id", "line", "license", "notice", "saved", "missing", "added"])
 
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    return texts.where(F.col("text").rlike(cue)).mapInPandas(scan, FOUND)
+    texts = docs.select(id_text(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    found = texts.where(F.col("text").rlike(cue)).mapInPandas(scan, FOUND)
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

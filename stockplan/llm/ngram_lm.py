@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from stockplan.llm.tables import corpus_table, remainder, scratch_path, stored
+from stockplan.llm.tables import corpus_table, id_text, remainder, scratch_path
 
 START, END = np.uint64(1), np.uint64(2)
 # Tokens that a task counts, and scores, at once.
@@ -79,8 +79,9 @@ def pack(words: np.ndarray, values: np.ndarray) -> bytes:
     of their first words, which leaves small steps.  Hashes are stored byte by byte,
     because the upper bytes of sorted hashes hardly change.
     """
-    names, number = np.unique(words, return_inverse=True)
-    number = number.reshape(words.shape).astype(np.min_scalar_type(len(names)))
+    names = np.unique(words[0])
+    names = np.unique(np.concatenate([names, *(np.unique(column) for column in words[1:])]))
+    number = np.searchsorted(names, words).astype(np.min_scalar_type(len(names)))
     order = np.argsort(number[0], kind="stable")
     number, values = number[:, order], values[:, order]
     number[0, 1:] -= number[0, :-1].copy()
@@ -133,8 +134,17 @@ def _slices(batches: Iterator[pd.DataFrame], tokens: int) -> Iterator[pd.DataFra
         yield pd.concat(held)
 
 
-def _save(folder: str, name: str, shard: int, **arrays: np.ndarray) -> None:
-    """Write arrays so that a repeated task leaves the same complete files."""
+def _save(folder: str, name: str, shard: int, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write hashes and their rows of values so that a repeated task leaves the same complete files.
+
+    Few different rows of values occur, so each hash has the number of its row.
+    """
+    marks = fold(values.T.astype(np.uint64))
+    names = np.unique(marks)
+    number = np.searchsorted(names, marks)
+    one = np.empty(len(names), np.int64)
+    one[number] = np.arange(len(number))
+    arrays = {"keys": keys, "number": number.astype(np.min_scalar_type(len(names))), "values": values[one].astype(np.float64)}
     for part, values in arrays.items():
         path = f"{folder}/{name}-{part}-{shard:07d}.npy"
         own = f"{path}.{os.getpid()}-{os.urandom(4).hex()}"
@@ -147,24 +157,26 @@ def _merge_shard(level: int, bits: int, folder: str):
     """Add up one shard and save it; pass on what the next lower order needs."""
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         kind, shard = rows["kind"].iloc[0], int(rows["shard"].iloc[0])
+        if kind.startswith("sums"):
+            return rows
         parts = [unpack(p) for p in rows["packed"]]
         keys, words, sums = added(np.concatenate([w for w, _ in parts], axis=1),
                                   np.concatenate([v for _, v in parts], axis=1))
         out = []
         if kind == "contexts":
-            _save(folder, f"contexts{level + 1}", shard, keys=keys, values=sums.T.astype(np.float32))
+            _save(folder, f"contexts{level + 1}", shard, keys, sums.T)
         else:
             count, raw = sums[0], sums[-1]
-            values = sums.T if level == 1 else count
-            _save(folder, f"grams{level}", shard, keys=keys, values=values.astype(np.min_scalar_type(int(values.max()))))
+            _save(folder, f"grams{level}", shard, keys, sums.T if level == 1 else count[:, None])
             ones = [count == k for k in (1, 2, 3, 4)]
-            out.append({"kind": "sums", "shard": shard, "packed": None, "sums": [
+            out.append({"kind": f"sums{level}", "shard": shard, "packed": None, "sums": [
                 *(float(x.sum()) for x in ones), float(len(keys)), float(count.sum()), float(raw.sum())]})
             if level > 1:
                 context = fold(words[:-1])[None]
                 kinds = np.stack([count, ones[0], ones[1], count >= 3]).astype(np.int64)
                 out += _sharded("contexts", *added(context, kinds), bits)
-                before = np.where(words[0] == START, raw, 1)
+                # An n-gram at the start of a text has nothing before it to tell apart, so all its occurrences count.
+                before = np.where(words[1] == START, raw, 1)
                 out += _sharded("grams", *added(words[1:], np.stack([before, raw])), bits)
         return pd.DataFrame(out, columns=["kind", "shard", "packed", "sums"])
 
@@ -198,11 +210,12 @@ def train(docs: DataFrame, text_col: str = "text", *, order: int = 3, folder: st
     model = {"folder": place.path, "order": order, "bits": bits, "discounts": {}, "sums": {}}
     parts = texts.mapInPandas(_partial_counts(order, bits), PARTS)
     for level in range(order, 0, -1):
-        parts = stored(parts.groupBy("kind", "shard").applyInPandas(_merge_shard(level, bits, place.path), PARTS), "counts")
-        sums = parts.where("kind = 'sums'").select(*(F.sum(F.col("sums")[k]) for k in range(7))).first()
-        model["sums"][level] = [x or 0.0 for x in sums]
+        parts = parts.groupBy("kind", "shard").applyInPandas(_merge_shard(level, bits, place.path), PARTS)
+    sums = parts.where("kind <> 'contexts'").groupBy("kind").agg(F.array(*(F.sum(F.col("sums")[k]) for k in range(7))).alias("sums"))
+    found = {r["kind"]: r["sums"] for r in sums.collect()}
+    for level in range(order, 0, -1):
+        model["sums"][level] = found.get(f"sums{level}", [0.0] * 7)
         model["discounts"][level] = _discounts(np.array(model["sums"][level]))
-        parts = parts.where("kind <> 'sums'")
     return model
 
 
@@ -216,20 +229,20 @@ class LanguageModel:
         self.types, self.tokens = self.sums[1][4], self.sums[1][6]
         self.files: dict[str, list] = {}
 
-    def find(self, name: str, keys: np.ndarray, width: int = 0) -> np.ndarray:
+    def find(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
         """Values saved under the hashes, zero where there are none."""
         if name not in self.files:
-            paths = [[f"{self.folder}/{name}-{part}-{k:07d}.npy" for part in ("keys", "values")] for k in range(1 << self.bits)]
-            self.files[name] = [[np.load(p, mmap_mode="r") for p in both] if os.path.exists(both[1]) else None for both in paths]
+            paths = [[f"{self.folder}/{name}-{part}-{k:07d}.npy" for part in ("keys", "number", "values")] for k in range(1 << self.bits)]
+            self.files[name] = [[np.load(p, mmap_mode="r") for p in own] if os.path.exists(own[-1]) else None for own in paths]
         asked, back = np.unique(keys, return_inverse=True)
-        out = np.zeros((len(asked), width) if width else len(asked))
+        out = np.zeros((len(asked), width))
         shards = np.arange(1, 1 << self.bits, dtype=np.uint64) << np.uint64(64 - self.bits) if self.bits else []
         bounds = [0, *np.searchsorted(asked, shards), len(asked)]
         for files, a, b in zip(self.files[name], bounds, bounds[1:]):
             if files and b > a:
                 at = np.minimum(np.searchsorted(files[0], asked[a:b]), len(files[0]) - 1)
                 same = files[0][at] == asked[a:b]
-                out[a:b][same] = files[1][at[same]]
+                out[a:b][same] = files[2][files[1][at[same]]]
         return out[back]
 
     def discounted(self, level: int, counts: np.ndarray) -> np.ndarray:
@@ -248,7 +261,7 @@ class LanguageModel:
             words = grams[-level:]
             total, *kinds = self.find(f"contexts{level}", fold(fold(words[:-1])[None]), 4).T
             known = np.maximum(total, 1)
-            found = self.discounted(level, self.find(f"grams{level}", fold(words)))
+            found = self.discounted(level, self.find(f"grams{level}", fold(words), 1)[:, 0])
             p = np.where(total > 0, found / known + self.discounts[level][1:] @ np.array(kinds) / known * p, p)
         return p, raw
 
@@ -275,8 +288,10 @@ def score_texts(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col:
             yield out.assign(doc_id=rows["doc_id"].to_numpy(), train_tokens=int(own.tokens),
                              perplexity=10 ** (-out["score"] / out["n_tokens"]))
 
-    return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text")).mapInPandas(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, perplexity double")
+    texts = docs.select(id_text(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    scored = texts.mapInPandas(score, "doc_id string, n_tokens long, n_known long, train_tokens long, base_score double, "
+                                      "score double, perplexity double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

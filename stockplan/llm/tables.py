@@ -52,6 +52,11 @@ def kept_once(docs: DataFrame, decisions: DataFrame, id_col: str, text_col: str,
     return kept.select("row.*")
 
 
+def id_text(id_col: str) -> Column:
+    """The id as text: pandas would round whole numbers beside a null."""
+    return F.col(id_col).cast("string")
+
+
 def remainder(id_col: str, divisor: int) -> Column:
     """crc32 of the id's decimal text modulo `divisor`: a split of the rows that never changes.
 

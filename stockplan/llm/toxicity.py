@@ -82,8 +82,10 @@ def fit_chain(labelled: DataFrame, categories: list[str], *, min_docs: int = 5,
         models[category] = learner.fit(rows)
         if at + 1 < len(categories):
             fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS))
-            held = [_with_probability(learner.fit(rows.where(fold != k)), rows.where(fold == k), category)
-                    for k in range(FOLDS)]
+            # Very few rows may all lie in one fold; then there is nothing else to learn from.
+            others = [rows.where(fold != k) for k in range(FOLDS)]
+            held = [_with_probability(learner.fit(rows if own.isEmpty() else own), rows.where(fold == k), category)
+                    for k, own in enumerate(others)]
             rows = stored(reduce(DataFrame.union, held), "out-of-fold")
     return ToxicityChain(words, models)
 
@@ -102,7 +104,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, Column],
     names = list(categories)
     known = labels.select(F.col(id_col).alias("id"), *(c.cast("double").alias(n) for n, c in categories.items())).dropna()
     share = min(1.0, fit_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit(5), "id"), F.lit(1_000_000)) < share * 1_000_000).limit(fit_rows)
+    order = F.xxhash64(F.lit(5), "id")
+    chosen = known.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000).orderBy(order, *known.columns).limit(fit_rows)
     labelled = stored(texts.join(F.broadcast(chosen), "id"), "labelled")
     if labelled.isEmpty():
         scored = texts.select("id", *(F.lit(0.0).alias(f"p_{n}") for n in names))

@@ -7,6 +7,7 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,7 +21,10 @@ TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 BLANKS = re.compile(r"[^\S\n]+")
-RECORDS = ("key long, record_type string, record_id string, refers_to string, target_uri string, date string, "
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[^\r\n]*\r\n")
+# Content types that hold text; a response without a type is taken for text.
+TEXT_TYPE = re.compile(r"\s*(?:$|text/|application/(?:[\w.-]+\+)?(?:xml|json|xhtml))", re.I)
+RECORDS = ("key string, record_type string, record_id string, refers_to string, target_uri string, date string, "
            "source_headers map<string,string>, source_digest string, content_type string, block_digest string, content string")
 
 
@@ -46,6 +50,25 @@ def split_response(block: bytes) -> tuple[dict[str, str], bytes]:
     return headers, body
 
 
+def unpacked(headers: dict[str, str], body: bytes) -> bytes:
+    """The body without its chunk sizes and compression; what cannot be unpacked stays as it is."""
+    if "chunked" in headers.get("transfer-encoding", "").lower():
+        parts, at = [], 0
+        while (size := CHUNK.match(body, at)) and int(size[1], 16):
+            parts.append(body[size.end():size.end() + int(size[1], 16)])
+            at = size.end() + int(size[1], 16) + 2
+        body = b"".join(parts) if size or parts else body
+    for coding in reversed(headers.get("content-encoding", "").lower().replace(" ", "").split(",")):
+        if coding in ("gzip", "x-gzip", "deflate"):
+            for window in (47, -15):  # gzip or zlib by its header, else bare deflate
+                try:
+                    body = zlib.decompressobj(window).decompress(body)
+                    break
+                except zlib.error:
+                    continue
+    return body
+
+
 def decoded(headers: dict[str, str], body: bytes) -> str:
     """The body as text, by the charset that its header or its first bytes name, else UTF-8."""
     named = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(body[:1024].decode("latin-1"))
@@ -77,8 +100,9 @@ def derivatives(responses: DataFrame, key_col: str = "key") -> DataFrame:
     `responses` has a key, `record_id`, `target_uri`, `date` and `block`, the bytes
     of the HTTP response.  Both records refer to the response's id and carry its
     URI, date, HTTP headers and block digest beside a digest of their own.  Ids
-    follow from the response's id, so reruns give the same records.  A null or
-    empty block gives records without content; a null record id stays null in
+    follow from the response's id, so reruns give the same records.  Chunked and
+    compressed (gzip, deflate) bodies are unpacked.  A null or empty block and a
+    body that is no text, such as an image, give records without content; a null record id stays null in
     `refers_to`.  Repeated responses give repeated records.
     """
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -87,7 +111,8 @@ def derivatives(responses: DataFrame, key_col: str = "key") -> DataFrame:
             for key, source, uri, date, block in rows.itertuples(index=False):
                 block = block or b""
                 headers, body = split_response(block)
-                page = decoded(headers, body)
+                readable = TEXT_TYPE.match(headers.get("content-type", ""))
+                page = decoded(headers, unpacked(headers, body)) if readable else ""
                 for kind, form, content in (("metadata", "application/warc-fields", page_fields(page)),
                                             ("conversion", "text/plain; charset=utf-8", plain_text(page))):
                     own = uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {source} {key}")
@@ -95,18 +120,25 @@ def derivatives(responses: DataFrame, key_col: str = "key") -> DataFrame:
                                 digest(content.encode("utf-8", "replace")), content))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RECORDS.split(", ")])
 
-    read = responses.select(F.col(key_col).cast("long").alias("key"), "record_id", "target_uri",
+    read = responses.select(F.col(key_col).cast("string").alias("key"), "record_id", "target_uri",
                             F.col("date").cast("string").alias("date"), F.col("block").cast("binary").alias("block"))
-    return read.mapInPandas(convert, RECORDS).withColumnRenamed("key", key_col)
+    made = read.mapInPandas(convert, RECORDS).withColumn("key", F.col("key").cast("long"))
+    return made.withColumnRenamed("key", key_col)
 
 
 def record_text() -> Column:
-    """A derived record as it stands in a WARC file, without the blank lines that end it."""
+    """A derived record as it stands in a WARC file, without the blank lines that end it.
+
+    HTTP headers and digest of the response follow as extension fields that begin with `X-Source-`.
+    """
+    sources = F.transform(F.map_entries(F.coalesce("source_headers", F.create_map())), lambda h: F.concat(
+        F.lit("X-Source-"), h["key"], F.lit(": "), h["value"], F.lit("\r\n")))
     header = lambda name, value: F.when(value.isNotNull(), F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))).otherwise("")
     return F.concat(
         F.lit("WARC/1.1\r\n"), header("WARC-Type", F.col("record_type")), header("WARC-Record-ID", F.col("record_id")),
         header("WARC-Refers-To", F.col("refers_to")), header("WARC-Target-URI", F.col("target_uri")),
         header("WARC-Date", F.col("date")), header("WARC-Block-Digest", F.col("block_digest")),
+        header("X-Source-Block-Digest", F.col("source_digest")), F.array_join(sources, ""),
         header("Content-Type", F.col("content_type")),
         header("Content-Length", F.octet_length("content").cast("string")), F.lit("\r\n"), F.col("content"))
 

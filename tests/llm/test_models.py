@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -42,6 +43,47 @@ def test_scores_count_tokens_and_prefer_the_model(spark):
     assert got[0]["score"] > got[0]["base_score"]
 
 
+class PlainModel:
+    """Interpolated modified Kneser-Ney, counted with dictionaries."""
+
+    def __init__(self, texts, order, discounts):
+        self.order, self.discounts = order, discounts
+        sentences = [["<s>"] * (order - 1) + (t or "").lower().split() + ["</s>"] for t in texts]
+        grams = lambda n: [tuple(s[k:k + n]) for s in sentences for k in range(len(s) - n + 1) if s[k + n - 1] != "<s>"]
+        self.counts = {order: Counter(grams(order))}
+        for n in range(order - 1, 0, -1):
+            raw, before = Counter(grams(n)), Counter(g[1:] for g in set(grams(n + 1)))
+            self.counts[n] = {g: raw[g] if g[0] == "<s>" else before[g] for g in raw}
+        self.types = len(self.counts[1])
+
+    def probability(self, gram):
+        n, lower = len(gram), 1 / (self.types + 1)
+        if n > 1:
+            lower = self.probability(gram[1:])
+        after = [c for g, c in self.counts[n].items() if g[:-1] == gram[:-1]]
+        if not after:
+            return lower
+        cut = lambda c: self.discounts[n][min(c, 3)]
+        own = self.counts[n].get(gram, 0)
+        return (own - cut(own) + sum(map(cut, after)) * lower) / sum(after)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_equal_a_plain_model(spark, order):
+    rng = random.Random(3)
+    texts = [" ".join(rng.choices("abcdefgh", weights=range(1, 9), k=rng.randint(0, 12))) for _ in range(80)] + ["a b c"] * 5
+    big = (1 << 60) + 1
+    docs = spark.createDataFrame([(None, None), (big, "c a new b"), *enumerate(texts)], SCHEMA)
+    model = ngram_lm.train(docs.where("doc_id < 1000"), order=order)
+    plain = PlainModel(texts, order, {int(k): d for k, d in model["discounts"].items()})
+    got = {r["doc_id"]: r["score"] for r in ngram_lm.score_texts(docs, model).collect()}
+    assert set(got) == {None, big, *range(len(texts))}
+    for i, text in [(None, ""), (big, "c a new b"), *enumerate(texts)]:
+        words = ["<s>"] * (order - 1) + text.split() + ["</s>"]
+        want = sum(math.log10(plain.probability(tuple(words[k:k + order]))) for k in range(len(words) - order + 1))
+        assert got[i] == pytest.approx(want, rel=1e-6)
+
+
 def test_packed_counts_round_trip():
     rng = np.random.default_rng(0)
     words = rng.integers(0, 1 << 63, 50, dtype=np.uint64)[rng.integers(0, 50, (2, 400))]
@@ -58,9 +100,10 @@ def test_language_mixtures(spark):
     rows = [(i, text("abcde" if i % 2 else "fghij", 40), "one" if i % 2 else "two") for i in range(60)]
     train = spark.createDataFrame([*rows, (99, "xyz", None)], SCHEMA + ", lang string")
     model = language.learn_languages(train)
-    asked = [(0, text("abcde", 30)), (1, text("fghij", 30)), (2, f"{text('abcde', 70)} {text('fghij', 30)}"), (3, None), (4, "12 %")]
+    asked = [(0, text("abcde", 30)), (1, text("fghij", 30)), (2, f"{text('abcde', 70)} {text('fghij', 30)}"), (3, None), (4, "12 %"),
+             (5, "½ ² ③"), (None, text("abcde", 9)), ((1 << 60) + 1, text("abcde", 9))]
     got = {r["doc_id"]: r for r in language.identify_languages(spark.createDataFrame(asked, SCHEMA), model).collect()}
-    assert [got[i]["lang_pred"] for i in range(5)] == ["one", "two", "one", "und", "und"]
+    assert [got[i]["lang_pred"] for i in [*range(6), None, (1 << 60) + 1]] == ["one", "two", "one", "und", "und", "und", "one", "one"]
     assert got[2]["languages"]["two"] == pytest.approx(0.3, abs=0.05) and len(got[0]["languages"]) == 1
     assert got[3]["score"] == 0
 
@@ -109,6 +152,13 @@ def test_toxicity_chain(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, labels.where("false"), {"toxic": F.col("toxic")}).collect()} == {0.0}
 
 
+def test_toxicity_from_a_single_label(spark):
+    docs = spark.createDataFrame([(1, "vile words"), (2, "other words")], SCHEMA)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, toxic int, quality int")
+    got = toxicity.toxicity(docs, labels, {"toxic": F.col("toxic"), "spam": F.col("toxic") * (1 - F.col("quality"))})
+    assert got.count() == 2
+
+
 def test_corpus_is_scored_with_two_words_of_context(spark, sf0001):
     docs = ngram_lm.corpus_table(spark, sf0001, "documents")
     model = ngram_lm.train(docs.where(ngram_lm.remainder("doc_id", 10) != 0), order=3)

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -43,11 +44,11 @@ def test_leaks_exact_and_edited(spark):
     benchmark = [*((k, " ".join(i)) for k, i in enumerate(items)), (8, None), (9, ""), (10, "solo"), (11, " ".join(items[0]))]
     docs = spark.createDataFrame(docs, "doc_id long, text string")
     benchmark = spark.createDataFrame(benchmark, "item_id long, text string")
-    got = {(r["doc_id"], r["item_id"]): r for r in decontaminate.leaks(docs, benchmark).collect()}
+    got = {(r["doc_id"], r["item_id"]): r for r in decontaminate.leaks(docs, benchmark, least_words=1).collect()}
     assert set(got) == {(0, 0), (0, 11), (1, 1), (5, 2), (6, 10)}
     assert (got[0, 0]["start"], got[0, 0]["end"], got[0, 0]["score"]) == (50, 80, 1.0)
     assert 0.7 < got[1, 1]["score"] < 1
-    clean = decontaminate.without_leaks(docs, benchmark)
+    clean = decontaminate.without_leaks(docs, benchmark, least_words=1)
     assert {r["doc_id"] for r in clean.collect()} == {2, 3, 4, 7} and clean.columns == docs.columns
     assert decontaminate.leaks(docs, benchmark.where("false")).count() == 0
     assert decontaminate.leaks(docs.where("false"), benchmark).count() == 0
@@ -65,7 +66,7 @@ def test_leaks_with_many_edits_and_fragments(spark):
     docs = spark.createDataFrame([(k, " ".join(["before"] * 9 + d + ["after"] * 9)) for k, d in enumerate(docs)],
                                  "doc_id long, text string")
     benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
-    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark).collect()}
+    got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark, least_words=1).collect()}
     assert got == {(0, 0): 0.7, (1, 1): 0.55, (2, 2): 0.55, (3, 3): 1.0, (4, 3): 0.55}
 
 
@@ -73,9 +74,9 @@ def test_items_without_an_id_are_found(spark):
     docs = spark.createDataFrame([(0, "one two three four"), (1, "something else")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(None, "one two three"), (5, "two three four"), (None, "three four")],
                                       "item_id long, text string")
-    got = [(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, benchmark).collect()]
+    got = [(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, benchmark, least_words=1).collect()]
     assert got == [(0, 5), (0, None), (0, None)]
-    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark).collect()] == [1]
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark, least_words=1).collect()] == [1]
 
 
 def test_leaks_equal_a_search_of_every_text(spark):
@@ -86,7 +87,7 @@ def test_leaks_equal_a_search_of_every_text(spark):
     docs = spark.createDataFrame([(k, " ".join(d)) for k, d in enumerate(docs)], "doc_id long, text string")
     benchmark = spark.createDataFrame([(k, " ".join(i)) for k, i in enumerate(items)], "item_id long, text string")
     for least in (0.5, 0.7):
-        got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark, least=least).collect()}
+        got = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.leaks(docs, benchmark, least=least, least_words=1).collect()}
         assert got == {pair: score for pair, score in best.items() if score >= least}
 
 
@@ -141,13 +142,58 @@ def test_derived_records(spark, tmp_path):
     for r in (got[1, "conversion"], got[1, "metadata"]):
         assert (r["refers_to"], r["source_headers"]["x-a"], r["source_digest"]) == ("<urn:1>", "1, 2", warc.digest(block))
     assert got[2, "conversion"]["content"] == "" and got[2, "conversion"]["refers_to"] is None
+    assert got[1, "conversion"]["source_headers"]["content-type"] == "text/html; charset=latin-1"
     warc.write_warc(made.where("key = 1").coalesce(1), str(tmp_path / "out"))
     data = gzip.decompress(next((tmp_path / "out").glob("part-*")).read_bytes())
     for _ in range(2):
         head, _, rest = data.partition(b"\r\n\r\n")
         size = int(next(line for line in head.split(b"\r\n") if line.startswith(b"Content-Length")).split()[1])
         fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        assert (fields["X-Source-x-a"], fields["X-Source-Block-Digest"]) == ("1, 2", warc.digest(block))
         assert head.startswith(b"WARC/1.1") and fields["WARC-Block-Digest"] == warc.digest(rest[:size])
         assert rest[size:size + 4] == b"\r\n\r\n"
         data = rest[size + 4:]
     assert not data
+
+
+def test_ordinary_phrases_are_no_copies_of_short_items(spark):
+    docs = spark.createDataFrame([(0, "He asked what is the best way to cook rice in Paris"), (1, "so ka ra su no vi pe do gi lo")],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(0, "What is the capital of France?"), (1, "Paris"), (2, "ka ra su no vi pe do gi")],
+                                      "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs, benchmark).collect()] == [(1, 2)]
+    assert [r["doc_id"] for r in decontaminate.without_leaks(docs, benchmark).collect()] == [0]
+
+
+def test_compression_decides_between_licences(spark, monkeypatch):
+    """Made-up wordings that share their opening; without the saved bytes the shorter one would win."""
+    start = "licensed under terms that were agreed upon by all of the authors"
+    rest = " and may be copied changed sold and passed on as long as this notice stays in place"
+    docs = spark.createDataFrame([(None, start + rest), ((1 << 60) + 1, start + rest)], "doc_id long, text string")
+    scan = lambda: [(r["doc_id"], r["license"]) for r in licenses.license_notices(
+        docs, notices=[("short", start), ("long", start + rest)]).collect()]
+    assert scan() == [(None, "long"), ((1 << 60) + 1, "long")]
+    matcher = licenses.NoticeMatcher([("short", start), ("long", start + rest)], 0.2, 0.25)
+    assert matcher.find(start + rest)[0][1] == "long"
+    matcher.compressed = lambda k, words: (100, 50)
+    assert matcher.find(start + rest)[0][1] == "short"
+
+
+def test_ids_beside_a_null_stay_exact(spark):
+    ids = [None, (1 << 60) + 1]
+    pages = spark.createDataFrame([(i, "<urn:1>", None, None, bytearray(b"text")) for i in ids],
+                                  "key long, record_id string, target_uri string, date string, block binary")
+    assert {r["key"] for r in warc.derivatives(pages).collect()} == set(ids)
+
+
+def test_packed_bodies_and_images(spark):
+    page = "<p>Grüße</p>".encode()
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(part), part) for part in (packed[:7], packed[7:])) + b"0\r\n\r\n"
+    blocks = {1: (b"Content-Encoding: gzip", packed), 2: (b"Transfer-Encoding: chunked\r\nContent-Encoding: gzip", chunked),
+              3: (b"Content-Encoding: deflate", zlib.compress(page)), 4: (b"Content-Encoding: gzip", page),
+              5: (b"Content-Type: image/png", page), 6: (b"Content-Type: application/xhtml+xml", page)}
+    rows = [(k, bytearray(b"HTTP/1.1 200 OK\r\n" + head + b"\r\n\r\n" + body)) for k, (head, body) in blocks.items()]
+    pages = spark.createDataFrame(rows, "key long, block binary").selectExpr("*", "'r' record_id", "'u' target_uri", "'d' date")
+    got = {r["key"]: r["content"] for r in warc.derivatives(pages).where("record_type = 'conversion'").collect()}
+    assert got == dict.fromkeys(blocks, "Grüße") | {5: ""}
