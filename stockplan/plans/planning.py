@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
-from stockplan.functions.parsing import strip_text
-from stockplan.operators import alerts, clean, ranking, risk
+from stockplan.operators import alerts, clean, codes, ranking, risk
 from stockplan.operators.aggregates import inventory_kpis as _inventory_kpis
 from stockplan.operators.aggregates import risk_distribution as _risk_distribution
+from stockplan.operators.forecast import MovingAverage, forecast
+from stockplan.operators.series import demand_series, monthly_units
 from stockplan.operators.series import monthly_demand as _monthly_demand
-from stockplan.plans.common import PLANNING_DATE, Inputs
-from stockplan.session import new_run_dir
+from stockplan.plans.common import HORIZON, PLANNING_DATE, Inputs
+from stockplan.session import materialize, new_run_dir
 from stockplan.sources.sinks import write_table
 from stockplan.sources.tables import read_csv_exports
 
@@ -127,7 +128,7 @@ def unmatched_sales_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     in case or surrounding white space, if there is one.
     """
     inp = Inputs(spark, data_dir)
-    plain = lambda sku: F.lower(strip_text(sku))
+    plain = codes.plain_code
     sold = inp.sales.where("sku is not null").groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("units_sold").cast("bigint").alias("units"),
         F.sum("total").cast("decimal(28,2)").alias("revenue"), F.max("sale_ts").alias("last_sale"))
@@ -170,6 +171,35 @@ def stockout_risk_run(spark: SparkSession, data_dir: str, as_of: str = PLANNING_
     return _risk_sorted(_written(spark, risk_table(inp, as_of), os.path.join(out_dir, "risk")))
 
 
+def replan_mistyped_codes(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE,
+                          out_dir: str | None = None) -> DataFrame:
+    """Stockout risk with the sales under mistyped codes counted for the products they mean.
+
+    Demand and risk without these sales stand beside it, and the codes that were
+    corrected.  Also writes `corrections` (every unlisted code with its correction) and
+    `ambiguous` (codes that could mean several products, which are left alone).
+    """
+    inp = Inputs(spark, data_dir)
+    out_dir = out_dir or new_run_dir(spark, "replan_mistyped_codes")
+    sold = clean.clean_sales(inp.raw("invoice_lines"), dedupe=False).select("sku")
+    meanings = _written(spark, codes.code_meanings(sold, inp.inventory), os.path.join(out_dir, "code_meanings"))
+    write_table(meanings.select("sku", "corrected_sku"), os.path.join(out_dir, "corrections"))
+    write_table(meanings.where(F.size("candidates") > 1).select("sku", "candidates"), os.path.join(out_dir, "ambiguous"))
+
+    monthly = materialize(monthly_units(inp.history(as_of)))
+    corrected = codes.with_corrected_codes(monthly, meanings).groupBy("sku", "month_end").agg(F.sum("units").alias("units"))
+    before, after = (risk.stockout_risk(inp.inventory, forecast(demand_series(units), MovingAverage(), HORIZON), sort=False)
+                     for units in (monthly, corrected))
+    before = before.select(F.col("sku").alias("_sku"), F.col("total_demand").alias("total_demand_before"),
+                           F.col("risk").alias("risk_before"))
+    meant = (meanings.where(F.col("corrected_sku").isNotNull()).groupBy(F.col("corrected_sku").alias("_meant"))
+             .agg(F.sort_array(F.collect_list("sku")).alias("corrected_codes")))
+    rows = (after.join(before, F.col("sku").eqNullSafe(F.col("_sku"))).join(meant, F.col("sku") == F.col("_meant"), "left")
+            .withColumn("corrected_codes", F.coalesce("corrected_codes", F.array().cast("array<string>")))
+            .drop("_sku", "_meant"))
+    return _risk_sorted(_written(spark, rows, os.path.join(out_dir, "risk")))
+
+
 def risk_outcomes(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE, days: int = 90,
                   out_dir: str | None = None) -> DataFrame:
     """How the stockout risk classes held up against the stock counted afterwards.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +13,11 @@ from stockplan.functions import text as T
 from stockplan.operators import aggregates as agg
 from stockplan.operators import answers as A
 from stockplan.operators import questions as Q
-from stockplan.operators import ranking, risk
+from stockplan.operators import clean, ranking, risk
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.plans.reporting import write_period_reports
 from stockplan.session import checkpoint_dir, materialize, new_run_dir
+from stockplan.sources.tables import read_csv_exports
 
 
 def _questions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,6 +138,26 @@ def answer_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return Answering(spark, data_dir).inventory()
 
 
+def answer_from_exports(spark: SparkSession, stock_dir: str, questions_dir: str, name: str | None = None,
+                        out_dir: str | None = None) -> DataFrame:
+    """Answer stock questions from a stock sheet and a question log that were exported as CSV files.
+
+    Saves the cleaned inventory and the annotated questions as the catalogue tables
+    `<name>_inventory` and `<name>_questions` (a new name by default) and answers from
+    these alone.  Both exports are checked for missing headers before anything is
+    written.  Of repeated codes the first counts, by file name and then by row.
+    """
+    stock = read_csv_exports(spark, stock_dir, clean.INVENTORY_REQUIRED, numbered=True)
+    log = read_csv_exports(spark, questions_dir, ("question_id", "text", "asked_at"))
+    log = log.select(F.col("question_id").cast("bigint").alias("question_id"), "text",
+                     F.col("asked_at").cast("timestamp_ntz").alias("asked_at"))
+    out_dir = out_dir or new_run_dir(spark, "answer_from_exports")
+    name = name or f"exports_{uuid.uuid4().hex}"
+    for part, rows in (("inventory", clean.clean_inventory(stock)), ("questions", Q.annotate_questions(log))):
+        rows.write.option("path", os.path.join(out_dir, part)).saveAsTable(f"{name}_{part}")
+    return A.answer_inventory(spark.table(f"{name}_questions"), ranking.with_stock_status(spark.table(f"{name}_inventory")))
+
+
 def answer_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stockout-risk questions: one product's risk with advice, or a ranked list."""
     return Answering(spark, data_dir).risk()

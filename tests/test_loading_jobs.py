@@ -9,7 +9,7 @@ import os
 import pytest
 
 from stockplan.operators import risk
-from stockplan.plans import planning
+from stockplan.plans import planning, questions
 
 LINES = ("row_no bigint, product_code string, units_sold string, sale_date string, invoice_id string, total string, "
          "loaded_at timestamp_ntz")
@@ -68,3 +68,20 @@ def test_risk_outcomes(spark):
     got = {r["sku"]: (r["counts"], r["lowest_stock"], r["days_to_zero"])
            for r in risk.risk_outcomes(rows, edits, "2024-10-01 00:00:00").collect()}
     assert got == {"A": (3, -1, 1.5), "B": (0, None, None), None: (0, None, None)}
+
+
+def test_questions_are_answered_from_exports(spark, tmp_path):
+    """Made-up exports: the first row of a code counts, by file name and then from top to bottom."""
+    header = [" SKU", "Product", "Minimum Stock", "Current Stock ", "Last Update Date", "Notes"]
+    write_csv(str(tmp_path / "stock/b.csv"), header, [["KT-1", "late", 1, 9, "2024-01-01", ""], ["KT-2", "B", 1, 4, "", " x "]])
+    write_csv(str(tmp_path / "stock/a.csv"), header, [["KT-1", "Déjà, \"vu\"\nlong", 1, 5, "2024-01-01", ""], ["KT-1", "later", 1, 7, "", ""]] * 9)
+    write_csv(str(tmp_path / "log/a.csv"), ["asked_at", "text", "question_id"],
+              [["2024-07-01 10:00:00.123456", "how many units of KT-1 are in stock?", 1], ["2024-07-01 10:00:00", "inventory in stock", 2]])
+    got = questions.answer_from_exports(spark, str(tmp_path / "stock"), str(tmp_path / "log"), "made_up", str(tmp_path / "out"))
+    assert [(r["question_id"], r["rank"], r["sku"], r["product"], r["current_stock"]) for r in got.collect()] == [
+        (1, 1, "KT-1", 'Déjà, "vu"\nlong', 5), (2, 1, "KT-2", "B", 4), (2, 2, "KT-1", 'Déjà, "vu"\nlong', 5)]
+    assert spark.table("made_up_questions").where("question_id = 1").first()["asked_at"].microsecond == 123456
+    write_csv(str(tmp_path / "log/b.csv"), ["asked_at", "question_id"], [["2024-07-01", 3]])
+    with pytest.raises(ValueError, match="b.csv.*text"):
+        questions.answer_from_exports(spark, str(tmp_path / "stock"), str(tmp_path / "log"), "missing", str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists() and not spark.catalog.tableExists("missing_inventory")
