@@ -188,9 +188,9 @@ def extract_date_range(norm: Column | str, asked_at: Column | str) -> Column:
 
     def month_of(part: Column) -> Column:
         """First of the month that `part` names, in its own year or else the year of asking."""
-        named = F.filter(F.split(part, r"\s+"), lambda word: word.isin([name for name, _ in MONTHS]))
+        named = _nonempty(F.regexp_extract(part, rf"(?U:\b)({_MONTH_ALT})(?U:\b)", 1))
         year = F.coalesce(_nonempty(F.regexp_extract(part, r"20\d{2}", 0)).cast("int"), F.year(at))
-        return F.make_date(year, _month_number(F.get(named, 0)), F.lit(1))
+        return F.make_date(year, _month_number(named), F.lit(1))
 
     from_month, to_month = month_of(first_part), month_of(second_part)
     span = F.struct(from_month.cast("timestamp_ntz").alias("start"), _last_moment(F.last_day(to_month)).alias("end"))

@@ -356,15 +356,16 @@ def forecast(series: DataFrame, model, horizon: int = 3, keys: Sequence[str] = (
 
 def model_from_settings(row: dict):
     """The model object for one row of a model grid."""
+    def weight(name: str, default: float) -> float:
+        v = row.get(name)
+        return default if v is None or math.isnan(v) else float(v)
+
     kind = row["model_type"]
     if kind == "Moving Average":
         return MovingAverage(window_size=int(row.get("window_size") or 3))
     if kind == "Exponential Smoothing":
-        return ExponentialSmoothing(smoothing_level=float(row.get("smoothing_level") or 0.3))
+        return ExponentialSmoothing(smoothing_level=weight("smoothing_level", 0.3))
     if kind == "Holt-Winters":
-        def weight(name, default):
-            v = row.get(name)
-            return default if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
         return HoltWinters(seasonal_periods=int(row.get("seasonal_periods") or 12),
                            trend=row.get("trend"), seasonal=row.get("seasonal"),
                            smoothing_level=weight("smoothing_level", 0.3),

@@ -1,11 +1,9 @@
 """Annotating a question log and resolving the products questions name.
 
 Annotation is one projection over the log.  Product lookup is an exact SKU
-join first; a name is matched as a case-insensitive substring of product
-names.  A substring join would otherwise compare every question with every
-product, so candidates are found by an equi-join on the name's rarest
-character trigram (a product that contains the name contains each of its
-trigrams), and `contains` is checked only on those candidates.
+join first; a name is matched as a case-insensitive part of product names,
+through a sorted index (see `name_index`), so that no question is compared with
+every product.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions import text as T
+from stockplan.operators.name_index import first_with_text
 from stockplan.session import materialize
 
 
@@ -45,44 +44,16 @@ def annotate_questions(questions: DataFrame) -> DataFrame:
     )
 
 
-def _grams(col: Column, k: int | Column) -> Column:
-    """Distinct character k-grams of a lower-cased text."""
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), F.greatest(F.length(col) - k + 1, F.lit(1))),
-                                        lambda i: F.substring(col, i, k)))
-
-
-def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str,
-                  key: str | None = None, slices: int = 16) -> DataFrame:
+def _name_matches(names: DataFrame, items: DataFrame, id_col: str, name_col: str, key: str | None = None) -> DataFrame:
     """(question_id, item id) of the first item whose name contains the asked name.
 
-    `names` has question_id and needle (lower-cased, non-empty).  Each distinct
-    needle is looked up once among the distinct item names.  A needle of length
-    L uses k-grams with k = min(L, 3): names are exploded into their distinct
-    1-, 2- and 3-grams, each needle picks its rarest k-gram, and the two meet
-    in one equi-join on (k, gram); candidates are then checked with `contains`.
-    The names that share a common gram are spread over `slices` tasks.
+    `names` has question_id and needle (lower-cased, non-empty); with a `key`, only
+    items of the same key count.
     """
     keys = [key] if key else []
-    hays = (items.where(F.col(name_col).isNotNull()).groupBy(*keys, F.lower(F.col(name_col)).alias("hay"))
-            .agg(F.min(id_col).alias("_id")))
-    by_k = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), _grams(F.col("hay"), k).alias("grams"))
-                               for k in (1, 2, 3)])).alias("kg")
-    item_grams = (hays.select(*keys, "_id", "hay", by_k)
-                  .where(F.length("hay") >= F.col("kg.k"))
-                  .select(*keys, "_id", "hay", F.col("kg.k").alias("k"), F.explode("kg.grams").alias("gram")))
-    freq = item_grams.groupBy("k", "gram").agg(F.count(F.lit(1)).alias("df"))
-    k = F.least(F.length("needle"), F.lit(3))
-    need_grams = names.select(*keys, "needle").distinct().select(
-        *keys, "needle", k.alias("k"), F.explode(_grams(F.col("needle"), k)).alias("gram"))
-    rarest = (need_grams.join(freq, ["k", "gram"], "left")
-              .groupBy(*keys, "needle", "k")
-              .agg(F.min_by("gram", F.struct(F.coalesce("df", F.lit(0)), "gram")).alias("gram"))
-              .withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))))
-    found = (rarest.join(item_grams.withColumn("_slice", F.pmod(F.xxhash64("_id"), F.lit(slices)).cast("int")),
-                         ["k", "gram", "_slice", *keys])
-             .where(F.col("hay").contains(F.col("needle")))
-             .groupBy(*keys, "needle").agg(F.min("_id").alias("_id")))
-    return names.join(found, [*keys, "needle"]).select("question_id", "_id")
+    listed = items.where(F.col(name_col).isNotNull()).select(*keys, F.col(id_col).alias("id"), F.lower(name_col).alias("name"))
+    found = first_with_text(listed, names.select(*keys, F.col("needle").alias("text")), key)
+    return names.join(found.withColumnRenamed("text", "needle"), [*keys, "needle"]).select("question_id", F.col("id").alias("_id"))
 
 
 def lookup_items(asked: DataFrame, items: DataFrame, id_col: str = "row_id", sku_col: str = "sku",

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import sku_order
 from stockplan.operators import aggregates as agg
-from stockplan.operators import clean, periods, ranking, risk
+from stockplan.operators import clean, periods, ranking, risk, rollups
 from stockplan.plans.common import PLANNING_DATE, Inputs
 from stockplan.plans.planning import risk_table
 from stockplan.session import materialize, new_run_dir
@@ -98,6 +99,22 @@ def rolling_product_counts(spark: SparkSession, data_dir: str, lengths: tuple[in
     return counts.select("period_id.day", "period_id.days", "products").orderBy("day", "days")
 
 
+def trailing_sales_summary(spark: SparkSession, data_dir: str, lengths: tuple[int, ...] = (1, 3, 12),
+                           out_dir: str | None = None) -> DataFrame:
+    """Units, revenue and invoices of the month, quarter and year up to each month with sales.
+
+    Writes the monthly figures and invoice sets once; the periods are added up from these tables alone.
+    """
+    sales = Inputs(spark, data_dir).sales
+    out_dir = out_dir or new_run_dir(spark, "trailing_sales_summary")
+    tables = {"monthly_totals": rollups.monthly_totals(sales), "monthly_invoices": rollups.monthly_invoices(sales)}
+    for name, table in tables.items():
+        write_table(table, os.path.join(out_dir, name))
+    totals, invoices = (spark.read.parquet(os.path.join(out_dir, name)) for name in tables)
+    parts = [rollups.trailing_figures(totals, invoices, n).select(F.lit(n).alias("months"), "*") for n in lengths]
+    return reduce(DataFrame.union, parts).orderBy("months", "period_end")
+
+
 def forecast_by_period(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE) -> DataFrame:
     """Product-by-month matrix of moving-average forecast units, 0 in empty cells."""
     matrix = agg.forecast_by_period(Inputs(spark, data_dir).moving_average(as_of))

@@ -119,3 +119,13 @@ def test_lookup_with_many_questions_for_one_common_name(spark):
         spark.createDataFrame([(q, None, n) for q, n in enumerate(names)], "question_id bigint, sku string, product_name string"),
         spark.createDataFrame(items, "row_id bigint, sku string, product string")).collect()}
     assert got == {q: min((i for i, _, p in items if n.lower() in p.lower()), default=None) for q, n in enumerate(names)}
+
+
+def test_months_between_end_at_word_boundaries(spark):
+    """Made-up questions; the full stop is no part of the month."""
+    texts = ["sales between january and march.", "sales between late Jan. 2023 and sept", "sales between janitors and march"]
+    qs = spark.createDataFrame([(i, t, dt.datetime(2024, 4, 1)) for i, t in enumerate(texts)],
+                               "question_id bigint, text string, asked_at timestamp_ntz")
+    got = [r["date_range"] for r in Q.annotate_questions(qs).orderBy("question_id").collect()]
+    assert [r and tuple(r) for r in got] == [
+        (dt.datetime(2024, 1, 1), dt.datetime(2024, 3, 31, 23, 59, 59)), (dt.datetime(2023, 1, 1), dt.datetime(2024, 9, 30, 23, 59, 59)), None]
