@@ -164,7 +164,8 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 def keep_good(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
               label_col: str = "quality") -> DataFrame:
     """The rows of `docs` that score one half or more, with their columns as they are."""
-    model, _ = _fitted(docs, labels, id_col, text_col, label_col)
+    learnt = docs.where(remainder(id_col, 3) != 1)  # the others' statistics are only needed once, below
+    model, _ = _fitted(learnt, labels, id_col, text_col, label_col)
 
     @F.pandas_udf("boolean")
     def good(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
