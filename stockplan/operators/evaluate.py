@@ -49,6 +49,36 @@ def error_metrics(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("data_points"))
 
 
+def past_forecasts(lines: DataFrame, first_date: str, last_date: str, model, horizon: int = 3) -> DataFrame:
+    """Forecasts of each month's first day from `first_date` to `last_date`, as planning saw the sales then.
+
+    `forecast_units` uses only lines loaded before the planning date, `hindsight_units`
+    all lines sold before it; `actual_units` is what was sold in the forecast month.
+    Forecasts for months before the planning date are left out.
+
+    Lines are summed once per product, month of sale and month of loading; all planning dates start from these sums.
+    """
+    loaded = F.trunc("loaded_at", "month").alias("loaded_month")
+    months = materialize(lines.groupBy("sku", F.last_day("sale_ts").alias("month_end"), loaded)
+                         .agg(F.sum("units_sold").cast("bigint").alias("units")))
+    span = F.sequence(F.lit(first_date).cast("date"), F.lit(last_date).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    dates = F.broadcast(lines.sparkSession.range(1).select(F.explode(span).alias("planning_date")))
+    sold = months.join(dates, F.col("month_end") < F.col("planning_date"))
+    in_time = F.coalesce(F.col("loaded_month") < F.col("planning_date"), F.lit(False))
+    seen = sold.withColumn("hindsight", F.explode(F.when(in_time, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    keys = ("planning_date", "hindsight", "sku")
+    series = demand_series(seen.groupBy(*keys, "month_end").agg(F.sum("units").alias("units")), keys)
+    made = materialize(predict(model.fit(series, horizon, keys), keys)
+                       .where((F.col("forecast_date") >= F.col("planning_date"))
+                              & (F.col("forecast_date") < F.add_months("planning_date", horizon))))
+    by = ["planning_date", "sku", "forecast_date"]
+    known = made.where("not hindsight").select(*by, "forecast_units")
+    actual = months.groupBy("sku", F.col("month_end").alias("forecast_date")).agg(F.sum("units").alias("actual_units"))
+    return (made.where("hindsight").select(*by, F.col("forecast_units").alias("hindsight_units"))
+            .join(known, by, "left").join(actual, ["sku", "forecast_date"], "left")
+            .select(*by, "forecast_units", "hindsight_units", F.coalesce("actual_units", F.lit(0)).cast("bigint").alias("actual_units")))
+
+
 def forecast_accuracy(pairs: DataFrame, models: DataFrame) -> DataFrame:
     """Accuracy per model setting; settings without pairs get status 'no_pairs'.
 

@@ -86,6 +86,25 @@ def best_model_per_sku(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(sku_order()))
 
 
+def replay_past_forecasts(spark: SparkSession, data_dir: str, first_date: str = "2023-10-01", last_date: str = "2024-07-01",
+                          out_dir: str | None = None) -> DataFrame:
+    """The monthly demand forecasts of the past year, made again with only the lines loaded by then.
+
+    Beside them stand the forecasts with all lines, so that the error of planning splits into
+    what the model missed and what late lines hid.  Also writes the accuracy of both per planning date.
+    """
+    out_dir = out_dir or new_run_dir(spark, "replay_past_forecasts")
+    write_table(ev.past_forecasts(Inputs(spark, data_dir).history(None), first_date, last_date, MovingAverage(3), HORIZON),
+                os.path.join(out_dir, "forecasts"))
+    rows = spark.read.parquet(os.path.join(out_dir, "forecasts"))
+    kinds = F.inline(F.array(*[F.struct(F.lit(kind).alias("forecast"), F.col(units).alias("units"))
+                               for kind, units in (("known", "forecast_units"), ("hindsight", "hindsight_units"))]))
+    pairs = rows.select("planning_date", "actual_units", kinds).where("units is not null").withColumn(
+        "error", F.col("units") - F.col("actual_units"))
+    write_table(ev.error_metrics(pairs, ["planning_date", "forecast"]), os.path.join(out_dir, "accuracy"))
+    return rows.orderBy("planning_date", "sku", "forecast_date")
+
+
 def cv_folds(spark: SparkSession, data_dir: str, num_folds: int = 3, horizon: int = HORIZON) -> DataFrame:
     """Rolling-origin fold cuts over sales history."""
     return ev.cv_folds(Inputs(spark, data_dir).history(PLANNING_DATE), num_folds, horizon)

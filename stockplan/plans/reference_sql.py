@@ -25,6 +25,7 @@ SHARED_STEPS = (
     ("risk", "risk_rows"),
     ("low_rot", "low_rotation_rows"),
     ("plan", "replenishment_rows"),
+    ("replay_rows", "replay_rows"),
 )
 
 
