@@ -72,6 +72,19 @@ def _recode(entries: DataFrame, changes: DataFrame, finals: DataFrame) -> DataFr
             .withColumn("sku", F.coalesce("final_sku", "sku")).select(*names))
 
 
+def codes_after_changes(codes: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where the sales under each code of `codes` (`sku`) belong now: `sku`, `current_sku`.
+
+    Sales are older than every change.  They follow renames and are left out once their product was removed.
+    """
+    effective = materialize(effective_changes(changes))
+    start = F.struct(F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(False).alias("is_change"),
+                     F.lit(None).cast("bigint").alias("change_id"))
+    entries = codes.where("sku is not null").select("sku", F.col("sku").alias("sold_as"), start.alias("at")).distinct()
+    moved = _recode(entries, effective, final_codes(effective))
+    return moved.select(F.col("sold_as").alias("sku"), F.col("sku").alias("current_sku"))
+
+
 def merge_product_changes(inventory: DataFrame, edits: DataFrame, changes: DataFrame) -> DataFrame:
     """The inventory after all edits, removals and renames, whatever order they arrive in.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
-from stockplan.operators import alerts, clean, codes, ranking, risk
+from stockplan.operators import alerts, clean, codes, product_changes, ranking, risk
 from stockplan.operators.aggregates import inventory_kpis as _inventory_kpis
 from stockplan.operators.aggregates import risk_distribution as _risk_distribution
 from stockplan.operators.forecast import MovingAverage, forecast
@@ -249,6 +249,31 @@ def replenishment(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE
     return _replenishment_sorted(_replenishment(Inputs(spark, data_dir), as_of))
 
 
+def replan_after_changes(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE,
+                         out_dir: str | None = None) -> DataFrame:
+    """Order recommendations for the inventory after its edits, removals and code changes.
+
+    Each product's sales history follows it to its new code; `sales_skus` names the
+    codes under which it was sold.  Writes the replenishment table.
+    """
+    inp = Inputs(spark, data_dir)
+    merged = product_changes.merge_product_changes(inp.inventory, inp.raw("stock_updates"), inp.raw("product_changes"))
+    inventory = materialize(merged.fillna(0, ["current_stock", "minimum_stock"]))
+    sold = clean.clean_sales(inp.raw("invoice_lines"), dedupe=False).select("sku")
+    now = materialize(product_changes.codes_after_changes(sold, inp.raw("product_changes")))
+
+    def moved(rows: DataFrame) -> DataFrame:
+        return rows.join(now, "sku").withColumn("sku", F.col("current_sku")).select(*rows.columns)
+
+    monthly = moved(monthly_units(inp.history(as_of))).groupBy("sku", "month_end").agg(F.sum("units").alias("units"))
+    rows = risk.stockout_risk(inventory, forecast(demand_series(monthly), MovingAverage(), HORIZON), sort=False)
+    plan = risk.replenishment(rows, risk.low_rotation(moved(inp.recent(as_of)), as_of), sort=False)
+    names = now.groupBy(F.col("current_sku").alias("sku")).agg(F.sort_array(F.collect_list(now["sku"])).alias("sales_skus"))
+    plan = plan.join(names, "sku", "left").withColumn("sales_skus", F.coalesce("sales_skus", F.array().cast("array<string>")))
+    out_dir = out_dir or new_run_dir(spark, "replan_after_changes")
+    return _replenishment_sorted(_written(spark, plan, os.path.join(out_dir, "replenishment")))
+
+
 def replenishment_run(spark: SparkSession, data_dir: str, as_of: str = PLANNING_DATE,
                       out_dir: str | None = None) -> DataFrame:
     """Raw sheets to replenishment decisions and alerts.

@@ -6,8 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from stockplan.operators.product_changes import merge_product_changes
+from stockplan.operators.product_changes import codes_after_changes, merge_product_changes
+from stockplan.plans import planning
 
 START = dt.datetime(2024, 10, 1)
 INVENTORY = ("row_id bigint, sku string, product string, current_stock bigint, minimum_stock bigint, "
@@ -69,3 +71,35 @@ def test_without_changes_or_edits(spark):
     inventory = spark.createDataFrame([(1, "A", "a", 5, 1, None, None, None)], INVENTORY)
     rows = merge_product_changes(inventory, spark.createDataFrame([], EDITS), spark.createDataFrame([], CHANGES)).collect()
     assert [(r["sku"], r["current_stock"], r["changed_at"]) for r in rows] == [("A", 5, None)]
+
+
+def test_sales_follow_their_products(spark):
+    rnd = random.Random(7)
+    codes = [f"P{i}" for i in range(15)]
+    changes = [(i, rnd.choice(["rename"] * 5 + ["remove"]), rnd.choice(codes), rnd.choice([*codes, "new"]),
+                START + dt.timedelta(hours=rnd.randrange(20))) for i in range(40)]
+    now = {c: c for c in codes}
+    for _, action, sku, new_sku, _ in sorted(changes, key=lambda c: (c[4], c[0])):
+        now = {c: (new_sku if action == "rename" else None) if held == sku else held for c, held in now.items()}
+    rows = codes_after_changes(spark.createDataFrame([(c,) for c in [*codes, *codes, None]], "sku string"),
+                               spark.createDataFrame(changes, CHANGES)).collect()
+    assert {r["sku"]: r["current_sku"] for r in rows} == {c: held for c, held in now.items() if held} and len(rows) < 15
+
+
+def test_replanning_equals_the_batch_job_on_moved_tables(spark, sf0001, tmp_path):
+    """Without changes all orders stay; a rename moves a product's sales, a removal takes them away."""
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in ("stock_sheet", "invoice_lines", "stock_updates", "product_changes")}
+    top = [r["product_code"] for r in tables["invoice_lines"].join(tables["stock_sheet"].select("sku"), tables["invoice_lines"].product_code == F.col("sku"))
+           .groupBy("product_code").count().orderBy(F.desc("count")).limit(3).collect()]
+    for name, changes in (("same", []), ("moved", [(1, "rename", top[0], "NEW", START), (2, "remove", top[1], None, START)])):
+        folder = tmp_path / name
+        for table in ("stock_sheet", "invoice_lines"):
+            tables[table].write.parquet(str(folder / f"{table}.parquet"))
+        tables["stock_updates"].limit(0).write.parquet(str(folder / "stock_updates.parquet"))
+        spark.createDataFrame(changes, CHANGES).write.parquet(str(folder / "product_changes.parquet"))
+    before = {r["sku"]: r for r in planning.replenishment(spark, sf0001).collect()}
+    same = planning.replan_after_changes(spark, str(tmp_path / "same"), out_dir=str(tmp_path / "a")).collect()
+    assert {r["sku"]: tuple(r)[:-1] for r in same} == {sku: tuple(r) for sku, r in before.items()}
+    moved = {r["sku"]: r for r in planning.replan_after_changes(spark, str(tmp_path / "moved"), out_dir=str(tmp_path / "b")).collect()}
+    assert set(moved) == set(before) - set(top[:2]) | {"NEW"} and moved["NEW"]["sales_skus"] == [top[0]]
+    assert tuple(moved["NEW"])[1:-1] == tuple(before[top[0]])[1:]
