@@ -139,3 +139,60 @@ def test_period_reports_are_written_per_period(spark):
         assert summary[qid]["revenue"] == sum((x[4] for x in chosen), Decimal("0.00"))
     detail = spark.read.parquet(os.path.join(base, "detail"))
     assert detail.where("report_period = 'all'").count() == len(rows)
+
+
+PARSED = "question_id bigint, intent string, sku string, product_name string, quantity bigint, risk_level string"
+
+
+def _asked(spark, intent, *rows):
+    """Parsed questions, made up for the test."""
+    return spark.createDataFrame([(k + 1, intent, *row) for k, row in enumerate(rows)], PARSED)
+
+
+def _answers(df, *cols):
+    return [tuple(r[c] for c in ("question_id", "status", *cols)) for r in df.collect()]
+
+
+def test_risk_answers(spark):
+    rows = spark.createDataFrame(
+        [(1, "A", "Steel Bolt", "Low", 9, 1), (2, "C", "Brass Bolt", "High", 1, 8), (3, "B", "Nut", "High", 2, 7),
+         (4, "D", "Washer", "Medium", 5, 5), (5, "E", "Bolt", "None", 5, 0)],
+        "row_id bigint, sku string, product string, risk string, current_stock bigint, total_demand bigint")
+    asked = _asked(spark, "stockout_risk", ("C", None, None, None), (None, "bolt", None, None), (None, "bolt", None, "high"),
+                   (None, None, None, None), (None, None, 1, "medium"), ("A", None, None, "high"), (None, "screw", None, None))
+    urgent, watch = "recommend immediate replenishment", "recommend monitoring the level"
+    assert _answers(A.answer_risk(asked, rows), "rank", "sku", "advice") == [
+        (1, "ok", 1, "C", urgent), (2, "ok", 1, "A", watch), (3, "ok", 1, "C", urgent),
+        *((4, "ok", k, sku, None) for k, sku in enumerate("BCDAE", 1)), (5, "ok", 1, "D", None),
+        (6, "no_data", 1, None, None), (7, "no_data", 1, None, None)]
+
+
+def test_product_answers(spark):
+    products = spark.createDataFrame(
+        [(1, "A", "Steel Bolt", 9, 2, None, 40, Decimal("80.00")), (2, "B", "Nut", 3, 1, ASKED, None, None)],
+        "row_id bigint, sku string, product string, current_stock bigint, minimum_stock bigint, last_update timestamp_ntz, "
+        "total_units_sold bigint, total_sales_value decimal(28,2)")
+    asked = _asked(spark, "product_info", ("B", None, None, None), (None, "STEEL", None, None), (None, None, 5, None), ("Z", "nut", None, None))
+    assert _answers(A.answer_product(asked, products), "sku", "current_stock", "last_update", "total_units_sold") == [
+        (1, "ok", "B", 3, ASKED, None), (2, "ok", "A", 9, None, 40), (3, "no_data", None, None, None, None), (4, "ok", "B", 3, ASKED, None)]
+
+
+def test_forecast_answers(spark):
+    days = [dt.date(2024, 10, 31), dt.date(2024, 11, 30)]
+    forecast = spark.createDataFrame([(sku, step + 1, day, 10 * step + n, f"step {step + 1}") for n, sku in enumerate("BAX")
+                                      for step, day in enumerate(days)],
+                                     "sku string, step int, forecast_date date, forecast_units bigint, forecast_period string")
+    inventory = spark.createDataFrame([(1, "A", "Bolt"), (2, "B", "Nut"), (3, "C", "New Nut")], "row_id bigint, sku string, product string")
+    asked = _asked(spark, "forecast", ("B", None, None, None), (None, None, 3, None), ("C", None, None, None))
+    assert _answers(A.answer_forecast(asked, forecast, inventory), "rank", "sku", "product", "forecast_units") == [
+        (1, "ok", 1, "B", "Nut", 0), (2, "ok", 1, "A", "Bolt", 1), (2, "ok", 2, "A", "Bolt", 11), (2, "ok", 3, "B", "Nut", 0),
+        (3, "no_data", 1, None, None, None)]
+
+
+def test_low_rotation_answers(spark):
+    slow = spark.createDataFrame([("B", "Nut", 2, "Last 3 months"), ("A", "Bolt", 1, "Last 3 months")],
+                                 "sku string, product_name string, units_sold bigint, analysis_period string")
+    asked = _asked(spark, "low_rotation", (None, None, 1, None), ("B", None, None, None))
+    assert _answers(A.answer_low_rotation(asked, slow), "rank", "sku", "units_sold") == [
+        (1, "ok", 1, "A", 1), (2, "ok", 1, "A", 1), (2, "ok", 2, "B", 2)]
+    assert _answers(A.answer_low_rotation(asked, slow.limit(0)), "rank", "sku") == [(1, "no_data", 1, None), (2, "no_data", 1, None)]
