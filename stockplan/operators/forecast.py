@@ -40,7 +40,7 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
 
 
-def _mean_units(y: Column, n: Column) -> Column:
+def mean_units(y: Column, n: Column) -> Column:
     """Mean of all months, summed exactly as integers first."""
     return F.aggregate(y, F.lit(0).cast("bigint"), lambda acc, x: acc + x).cast("double") / n
 
@@ -89,7 +89,7 @@ class ExponentialSmoothing:
         fitted = F.col("n") >= self.min_months
         staged = series.select(*keys, "last_month", "n", "y", fitted.alias("fitted"),
                                F.when(fitted, level).alias("level"))
-        mean = _mean_units(F.col("y"), F.col("n"))
+        mean = mean_units(F.col("y"), F.col("n"))
         value = F.when(F.col("fitted"), F.greatest(F.col("level"), F.lit(0.0))).otherwise(mean)
         return staged.select(*keys, "last_month", "n", "fitted",
                              F.when(F.col("fitted"), F.lit(self.label)).otherwise(F.lit(FALLBACK_LABEL)).alias("model"),
@@ -196,13 +196,16 @@ class HoltWinters:
             b0 = F.lit(0.0)
         return staged.select(*base_cols, "s0", intercept.alias("l0"), b0.alias("b0"))
 
+    def start(self, series: DataFrame, keys: Sequence[str] = ("sku",)) -> DataFrame:
+        """The series with `eligible` and, where that holds, the starting state l0, b0 and s0."""
+        staged = series.select(*keys, "last_month", "n", "y", F.transform("y", lambda x: x.cast("double")).alias("yd"))
+        return self._start(staged.withColumn("eligible", self._eligible()), keys)
+
     def fit(self, series: DataFrame, horizon: int = 3, keys: Sequence[str] = ("sku",)) -> DataFrame:
         m = self.seasonal_periods
         a, b_, g = float(self.smoothing_level), float(self.smoothing_trend or 0.0), float(self.smoothing_seasonal or 0.0)
         trend, seasonal = self.trend, self.seasonal
-        staged = series.select(*keys, "last_month", "n", "y", F.transform("y", lambda x: x.cast("double")).alias("yd"))
-        staged = staged.withColumn("eligible", self._eligible())
-        staged = self._start(staged, keys)
+        staged = self.start(series, keys)
 
         def step(state: Column, y: Column) -> Column:
             l, b, s = state["l"], state["b"], state["s"]
@@ -253,7 +256,7 @@ class HoltWinters:
         fitted = F.col("eligible") & F.forall("raw", _finite)
         fitted = F.coalesce(fitted, F.lit(False))
         staged = staged.select(*keys, "last_month", "n", "y", "raw", "state", fitted.alias("fitted"))
-        mean = _mean_units(F.col("y"), F.col("n"))
+        mean = mean_units(F.col("y"), F.col("n"))
         values = F.when(F.col("fitted"), F.transform("raw", lambda v: F.greatest(v, F.lit(0.0)))).otherwise(
             F.array_repeat(mean, horizon))
         closing = _parts(F.when(F.col("fitted"), F.col("state.l")).otherwise(mean),
@@ -271,7 +274,7 @@ class Fallback:
     label = FALLBACK_LABEL
 
     def fit(self, series: DataFrame, horizon: int = 3, keys: Sequence[str] = ("sku",)) -> DataFrame:
-        mean = _mean_units(F.col("y"), F.col("n"))
+        mean = mean_units(F.col("y"), F.col("n"))
         return series.select(*keys, "last_month", "n", F.lit(False).alias("fitted"), F.lit(self.label).alias("model"),
                              F.array_repeat(mean, horizon).alias("values"), *_parts(mean))
 
@@ -313,7 +316,7 @@ class CustomModel:
         fitted = F.col("raw").isNotNull()
         return staged.select(*keys, "last_month", "n", fitted.alias("fitted"),
                              F.when(fitted, F.lit(self.name)).otherwise(F.lit(FALLBACK_LABEL)).alias("model"),
-                             F.coalesce(F.col("raw"), F.array_repeat(_mean_units(F.col("y"), F.col("n")), horizon))
+                             F.coalesce(F.col("raw"), F.array_repeat(mean_units(F.col("y"), F.col("n")), horizon))
                              .alias("values"))
 
 
