@@ -73,6 +73,12 @@ def _models(df: DataFrame, weights: dict[int, np.ndarray]) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "step int, weights array<double>")
 
 
+def _solve(squares: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The smallest solution of the normal equations, as features of few or like examples may not differ."""
+    scale = np.sqrt(np.maximum(np.diag(squares), 1e-12))
+    return np.linalg.lstsq(squares / np.outer(scale, scale), target / scale, rcond=1e-9)[0] / scale
+
+
 def train(known: DataFrame, horizon: int = 3) -> DataFrame:
     """Learn from all products: one row per lead time with its `weights`, in the order of `FEATURES`.
 
@@ -94,14 +100,13 @@ def train(known: DataFrame, horizon: int = 3) -> DataFrame:
             both = np.zeros((len(columns), len(columns)))
             for (a, b), total in zip(products, found):
                 both[a, b] = both[b, a] = total
-            # The smallest solution, as features of few or equal examples may not differ.
-            weights[step] = np.linalg.lstsq(both[:-1, :-1], both[:-1, -1], rcond=1e-10)[0]
+            weights[step] = _solve(both[:-1, :-1], both[:-1, -1])
     return _models(rows, weights)
 
 
-def predict(known: DataFrame, models: DataFrame, last_month: Column) -> DataFrame:
+def predict(known: DataFrame, models: DataFrame, last_month: Column, horizon: int = 3) -> DataFrame:
     """Forecast the months after `last_month`, the end of `known`, in whole units and never below 0."""
-    ahead = known.crossJoin(F.broadcast(models))
-    ready = ahead.select("sku", "step", "weights", *_features(F.size("totals") - 1, F.col("step")))
+    steps = known.select("sku", "totals", F.explode(F.lit(list(range(1, horizon + 1)))).alias("step"))
+    ready = steps.join(F.broadcast(models), "step").select("sku", "step", "weights", *_features(F.size("totals") - 1, F.col("step")))
     return ready.select("sku", F.last_day(F.add_months(last_month, F.col("step"))).alias("forecast_date"),
                         F.greatest(F.bround(_predicted(F.col("weights")), 0), F.lit(0.0)).cast("bigint").alias("forecast_units"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockplan.functions.labels import PRIORITY_ORDER, RISK_ORDER, rank_of, sku_order
 from stockplan.operators import evaluate as ev
-from stockplan.operators import risk
+from stockplan.operators import pooled, risk
 from stockplan.operators.forecast import MovingAverage, forecast, forecast_grid
 from stockplan.operators.series import demand_series, monthly_units
 from stockplan.plans.common import HORIZON, PLANNING_DATE, TEST_START, Inputs
@@ -105,6 +105,29 @@ def replay_past_forecasts(spark: SparkSession, data_dir: str, first_date: str =
     return rows.orderBy("planning_date", "sku", "forecast_date")
 
 
+def train_pooled_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Test-window forecasts of one model that learnt from all products, beside each product's moving average.
+
+    Writes `model`, the `forecasts` made from the written model, and `accuracy`
+    with the mean absolute error of both.
+    """
+    held = HoldOut(Inputs(spark, data_dir))
+    out_dir = out_dir or new_run_dir(spark, "train_pooled_forecast")
+    last_month = F.last_day(F.add_months(F.lit(held.start).cast("date"), -1))
+    known = materialize(pooled.known_months(held.train_series, last_month))
+    write_table(pooled.train(known, HORIZON), os.path.join(out_dir, "model"))
+    model = spark.read.parquet(os.path.join(out_dir, "model"))
+    baseline = held.ma_pairs().select("sku", "forecast_date", F.col("forecast_units").alias("baseline_units"), "actual_units")
+    write_table(baseline.join(pooled.predict(known, model, last_month, HORIZON), ["sku", "forecast_date"], "left")
+                .select("sku", "forecast_date", F.coalesce("forecast_units", F.lit(0).cast("bigint")).alias("forecast_units"),
+                        "baseline_units", "actual_units"), os.path.join(out_dir, "forecasts"))
+    rows = spark.read.parquet(os.path.join(out_dir, "forecasts"))
+    write_table(rows.agg(*(F.avg(F.abs(F.col(f"{kind}_units") - F.col("actual_units"))).alias(f"{kind}_mae")
+                           for kind in ("forecast", "baseline")), F.count(F.lit(1)).alias("data_points")),
+                os.path.join(out_dir, "accuracy"))
+    return rows.orderBy(sku_order(), "forecast_date")
+
+
 def cv_folds(spark: SparkSession, data_dir: str, num_folds: int = 3, horizon: int = HORIZON) -> DataFrame:
     """Rolling-origin fold cuts over sales history."""
     return ev.cv_folds(Inputs(spark, data_dir).history(PLANNING_DATE), num_folds, horizon)
