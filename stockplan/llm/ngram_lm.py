@@ -153,32 +153,46 @@ def _save(folder: str, name: str, shard: int, keys: np.ndarray, values: np.ndarr
         os.replace(own, path)
 
 
-def _merge_shard(level: int, bits: int, folder: str):
-    """Add up one shard and save it; pass on what the next lower order needs."""
+def _merge_shard(level: int, order: int, bits: int, folder: str):
+    """Add up one shard and save it; pass on what the next lower order needs.
+
+    An n-gram's own count and what followed it are saved in one row: first the count
+    (at level 1 also the raw one), then, but for the highest order, the sum of the
+    counts that follow it and how many of these are 1, 2 and more.
+    """
+    def total(rows: pd.DataFrame, kind: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = [unpack(p) for p in rows["packed"][rows["kind"] == kind]]
+        if not parts:
+            return np.zeros(0, np.uint64), np.zeros((level, 0), np.uint64), np.zeros((width, 0), np.int64)
+        return added(np.concatenate([w for w, _ in parts], axis=1), np.concatenate([v for _, v in parts], axis=1))
+
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        kind, shard = rows["kind"].iloc[0], int(rows["shard"].iloc[0])
-        if kind.startswith("sums"):
+        done, shard = rows["kind"].str.startswith("sums"), int(rows["shard"].iloc[0])
+        if done.all():
             return rows
-        parts = [unpack(p) for p in rows["packed"]]
-        keys, words, sums = added(np.concatenate([w for w, _ in parts], axis=1),
-                                  np.concatenate([v for _, v in parts], axis=1))
-        out = []
-        if kind == "contexts":
-            _save(folder, f"contexts{level + 1}", shard, keys, sums.T)
+        heads, _, followed = total(rows, "contexts", 4)
+        keys, words, sums = total(rows, "grams", 2)
+        count, raw = sums[0], sums[-1]
+        own = np.stack([count, raw] if level == 1 else [count])
+        if level == order:
+            _save(folder, f"grams{level}", shard, keys, own.T)
         else:
-            count, raw = sums[0], sums[-1]
-            _save(folder, f"grams{level}", shard, keys, sums.T if level == 1 else count[:, None])
-            ones = [count == k for k in (1, 2, 3, 4)]
-            out.append({"kind": f"sums{level}", "shard": shard, "packed": None, "sums": [
-                *(float(x.sum()) for x in ones), float(len(keys)), float(count.sum()), float(raw.sum())]})
-            if level > 1:
-                context = fold(words[:-1])[None]
-                kinds = np.stack([count, ones[0], ones[1], count >= 3]).astype(np.int64)
-                out += _sharded("contexts", *added(context, kinds), bits)
-                # An n-gram at the start of a text has nothing before it to tell apart, so all its occurrences count.
-                before = np.where(words[1] == START, raw, 1)
-                out += _sharded("grams", *added(words[1:], np.stack([before, raw])), bits)
-        return pd.DataFrame(out, columns=["kind", "shard", "packed", "sums"])
+            names = np.union1d(keys, heads)
+            both = np.zeros((len(names), len(own) + 4), np.int64)
+            both[np.searchsorted(names, keys), :-4] = own.T
+            both[np.searchsorted(names, heads), -4:] = followed.T
+            _save(folder, f"grams{level}", shard, names, both)
+            del names, both, heads, followed
+        ones = [count == k for k in (1, 2, 3, 4)]
+        out = [{"kind": f"sums{level}", "shard": shard, "packed": None, "sums": [
+            *(float(x.sum()) for x in ones), float(len(keys)), float(count.sum()), float(raw.sum())]}]
+        if level > 1:
+            kinds = np.stack([count, ones[0], ones[1], count >= 3]).astype(np.int64)
+            out += _sharded("contexts", *added(words[:-1], kinds), bits)
+            # An n-gram at the start of a text has nothing before it to tell apart, so all its occurrences count.
+            before = np.where(words[1] == START, raw, 1)
+            out += _sharded("grams", *added(words[1:], np.stack([before, raw])), bits)
+        return pd.concat([rows[done], pd.DataFrame(out, columns=["kind", "shard", "packed", "sums"])])
 
     return merge
 
@@ -210,8 +224,8 @@ def train(docs: DataFrame, text_col: str = "text", *, order: int = 3, folder: st
     model = {"folder": place.path, "order": order, "bits": bits, "discounts": {}, "sums": {}}
     parts = texts.mapInPandas(_partial_counts(order, bits), PARTS)
     for level in range(order, 0, -1):
-        parts = parts.groupBy("kind", "shard").applyInPandas(_merge_shard(level, bits, place.path), PARTS)
-    sums = parts.where("kind <> 'contexts'").groupBy("kind").agg(F.array(*(F.sum(F.col("sums")[k]) for k in range(7))).alias("sums"))
+        parts = parts.groupBy("shard").applyInPandas(_merge_shard(level, order, bits, place.path), PARTS)
+    sums = parts.groupBy("kind").agg(F.array(*(F.sum(F.col("sums")[k]) for k in range(7))).alias("sums"))
     found = {r["kind"]: r["sums"] for r in sums.collect()}
     for level in range(order, 0, -1):
         model["sums"][level] = found.get(f"sums{level}", [0.0] * 7)
@@ -229,8 +243,10 @@ class LanguageModel:
         self.types, self.tokens = self.sums[1][4], self.sums[1][6]
         self.files: dict[str, list] = {}
 
-    def find(self, name: str, keys: np.ndarray, width: int) -> np.ndarray:
-        """Values saved under the hashes, zero where there are none."""
+    def find(self, words: np.ndarray) -> np.ndarray:
+        """Values saved for the n-grams, zero where there are none."""
+        level, keys = len(words), fold(words)
+        name, width = f"grams{level}", (2 if level == 1 else 1) + (4 if level < self.order else 0)
         if name not in self.files:
             paths = [[f"{self.folder}/{name}-{part}-{k:07d}.npy" for part in ("keys", "number", "values")] for k in range(1 << self.bits)]
             self.files[name] = [[np.load(p, mmap_mode="r") for p in own] if os.path.exists(own[-1]) else None for own in paths]
@@ -251,7 +267,7 @@ class LanguageModel:
     def probabilities(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each token but starts: its probability after the tokens before, and its training count."""
         grams = windows(tokens, self.order)
-        used, raw = self.find("grams1", fold(grams[-1:]), 2).T
+        used, raw = self.find(grams[-1:])[:, :2].T
         n1, n2, _, _, types, total, _ = self.sums[1]
         unseen = self.discounts[1][1:] @ [n1, n2, types - n1 - n2]
         p = np.full(grams.shape[1], 1 / (self.types + 1))
@@ -259,9 +275,9 @@ class LanguageModel:
             p = self.discounted(1, used) / total + unseen / total * p
         for level in range(2, self.order + 1):
             words = grams[-level:]
-            total, *kinds = self.find(f"contexts{level}", fold(fold(words[:-1])[None]), 4).T
+            total, *kinds = self.find(words[:-1])[:, -4:].T
             known = np.maximum(total, 1)
-            found = self.discounted(level, self.find(f"grams{level}", fold(words), 1)[:, 0])
+            found = self.discounted(level, self.find(words)[:, 0])
             p = np.where(total > 0, found / known + self.discounts[level][1:] @ np.array(kinds) / known * p, p)
         return p, raw
 
