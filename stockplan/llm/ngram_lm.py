@@ -72,31 +72,41 @@ def added(words: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], words[:, order[first]], sums
 
 
+def _byte_planes(numbers: np.ndarray) -> np.ndarray:
+    """All first bytes, then all second ones, and so on: alike bytes lie together and compress well."""
+    split = np.ascontiguousarray(numbers).view(np.uint8).reshape(*numbers.shape, numbers.itemsize)
+    return np.ascontiguousarray(np.moveaxis(split, -1, 0))
+
+
+def _from_planes(planes: np.ndarray, kind: str) -> np.ndarray:
+    return np.ascontiguousarray(np.moveaxis(planes, 0, -1)).view(kind)[..., 0]
+
+
 def pack(words: np.ndarray, values: np.ndarray) -> bytes:
     """N-grams and their values as compressed bytes.
 
-    Words are numbered, as most occur often, and the n-grams are put in the order
-    of their first words, which leaves small steps.  Hashes are stored byte by byte,
-    because the upper bytes of sorted hashes hardly change.
+    Words are numbered from the most frequent on, so that most numbers are small, and the
+    n-grams are put in the order of their first two words, which leaves small steps.
     """
-    names = np.unique(words[0])
-    names = np.unique(np.concatenate([names, *(np.unique(column) for column in words[1:])]))
-    number = np.searchsorted(names, words).astype(np.min_scalar_type(len(names)))
-    order = np.argsort(number[0], kind="stable")
+    names, number, often = np.unique(words, return_inverse=True, return_counts=True)
+    ranked = np.argsort(-often, kind="stable")
+    rank = np.empty(len(names), np.int64)
+    rank[ranked] = np.arange(len(names))
+    number = rank[number.reshape(words.shape)]
+    order = np.argsort(number[0] * len(names) + number[1] if len(words) > 1 else number[0], kind="stable")
     number, values = number[:, order], values[:, order]
     number[0, 1:] -= number[0, :-1].copy()
     out = io.BytesIO()
-    np.savez(out, names=names.astype("<u8").view(np.uint8).reshape(-1, 8).T, number=number,
+    np.savez(out, names=_byte_planes(names[ranked].astype("<u8")), number=_byte_planes(number.astype("<u4")),
              values=values.astype(np.min_scalar_type(int(values.max(initial=0)))))
     return zstandard.ZstdCompressor(level=1).compress(out.getbuffer())
 
 
 def unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
     with np.load(io.BytesIO(zstandard.ZstdDecompressor().decompress(packed))) as parts:
-        names = np.ascontiguousarray(parts["names"].T).view("<u8").ravel()
-        number = parts["number"].astype(np.int64)
+        number = _from_planes(parts["number"], "<u4").astype(np.int64)
         number[0] = number[0].cumsum()
-        return names[number], parts["values"].astype(np.int64)
+        return _from_planes(parts["names"], "<u8")[number], parts["values"].astype(np.int64)
 
 
 def _sharded(kind: str, keys: np.ndarray, words: np.ndarray, values: np.ndarray, bits: int) -> Iterator[dict]:
