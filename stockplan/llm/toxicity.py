@@ -69,25 +69,36 @@ def fit_chain(labelled: DataFrame, categories: list[str], *, min_docs: int = 5,
     The models see the `vocabulary` words that tell most, out of those in `min_docs` documents or more.
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}]+", toLowercase=True)
-    tokenized = tokenizer.transform(labelled)
-    vocabulary_words = telling_words(tokenized, categories, min_docs, vocabulary) or ["-"]
-    counter = CountVectorizerModel.from_vocabulary(vocabulary_words, "tokens", "words").setBinary(True)
-    words = PipelineModel([tokenizer, counter])
-    rows = stored(counter.transform(tokenized).select("id", "words", *categories), "words")
+    rows = stored(tokenizer.transform(labelled).select("id", "tokens", *categories), "tokens")
+
+    def counter(part: DataFrame) -> CountVectorizerModel:
+        telling = telling_words(part, categories, min_docs, vocabulary) or ["-"]
+        return CountVectorizerModel.from_vocabulary(telling, "tokens", "words").setBinary(True)
+
+    fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS))
+
+    def others(k: int) -> DataFrame:
+        """All rows outside a fold; very few rows may all lie in one, and then there is nothing else to learn from."""
+        outside = rows.where(fold != k)
+        return rows if outside.isEmpty() else outside
+
+    words = counter(rows)
+    # The labels of a fold have no say in the words that its own probabilities come from.
+    fold_words = [counter(others(k)) for k in range(FOLDS)] if len(categories) > 1 else []
     models: dict[str, LogisticRegressionModel] = {}
     for at, category in enumerate(categories):
-        rows = _assembled(rows, categories[:at]).coalesce(rows.sparkSession.sparkContext.defaultParallelism)
         learner = LogisticRegression(featuresCol="inputs", labelCol=category, regParam=strength,
                                      maxIter=20, family="binomial")
-        models[category] = learner.fit(rows)
+
+        def inputs(own: CountVectorizerModel, part: DataFrame) -> DataFrame:
+            return _assembled(own.transform(part), categories[:at]).coalesce(part.sparkSession.sparkContext.defaultParallelism)
+
+        models[category] = learner.fit(inputs(words, rows))
         if at + 1 < len(categories):
-            fold = F.pmod(F.xxhash64("id"), F.lit(FOLDS))
-            # Very few rows may all lie in one fold; then there is nothing else to learn from.
-            others = [rows.where(fold != k) for k in range(FOLDS)]
-            held = [_with_probability(learner.fit(rows if own.isEmpty() else own), rows.where(fold == k), category)
-                    for k, own in enumerate(others)]
+            held = [_with_probability(learner.fit(inputs(own, others(k))), inputs(own, rows.where(fold == k)), category).drop("words")
+                    for k, own in enumerate(fold_words)]
             rows = stored(reduce(DataFrame.union, held), "out-of-fold")
-    return ToxicityChain(words, models)
+    return ToxicityChain(PipelineModel([tokenizer, words]), models)
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, Column], id_col: str = "doc_id",

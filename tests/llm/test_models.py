@@ -152,6 +152,21 @@ def test_toxicity_chain(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, labels.where("false"), {"toxic": F.col("toxic")}).collect()} == {0.0}
 
 
+def test_folds_choose_their_words_without_their_own_labels(spark, monkeypatch):
+    """Made-up texts, each with a word of its own; a fold must not see the words of its rows."""
+    rows = spark.createDataFrame([(k, f"common w{'abcdefghij'[k % 10]}{'abcdefghij'[k // 10]}", k % 2 * 1.0, 0.0) for k in range(60)],
+                                 "id long, text string, toxic double, spam double")
+    seen = []
+    choose = toxicity.telling_words
+    monkeypatch.setattr(toxicity, "telling_words", lambda part, *rest: seen.append(
+        {r["id"] for r in part.select("id").collect()}) or choose(part, *rest))
+    toxicity.fit_chain(rows, ["toxic", "spam"], min_docs=1)
+    every, *folds = seen
+    assert every == set(range(60)) and len(folds) == toxicity.FOLDS
+    left_out = [every - fold for fold in folds]
+    assert set().union(*left_out) == every and sum(map(len, left_out)) == 60
+
+
 def test_toxicity_from_a_single_label(spark):
     docs = spark.createDataFrame([(1, "vile words"), (2, "other words")], SCHEMA)
     labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, toxic int, quality int")
