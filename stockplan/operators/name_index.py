@@ -44,7 +44,7 @@ def _search(entries: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     high = np.array([bisect_left(endings, t + LAST) for t in asked["sought"]], int)
     found = high > low
     if not found.any():
-        return pd.DataFrame({"sought": [], "id": []})
+        return asked[["sought"]][:0].assign(id=ids[:0])
     return pd.DataFrame({"sought": asked["sought"][found], "id": range_minima(ids, low[found], high[found])})
 
 

@@ -39,3 +39,9 @@ def test_nothing_asked_or_listed(spark):
     asked = spark.createDataFrame([("bo",)], "text string")
     assert name_index.first_with_text(names, asked.limit(0)).count() == 0
     assert name_index.first_with_text(names.limit(0), asked).count() == 0
+
+
+def test_a_part_that_holds_no_asked_text(spark):
+    names = spark.createDataFrame([(1, "bolt"), (2, "nut")], "id bigint, name string")
+    asked = spark.createDataFrame([("bz",), ("oz",)], "text string")
+    assert name_index.first_with_text(names, asked).count() == 0
