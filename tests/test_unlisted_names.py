@@ -36,3 +36,10 @@ def folder(spark, tmp_path_factory):
 def test_no_answer_is_found(spark, folder, job, asked):
     rows = getattr(questions, job)(spark, folder).collect()
     assert [(r["question_id"], r["status"]) for r in rows] == [(k, "no_data") for k in asked]
+
+
+def test_no_answer_is_found_in_exports(spark, folder, tmp_path):
+    for name in ("stock_sheet", "questions"):
+        spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.csv(str(tmp_path / name), header=True)
+    rows = questions.answer_from_exports(spark, str(tmp_path / "stock_sheet"), str(tmp_path / "questions")).collect()
+    assert [(r["question_id"], r["status"]) for r in rows] == [(1, "no_data")]
