@@ -32,6 +32,7 @@ def folder(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, asked", [
     ("answer_questions", [1, 2, 3, 4]),
     ("question_answering_run", [1, 2, 3, 4]),
+    ("answer_forecast", [3]),
 ])
 def test_no_answer_is_found(spark, folder, job, asked):
     rows = getattr(questions, job)(spark, folder).collect()
