@@ -45,3 +45,8 @@ def test_no_answer_is_found_in_exports(spark, folder, tmp_path):
         spark.read.parquet(os.path.join(folder, f"{name}.parquet")).write.csv(str(tmp_path / name), header=True)
     rows = questions.answer_from_exports(spark, str(tmp_path / "stock_sheet"), str(tmp_path / "questions")).collect()
     assert [(r["question_id"], r["status"]) for r in rows] == [(1, "no_data")]
+
+
+def test_no_product_is_found(spark, folder):
+    rows = questions.lookup_product(spark, folder).collect()
+    assert [(r["question_id"], r["match"], r["row_id"]) for r in rows] == [(k, None, None) for k in (1, 2, 3, 4)]
