@@ -34,6 +34,7 @@ def folder(spark, tmp_path_factory):
     ("question_answering_run", [1, 2, 3, 4]),
     ("answer_forecast", [3]),
     ("answer_inventory", [1]),
+    ("answer_product", [4]),
 ])
 def test_no_answer_is_found(spark, folder, job, asked):
     rows = getattr(questions, job)(spark, folder).collect()
