@@ -121,3 +121,14 @@ def test_numbers_are_cut_not_rounded_and_seconds_end_at_59(spark):
     times = spark.createDataFrame([("2024-01-31 14:05:60",), ("2024-01-31 14:05:59",)], "t string")
     assert [r["t"] for r in times.select(parse_timestamp("t").alias("t")).collect()] == [
         None, dt.datetime(2024, 1, 31, 14, 5, 59)]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dates_are_not_read_in_a_fused_method(spark):
+    raw = spark.range(3).selectExpr("id as row_no", "'A' as product_code", "'1' as units_sold", "'2024-01-0' || id as sale_date", "'7' as invoice_id")
+    before = _plan(clean.clean_sales(raw, dedupe=False)).split("gettimestamp")[0]
+    operator = before[:before.rindex("Project [")]
+    assert not operator.endswith(") ")  # fused operators are marked *(1), *(2) and so on
