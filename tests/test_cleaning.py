@@ -132,3 +132,10 @@ def test_dates_are_not_read_in_a_fused_method(spark):
     before = _plan(clean.clean_sales(raw, dedupe=False)).split("gettimestamp")[0]
     operator = before[:before.rindex("Project [")]
     assert not operator.endswith(") ")  # fused operators are marked *(1), *(2) and so on
+
+
+def test_lines_are_dealt_out_before_copies_are_dropped(spark):
+    lines = spark.range(20).selectExpr("id % 7 as row_id", "'text' as sku")
+    unique = clean.dedupe_lines(lines)
+    assert _plan(unique).rindex("Aggregate") < _plan(unique).index("Exchange")
+    assert unique.count() == 7
