@@ -59,7 +59,7 @@ def load_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     dates is written beside the table.
     """
     inp = Inputs(spark, data_dir)
-    sales = clean.clean_sales(inp.raw("invoice_lines"))
+    sales = clean.dedupe_lines(clean.clean_sales(inp.raw("invoice_lines"), dedupe=False), whole=True)
     out_dir = out_dir or new_run_dir(spark, "load_invoice_lines")
     # Each month goes to as many tasks as its size needs, not to all of them.
     stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
@@ -76,7 +76,8 @@ def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = No
     required one fails the job before it writes.  Monthly demand, computed from
     the written sales, lies beside them.
     """
-    sales = clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED))
+    lines = clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED), dedupe=False)
+    sales = clean.dedupe_lines(lines, whole=True)
     out_dir = out_dir or new_run_dir(spark, "load_csv_exports")
     stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
     write_table(_monthly_demand(clean.history(stored, as_of)), os.path.join(out_dir, "monthly_demand"))
@@ -92,7 +93,7 @@ def quarantine_invoice_lines(spark: SparkSession, data_dir: str, out_dir: str |
     """
     out_dir = out_dir or new_run_dir(spark, "quarantine_invoice_lines")
     checked = clean.with_faults(Inputs(spark, data_dir).raw("invoice_lines"))
-    good = clean.clean_sales(checked.where(F.size("reasons") == 0))
+    good = clean.dedupe_lines(clean.clean_sales(checked.where(F.size("reasons") == 0), dedupe=False), whole=True)
     write_table(good.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
     bad = clean.dedupe_lines(checked.where(F.size("reasons") > 0).select(
         F.col("row_no").alias("row_id"), "reasons", "product_code", "units_sold", "sale_date", "invoice_id", "total",

@@ -134,8 +134,8 @@ def test_dates_are_not_read_in_a_fused_method(spark):
     assert not operator.endswith(") ")  # fused operators are marked *(1), *(2) and so on
 
 
-def test_lines_are_dealt_out_before_copies_are_dropped(spark):
+def test_whole_lines_are_dealt_out_before_copies_are_dropped(spark):
     lines = spark.range(20).selectExpr("id % 7 as row_id", "'text' as sku")
-    unique = clean.dedupe_lines(lines)
+    unique = clean.dedupe_lines(lines, whole=True)
     assert _plan(unique).rindex("Aggregate") < _plan(unique).index("Exchange")
     assert unique.count() == 7
