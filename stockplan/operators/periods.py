@@ -47,8 +47,11 @@ def sales_before(points: DataFrame, lines: DataFrame, *by: str) -> DataFrame:
     """Units, revenue and lines sold before each time `t` of `points`, for its key `by`.
 
     Whole days are added up over the calendar; exact times are read only for the
-    days on which a point lies.
+    days on which a point lies.  Lines of other keys are left out first, as points mostly
+    ask for a few of many products.
     """
+    if by:
+        lines = lines.join(points.select(*by).distinct(), [*by], "left_semi")
     zeros = [F.lit(0).alias(c) for c in SUMS]
     points = points.select(*by, "t", F.to_date("t").alias("day")).distinct()
     days = points.select(*by, "day").distinct()

@@ -83,7 +83,7 @@ def rolling_top_products(spark: SparkSession, data_dir: str, days: int = 90, n:
     Shows when a product enters or leaves the products that stock planning should watch most.
     """
     inp = Inputs(spark, data_dir)
-    inp.keep_sales()
+    inp.keep_sales("row_id", "sku", "sale_ts", "units_sold", "total", "product_name")
     top = periods.top_products(_windows(inp.sales, (days,)), inp.sales, n)
     return top.select("period_id.day", "rank", "sku", "product_name", "units", "revenue").orderBy("day", "rank")
 

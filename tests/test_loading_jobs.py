@@ -10,6 +10,7 @@ import pytest
 
 from stockplan.operators import risk
 from stockplan.plans import planning, questions
+from stockplan.plans.common import Inputs
 
 LINES = ("row_no bigint, product_code string, units_sold string, sale_date string, invoice_id string, total string, "
          "loaded_at timestamp_ntz")
@@ -85,3 +86,12 @@ def test_questions_are_answered_from_exports(spark, tmp_path):
     with pytest.raises(ValueError, match="b.csv.*text"):
         questions.answer_from_exports(spark, str(tmp_path / "stock"), str(tmp_path / "log"), "missing", str(tmp_path / "none"))
     assert not (tmp_path / "none").exists() and not spark.catalog.tableExists("missing_inventory")
+
+
+def test_kept_sales_hold_only_the_columns_asked_for(spark, tmp_path):
+    rows = [(1, "A", "2", "2024-03-09", "7", "3.10", LOADED)] * 2 + [(2, "B", "1", "N/A", "8", "1", LOADED)]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    inputs = Inputs(spark, str(tmp_path))
+    inputs.keep_sales("row_id", "units_sold")
+    assert inputs.sales.columns == ["row_id", "units_sold"]
+    assert sorted(tuple(r) for r in inputs.sales.collect()) == [(1, 2), (2, 1)]

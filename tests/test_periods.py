@@ -108,3 +108,13 @@ def test_no_periods_and_no_sales(made_up):
         assert job(asked.limit(0), sales).count() == 0
     assert P.top_products(asked, sales.limit(0)).count() == 0
     assert not np.any([r["products"] for r in P.product_counts(asked, sales.limit(0)).collect()])
+
+
+def test_running_totals_leave_out_products_that_are_not_asked_for(spark):
+    at = dt.datetime(2024, 3, 1)
+    lines = spark.createDataFrame([("A", at, at.date(), 1, 2, 1), ("B", at, at.date(), 5, 5, 1)],
+                                  "sku string, sale_ts timestamp_ntz, day date, units bigint, revenue bigint, lines bigint")
+    points = spark.createDataFrame([("A", at + dt.timedelta(days=1)), ("C", at)], "sku string, t timestamp_ntz")
+    before = P.sales_before(points, lines, "sku")
+    assert sorted((r["sku"], r["units"], r["lines"]) for r in before.collect()) == [("A", 1, 1), ("C", 0, 0)]
+    assert before._jdf.queryExecution().optimizedPlan().toString().count("LeftSemi") > 1
