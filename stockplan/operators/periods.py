@@ -191,7 +191,8 @@ def product_counts(periods: DataFrame, sales: DataFrame) -> DataFrame:
     """
     periods = periods.where(F.col("start") <= F.col("end"))
     asked = periods.select(_micros(F.col("start")).alias("start"), _micros(F.col("end")).alias("end")).distinct()
-    lines = _dated(sales.where(F.col("sku").isNotNull()))
+    lines = (sales.where(F.col("sku").isNotNull() & F.col("sale_ts").isNotNull())
+             .select("sku", "sale_ts", F.to_date("sale_ts").alias("day")))
     within = periods.where(F.to_date("start") == F.to_date("end")).select(F.to_date("start").alias("day")).distinct()
     edges = lines.groupBy("sku", "day").agg(F.array(F.min("sale_ts"), F.max("sale_ts")).alias("edges"))
     times = (edges.select("sku", F.explode("edges").alias("sale_ts"))

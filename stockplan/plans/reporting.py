@@ -93,9 +93,9 @@ def rolling_product_counts(spark: SparkSession, data_dir: str, lengths: tuple[in
 
     A falling count warns of a shrinking assortment; the gap between the lengths shows how many products sell rarely.
     """
-    inp = Inputs(spark, data_dir)
-    inp.keep_sales()
-    counts = periods.product_counts(_windows(inp.sales, lengths), inp.sales)
+    # Repeated lines do not change which products were sold, so each product's sale times are enough.
+    sold = materialize(Inputs(spark, data_dir).lines_between(None, None).select("sku", "sale_ts").distinct())
+    counts = periods.product_counts(_windows(sold, lengths), sold)
     return counts.select("period_id.day", "period_id.days", "products").orderBy("day", "days")
 
 

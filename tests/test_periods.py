@@ -110,6 +110,12 @@ def test_no_periods_and_no_sales(made_up):
     assert not np.any([r["products"] for r in P.product_counts(asked, sales.limit(0)).collect()])
 
 
+def test_product_counts_need_codes_and_times_alone(made_up):
+    _, _, sales, asked = made_up
+    some = asked.where("period_id < 40")
+    assert sorted(P.product_counts(some, sales.select("sku", "sale_ts").distinct()).collect()) == sorted(P.product_counts(some, sales).collect())
+
+
 def test_running_totals_leave_out_products_that_are_not_asked_for(spark):
     at = dt.datetime(2024, 3, 1)
     lines = spark.createDataFrame([("A", at, at.date(), 1, 2, 1), ("B", at, at.date(), 5, 5, 1)],
