@@ -76,10 +76,9 @@ def load_csv_exports(spark: SparkSession, csv_dir: str, out_dir: str | None = No
     required one fails the job before it writes.  Monthly demand, computed from
     the written sales, lies beside them.
     """
-    lines = clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED), dedupe=False)
-    sales = clean.dedupe_lines(lines, whole=True)
+    sales = clean.dedupe_by_month(clean.clean_sales(read_csv_exports(spark, csv_dir, clean.SALES_REQUIRED), dedupe=False))
     out_dir = out_dir or new_run_dir(spark, "load_csv_exports")
-    stored = _written(spark, sales.hint("rebalance", "year", "month"), os.path.join(out_dir, "sales"), ["year", "month"])
+    stored = _written(spark, sales, os.path.join(out_dir, "sales"), ["year", "month"])
     write_table(_monthly_demand(clean.history(stored, as_of)), os.path.join(out_dir, "monthly_demand"))
     return stored.select(*sales.columns)
 

@@ -139,3 +139,10 @@ def test_whole_lines_are_dealt_out_before_copies_are_dropped(spark):
     unique = clean.dedupe_lines(lines, whole=True)
     assert _plan(unique).rindex("Aggregate") < _plan(unique).index("Exchange")
     assert unique.count() == 7
+
+
+def test_lines_dealt_out_by_month_count_once_after_one_shuffle(spark):
+    lines = spark.range(60).selectExpr("id % 7 as row_id", "'text' as sku", "if(id % 7 = 3, null, 2024) as year", "int(id % 7 % 3) as month")
+    unique = clean.dedupe_by_month(lines)
+    assert _plan(unique).count("Exchange") == 1
+    assert sorted(r["row_id"] for r in unique.collect()) == list(range(7))
