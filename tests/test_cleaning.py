@@ -134,6 +134,16 @@ def test_dates_are_not_read_in_a_fused_method(spark):
     assert not operator.endswith(") ")  # fused operators are marked *(1), *(2) and so on
 
 
+def test_dates_in_digits_are_cast_without_a_format_parser(spark):
+    from stockplan.functions.parsing import DATE_FORMATS, parse_timestamp
+    texts = ["2024-2-29", "29/02/2024", "02/29/2024", "9-2-2024", "2024/02/9", "9.2.2024", "2024-02-09 7:05:3", "30/02/2024", "2024-02-09x"]
+    digits = tuple(fmt for fmt in DATE_FORMATS if "MMMM" not in fmt)
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_timestamp("t", digits).alias("d"))
+    leap, ninth = dt.datetime(2024, 2, 29), dt.datetime(2024, 2, 9)
+    assert [r["d"] for r in read.collect()] == [leap] * 3 + [ninth] * 3 + [dt.datetime(2024, 2, 9, 7, 5, 3), None, None]
+    assert "gettimestamp" not in _plan(read)
+
+
 def test_whole_lines_are_dealt_out_before_copies_are_dropped(spark):
     lines = spark.range(20).selectExpr("id % 7 as row_id", "'text' as sku")
     unique = clean.dedupe_lines(lines, whole=True)
