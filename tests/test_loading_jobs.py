@@ -95,3 +95,21 @@ def test_kept_sales_hold_only_the_columns_asked_for(spark, tmp_path):
     inputs.keep_sales("row_id", "units_sold")
     assert inputs.sales.columns == ["row_id", "units_sold"]
     assert sorted(tuple(r) for r in inputs.sales.collect()) == [(1, 2), (2, 1)]
+
+
+def optimized(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_date_texts_are_read_once_by_a_filter_on_the_sale_time(spark, tmp_path):
+    dates = ["2024-03-09", "10/3/2024", "March 11, 2024", "2024-04-01", "N/A", None]
+    rows = [(k, "A", "1", text, "7", "1", LOADED) for k, text in enumerate(dates)]
+    spark.createDataFrame(rows, LINES).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    inp = Inputs(spark, str(tmp_path))
+    sold = inp.history("2024-04-01 00:00:00", "2024-03-10 00:00:00")
+    between = inp.lines_between("2024-03-10 00:00:00", "2024-04-01 00:00:00")
+    assert sorted(r["row_id"] for r in sold.collect()) == [1, 2]
+    assert sorted(r["row_id"] for r in between.collect()) == [1, 2, 3]
+    assert sorted(r["row_id"] for r in inp.lines_between(None, None).collect()) == [0, 1, 2, 3, 4, 5]
+    for lines in (sold, between):
+        assert optimized(lines.select("row_id", "sale_ts")).count("MMMM d, yyyy") == 1
