@@ -7,10 +7,11 @@ summed.  Grouped reports leave out rows with NULL grouping keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockplan.functions.labels import month_period, sku_order
+from stockplan.operators.clean import dedupe_lines
 
 MAX_PERIODS = 1200
 
@@ -69,15 +70,35 @@ def risk_distribution(risk: DataFrame) -> DataFrame:
                        .otherwise(F.lit(0.0)).alias("share_pct"), F.col("r.o").alias("o")).orderBy("o").drop("o")
 
 
+def _covered() -> list[Column]:
+    return [F.count_distinct("invoice_id").alias("invoices"), F.min("sale_ts").alias("first_sale_ts"),
+            F.max("sale_ts").alias("last_sale_ts")]
+
+
+def _sold() -> list[Column]:
+    return [F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units"),
+            F.coalesce(F.sum("total"), F.lit(0).cast("decimal(28,2)")).alias("revenue")]
+
+
+def _summary(totals: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    per_invoice = F.when(F.col("invoices") > 0, F.col("revenue").cast("double") / F.col("invoices")).otherwise(0.0)
+    return totals.select(*keys, "invoices", "units", "revenue", per_invoice.alias("revenue_per_invoice"),
+                         "first_sale_ts", "last_sale_ts")
+
+
 def sales_summary(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """Distinct invoices, units, revenue, revenue per invoice and the dates covered (per `keys`)."""
-    agg = sales.groupBy(*keys).agg(F.count_distinct("invoice_id").alias("invoices"),
-                    F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units"),
-                    F.coalesce(F.sum("total"), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
-                    F.min("sale_ts").alias("first_sale_ts"), F.max("sale_ts").alias("last_sale_ts"))
-    per_invoice = F.when(F.col("invoices") > 0, F.col("revenue").cast("double") / F.col("invoices")).otherwise(0.0)
-    return agg.select(*keys, "invoices", "units", "revenue", per_invoice.alias("revenue_per_invoice"),
-                      "first_sale_ts", "last_sale_ts")
+    return _summary(sales.groupBy(*keys).agg(*_covered(), *_sold()), keys)
+
+
+def sales_summary_of_copies(lines: DataFrame) -> DataFrame:
+    """`sales_summary` of typed lines among which are copies.
+
+    Copies change neither the invoices nor the dates.  They are dropped for the
+    sums alone, so that the tasks that look for them hold little of each line.
+    """
+    sold = dedupe_lines(lines.select("row_id", "units_sold", "total")).agg(*_sold())
+    return _summary(lines.agg(*_covered()).crossJoin(sold))
 
 
 def _monthly(sales: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -34,7 +34,8 @@ def inventory_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invoices, units, revenue, revenue per invoice and dates covered."""
-    return agg.sales_summary(Inputs(spark, data_dir).sales)
+    inp = Inputs(spark, data_dir)
+    return agg.sales_summary(inp.sales) if inp.cleaned else agg.sales_summary_of_copies(inp.typed)
 
 
 def monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
