@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
+import decimal
 import os
+import re
 
 import pytest
 
 from stockplan.operators import risk
-from stockplan.plans import planning, questions
+from stockplan.plans import planning, questions, reporting
 from stockplan.plans.common import Inputs
 
 LINES = ("row_no bigint, product_code string, units_sold string, sale_date string, invoice_id string, total string, "
@@ -113,3 +115,13 @@ def test_date_texts_are_read_once_by_a_filter_on_the_sale_time(spark, tmp_path):
     assert sorted(r["row_id"] for r in inp.lines_between(None, None).collect()) == [0, 1, 2, 3, 4, 5]
     for lines in (sold, between):
         assert optimized(lines.select("row_id", "sale_ts")).count("MMMM d, yyyy") == 1
+
+
+def test_summary_looks_for_copies_with_the_summed_columns_only(spark, tmp_path):
+    rows = [(1, "A", "2", "2024-03-09", "7", "3.10", LOADED), (2, "B", "1", "N/A", "7", "1", LOADED), (3, "B", "5", None, "x", None, LOADED)]
+    spark.createDataFrame([*rows, rows[0]], LINES).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    summary = reporting.sales_summary(spark, str(tmp_path))
+    day = dt.datetime(2024, 3, 9)
+    assert [tuple(r) for r in summary.collect()] == [(1, 8, decimal.Decimal("4.10"), 4.1, day, day)]
+    by_line = re.findall(r"Aggregate \[row_id#\d+L\], \[(.*)\]", optimized(summary))
+    assert len(by_line) == 1 and "invoice_id" not in by_line[0] and "sale_ts" not in by_line[0]
